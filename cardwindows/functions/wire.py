@@ -16,7 +16,9 @@ Rules for a transaction payload:
   date-time text with a zone;
 * ``channel`` is an integer from -128 to 127, 0 when missing;
 * ``accountId`` is a 64-bit integer, possibly quoted, 0 when missing;
-* ``txnNo`` is a string, null when missing.
+* ``txnNo`` is a string, null when missing;
+* an explicit JSON ``null`` in ``channel``, ``accountId`` or ``txnNo`` is
+  kept as null, so that encoding a row and decoding it gives the row back.
 
 Anything else, including JSON nulls, empty or malformed payloads and arrays,
 is invalid and gets a non-null ``error``.  The JSON literal ``null`` as the
@@ -109,44 +111,52 @@ def decode_payloads(df: DataFrame, value: str = "value") -> DataFrame:
     staged = staged.withColumns({"_dt_ms": dt_ms, "_account_val": account_val})
 
     dt_ok = F.col("_dt_ms").isNotNull() & F.col("_dt_ms").between(_MIN_MS, _MAX_MS)
-    channel_ok = f("channel").isNull() | (t("channel").isin(*_INTEGRAL) & F.col("_channel_val").between(-128, 127))
-    account_ok = f("account").isNull() | F.col("_account_val").isNotNull()
-    txn_no_ok = f("txn_no").isNull() | (t("txn_no") == "STRING")
-    unknown = F.array_except(F.map_keys("_obj"), F.array(*[F.lit(w) for w in TXN_FIELDS]))
+    def absent_or_null(short: str) -> Column:
+        return f(short).isNull() | (t(short) == "VOID")
 
-    def required(short: str, wire: str, ok: Column, bad: str) -> Column:
-        return (
-            F.when(f(short).isNull(), F.lit(f"{wire} missing"))
-            .when(t(short) == "VOID", F.lit(f"{wire} is null"))
-            .when(~ok, F.lit(bad))
-        )
+    channel_ok = absent_or_null("channel") | (t("channel").isin(*_INTEGRAL) & F.col("_channel_val").between(-128, 127))
+    account_ok = absent_or_null("account") | F.col("_account_val").isNotNull()
+    txn_no_ok = absent_or_null("txn_no") | (t("txn_no") == "STRING")
+    unknown = F.array_except(F.map_keys("_obj"), F.array(*[F.lit(w) for w in TXN_FIELDS]))
 
-    reasons = F.array_compact(
-        F.array(
-            F.when(F.size(unknown) > 0, F.concat(F.lit("unknown field: "), F.array_join(unknown, ","))),
-            required("pan", "pan", t("pan") == "STRING", "pan is not a string"),
-            required("amount", "amount", amount_ok, "amount is not a decimal(18,2) number"),
-            required("dt", "txnDt", dt_ok, "txnDt is not epoch ms or ISO-8601 with zone"),
-            F.when(~channel_ok, F.lit("channel is not an integer in -128..127")),
-            F.when(~account_ok, F.lit("accountId is not a 64-bit integer")),
-            F.when(~txn_no_ok, F.lit("txnNo is not a string")),
-        )
-    )
+    # The first rule a payload breaks names its error.
     error = (
         F.when(F.col(value).isNull(), F.lit("value is null"))
         .when(F.trim("_text") == "", F.lit("empty payload"))
         .when(F.col("_parsed").isNull(), F.lit("malformed JSON"))
         .when(F.col("_is_null"), F.lit(None).cast("string"))
         .when(F.col("_obj").isNull(), F.lit("not a JSON object"))
-        .when(F.size(reasons) > 0, F.array_join(reasons, "; "))
+        .when(F.size(unknown) > 0, F.concat(F.lit("unknown field: "), F.array_join(unknown, ",")))
+    )
+    checks = [
+        ("pan", "pan", t("pan") == "STRING", "pan is not a string"),
+        ("amount", "amount", amount_ok, "amount is not a decimal(18,2) number"),
+        ("dt", "txnDt", dt_ok, "txnDt is not epoch ms or ISO-8601 with zone"),
+    ]
+    for short, wire, ok, bad in checks:
+        error = (
+            error.when(f(short).isNull(), F.lit(f"{wire} missing"))
+            .when(t(short) == "VOID", F.lit(f"{wire} is null"))
+            .when(~ok, F.lit(bad))
+        )
+    error = (
+        error.when(~channel_ok, F.lit("channel is not an integer in -128..127"))
+        .when(~account_ok, F.lit("accountId is not a 64-bit integer"))
+        .when(~txn_no_ok, F.lit("txnNo is not a string"))
     )
     staged = staged.withColumns({"error": error, "skip": F.col("_is_null")})
     good = F.col("error").isNull() & ~F.col("skip")
     decoded = F.struct(
         F.when(good, _as(f("txn_no"), "string")).alias("txn_no"),
-        F.when(good, F.coalesce(F.col("_channel_val"), F.lit(0)).cast("tinyint")).alias("channel"),
+        F.when(good & f("channel").isNull(), F.lit(0))
+        .when(good, F.col("_channel_val"))
+        .cast("tinyint")
+        .alias("channel"),
         F.when(good, _as(f("pan"), "string")).alias("pan"),
-        F.when(good, F.coalesce(F.col("_account_val"), F.lit(0)).cast("bigint")).alias("account_id"),
+        F.when(good & f("account").isNull(), F.lit(0))
+        .when(good, F.col("_account_val"))
+        .cast("bigint")
+        .alias("account_id"),
         F.when(good, F.col("_amount_2")).alias("amount"),
         F.when(good, F.timestamp_millis("_dt_ms")).alias("txn_ts"),
         F.col("skip"),

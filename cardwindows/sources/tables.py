@@ -70,6 +70,19 @@ def stream_records(spark: SparkSession, folder: str, pattern: str = "*.parquet",
     return reader.parquet(folder)
 
 
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Round-robin a batch input over the cluster's cores when its scan splits into fewer tasks.
+
+    For CPU-heavy per-row work such as payload decoding.  A large input already
+    splits into many file or row-group tasks and is returned unchanged, so
+    this only adds a shuffle where the input is small enough for it to be cheap.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """A stored wide index snapshot with its ``computed_at`` version column."""
     return conform(spark.read.parquet(path), SNAPSHOT_SCHEMA)
