@@ -48,12 +48,18 @@ def load_watermarks(valid: DataFrame, load: str = "load_id") -> DataFrame:
 
 
 def classify_arrivals(
-    landed: DataFrame, spec: IndexSpec = DEFAULT_SPEC, load: str = "load_id", broadcast_limit: int = BROADCAST_LOADS
+    landed: DataFrame,
+    spec: IndexSpec = DEFAULT_SPEC,
+    load: str = "load_id",
+    broadcast_limit: int = BROADCAST_LOADS,
+    loads_at_most: int | None = None,
 ) -> DataFrame:
     """Valid rows of a landed table, each with its window, its load's watermark and fate.
 
     Adds ``ms``, ``window_start_ms``, ``window_end_ms``, ``wm_ms``, ``max_ms``,
     ``late`` (dropped by the stream) and ``closed`` (its window is emitted).
+    ``loads_at_most`` is a known bound on the number of loads; without one the
+    per-load table is counted before it is broadcast.
     """
     ms = F.unix_millis("txn_ts")
     start = ms - F.pmod(ms, F.lit(spec.window_ms))
@@ -61,7 +67,8 @@ def classify_arrivals(
         {"ms": ms, "window_start_ms": start, "window_end_ms": start + F.lit(spec.window_ms)}
     )
     marks = load_watermarks(valid, load)
-    if marks.count() <= broadcast_limit:
+    loads = loads_at_most if loads_at_most is not None else marks.count()
+    if loads <= broadcast_limit:
         marks = F.broadcast(marks)
     joined = valid.join(marks, load, "inner")
     return joined.withColumns(
