@@ -24,20 +24,24 @@ def latest_versions(snapshot: DataFrame) -> DataFrame:
 
     ``versions`` counts the distinct ``computed_at`` values of the pair.  Rows
     equal in (pan, window_start, computed_at) are copies, so the latest is
-    unambiguous.  ``max_by`` keeps the aggregate partial before the shuffle.
+    unambiguous.  The snapshot is clustered once by (pan, window_start); the
+    copies are collapsed and the latest version picked on that one
+    partitioning, so the whole reduction costs a single exchange.
     """
+    clustered = snapshot.repartition(*KEY)
+    versions = clustered.groupBy(*KEY, "computed_at").agg(
+        F.first("window_end").alias("window_end"),
+        F.first("txn_amount").alias("txn_amount"),
+        F.first("txn_count").alias("txn_count"),
+    )
     latest = F.max_by(F.struct("window_end", "txn_amount", "txn_count", "computed_at"), "computed_at")
-    return (
-        snapshot.groupBy(*KEY)
-        .agg(latest.alias("v"), F.count_distinct("computed_at").alias("versions"))
-        .select(
-            *KEY,
-            F.col("v.window_end").alias("window_end"),
-            F.col("v.txn_amount").cast(TOTAL_TYPE).alias("txn_amount"),
-            F.col("v.txn_count").alias("txn_count"),
-            F.col("v.computed_at").alias("computed_at"),
-            "versions",
-        )
+    return versions.groupBy(*KEY).agg(latest.alias("v"), F.count(F.lit(1)).alias("versions")).select(
+        *KEY,
+        F.col("v.window_end").alias("window_end"),
+        F.col("v.txn_amount").cast(TOTAL_TYPE).alias("txn_amount"),
+        F.col("v.txn_count").alias("txn_count"),
+        F.col("v.computed_at").alias("computed_at"),
+        "versions",
     )
 
 
