@@ -13,6 +13,7 @@ of loads.
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,8 @@ from cardwindows.session import run_folder
 from cardwindows.sources.tables import stream_records
 from cardwindows.streaming import job, sinks
 
+log = logging.getLogger(__name__)
+
 WIDE_SCHEMA = T.StructType(
     [
         T.StructField("pan", T.StringType()),
@@ -66,11 +69,19 @@ def replay_table(
     staged = job.stage_by_load(landed(spark, folder), work)
     loads = job.load_ids(spark.read.parquet(staged))
     if stop_after_load is None:
-        return job.replay_loads(spark, staged, loads, work, spec, first_by, record_sinks)
-    first_run = job.replay_loads(spark, staged, [x for x in loads if x <= stop_after_load], work, spec, first_by, record_sinks)
-    return job.replay_loads(
-        spark, staged, [x for x in loads if x > stop_after_load], work, spec, first_by, record_sinks, result=first_run
+        result = job.replay_loads(spark, staged, loads, work, spec, first_by, record_sinks)
+    else:
+        first_run = job.replay_loads(spark, staged, [x for x in loads if x <= stop_after_load], work, spec, first_by, record_sinks)
+        result = job.replay_loads(
+            spark, staged, [x for x in loads if x > stop_after_load], work, spec, first_by, record_sinks, result=first_run
+        )
+    fed = spark.read.parquet(staged).where(index.valid_condition(spec.key)).count()
+    result.rows_dropped_exact = job.rows_dropped_exactly(spark, result, fed, WIDE_FIRST_SCHEMA if first_by else WIDE_SCHEMA)
+    log.info(
+        "%s: %d loads, %d rows fed, %d rows dropped as late (Spark metric %d), output %s",
+        name, len(result.loads), fed, result.rows_dropped_exact, result.rows_dropped, result.output,
     )
+    return result
 
 
 def stream_closed_windows(spark: SparkSession, folder: str) -> DataFrame:

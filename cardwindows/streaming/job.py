@@ -28,6 +28,7 @@ from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardwindows.config import DEFAULT_SPEC, LANDED_SCHEMA, IndexSpec
@@ -104,6 +105,7 @@ class ReplayResult:
     loads: list[int]
     rows_dropped: int = 0
     batches: int = 0
+    rows_dropped_exact: int | None = None
 
     def read(self, spark: SparkSession, schema) -> DataFrame:
         """Everything the stream emitted; an empty frame of ``schema`` if it emitted nothing."""
@@ -176,6 +178,33 @@ def json_progress(query) -> list[dict]:
     return [p if isinstance(p, dict) else p.jsonValue() for p in query.recentProgress]
 
 
+def open_windows(spark: SparkSession, checkpoint: str, key: str = "pan") -> DataFrame:
+    """Windows still open in a stopped query's state: key, window and the partial totals so far.
+
+    Read with Spark's state data source from the checkpoint folder.
+    """
+    state = spark.read.format("statestore").load(checkpoint)
+    return state.select(
+        F.col(f"key.{key}").alias(key),
+        F.col("key.window.start").alias("window_start"),
+        F.col("key.window.end").alias("window_end"),
+        F.col("value.sum").alias("txn_amount"),
+        F.col("value.count").alias("txn_count"),
+    )
+
+
+def rows_dropped_exactly(spark: SparkSession, result: ReplayResult, rows_fed: int, schema: T.StructType) -> int:
+    """Rows the stream dropped as late: rows fed minus rows in emitted and in still-open windows.
+
+    Spark's own metric counts late rows after the partial aggregate, so
+    several late rows of one window in one task count once; this count is
+    per row.
+    """
+    emitted = result.read(spark, schema).agg(F.sum("txn_count")).first()[0] or 0
+    still_open = open_windows(spark, result.checkpoint).agg(F.sum("txn_count")).first()[0] or 0
+    return rows_fed - emitted - still_open
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -90,6 +90,8 @@ def test_stream_equals_batch_rules(spark):
     # late rows of one card window arrive in one task and count once.
     assert classified.where("late").count() == 2
     assert result.rows_dropped == 1
+    fed = table.where("pan is not null and amount is not null and txn_ts is not null").count()
+    assert job.rows_dropped_exactly(spark, result, fed, _wide_schema()) == 2
 
 
 def test_resume_equals_uninterrupted_run(spark):
