@@ -67,15 +67,19 @@ def replay_table(
     """
     work = run_folder(spark, name)
     staged = job.stage_by_load(landed(spark, folder), work)
-    loads = job.load_ids(spark.read.parquet(staged))
+    table = spark.read.parquet(staged)
+    loads = job.load_ids(table)
+    fed = table.where(index.valid_condition(spec.key)).count()
+    parts = job.state_partitions_for(spark, fed)
     if stop_after_load is None:
-        result = job.replay_loads(spark, staged, loads, work, spec, first_by, record_sinks)
+        result = job.replay_loads(spark, staged, loads, work, spec, first_by, record_sinks, partitions=parts)
     else:
-        first_run = job.replay_loads(spark, staged, [x for x in loads if x <= stop_after_load], work, spec, first_by, record_sinks)
+        first_run = job.replay_loads(
+            spark, staged, [x for x in loads if x <= stop_after_load], work, spec, first_by, record_sinks, partitions=parts
+        )
         result = job.replay_loads(
             spark, staged, [x for x in loads if x > stop_after_load], work, spec, first_by, record_sinks, result=first_run
         )
-    fed = spark.read.parquet(staged).where(index.valid_condition(spec.key)).count()
     result.rows_dropped_exact = job.rows_dropped_exactly(spark, result, fed, WIDE_FIRST_SCHEMA if first_by else WIDE_SCHEMA)
     log.info(
         "%s: %d loads, %d rows fed, %d rows dropped as late (Spark metric %d), output %s",

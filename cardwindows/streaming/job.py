@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterable
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -141,6 +142,28 @@ def stream_arrivals(spark: SparkSession, arrivals: str) -> DataFrame:
     return spark.readStream.schema(LANDED_SCHEMA).option("recursiveFileLookup", "false").parquet(arrivals)
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None):
+    """Start queries with ``partitions`` state partitions (kept in the checkpoint for good)."""
+    if partitions is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def state_partitions_for(spark: SparkSession, rows: int, rows_per_partition: int = 250_000) -> int:
+    """State partitions for a stream over ``rows`` rows: one per ``rows_per_partition``, at least 2,
+    at most the session's shuffle partitions."""
+    cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(2, min(cap, -(-rows // rows_per_partition)))
+
+
 def replay_loads(
     spark: SparkSession,
     staged_path: str,
@@ -150,12 +173,14 @@ def replay_loads(
     first_by: str | None = None,
     record_sinks: list[BatchFn] | None = None,
     result: ReplayResult | None = None,
+    partitions: int | None = None,
 ) -> ReplayResult:
     """Feed ``loads`` to the index stream one at a time, each as its own ``availableNow`` run.
 
     Every run restarts the query on the same checkpoint, so state, watermark
     and output carry over; calling this again with later loads resumes the
-    stream.  Returns where the output is and how many rows were dropped.
+    stream.  ``partitions`` sets the state partitions of a new checkpoint.
+    Returns where the output is and how many rows were dropped.
     """
     arrivals = os.path.join(work, "arrivals")
     result = result or ReplayResult(
@@ -165,7 +190,8 @@ def replay_loads(
     for load_id in loads:
         arrive(spark, staged_path, arrivals, load_id)
         index = index_stream(stream_arrivals(spark, arrivals), spec, first_by)
-        query = start_index_query(index, result.checkpoint, sink, available_now=True)
+        with state_partitions(spark, partitions):
+            query = start_index_query(index, result.checkpoint, sink, available_now=True)
         query.awaitTermination()
         result.rows_dropped += dropped_rows(json_progress(query))
         result.batches += len(query.recentProgress)
