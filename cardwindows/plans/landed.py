@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardwindows.config import DEFAULT_SPEC, IndexSpec
 from cardwindows.operators import ids, index, publish, trailing
 from cardwindows.sources.tables import events_as_transactions as map_events
+from cardwindows.sources.kafka import write_records, write_records_to_folder
 from cardwindows.sources.tables import read_landed, table_path
 
 TXNS = "card_txns"
@@ -127,3 +128,26 @@ def events_card_index(spark: SparkSession, folder: str) -> DataFrame:
     """The batch card index over the events table mapped to transactions."""
     return index.card_index(events_as_transactions(spark, folder))
 
+
+
+def write_transactions_topic(spark: SparkSession, folder: str, out: str, bootstrap_servers: str | None = None) -> None:
+    """Publish the landed rows to the transactions topic, or to a folder of records.
+
+    Each key's records come from one task in ``ingest_seq`` order, so a
+    partition receives them in order; every replica acknowledges each write
+    and nothing is retried.
+    """
+    records = publish.ordered_by_key(transactions_publish(spark, folder))
+    if bootstrap_servers:
+        write_records(records.select("key", "value", "timestamp"), bootstrap_servers, out)
+    else:
+        write_records_to_folder(records, out, mode="errorifexists")
+
+
+def write_indexes_topic(spark: SparkSession, folder: str, out: str, bootstrap_servers: str | None = None) -> None:
+    """Publish the index feed to the indexes topic (no key, window bounds as headers), or to a folder."""
+    records = publish.with_headers(index_publish(spark, folder))
+    if bootstrap_servers:
+        write_records(records.select("key", "value", "headers"), bootstrap_servers, out)
+    else:
+        write_records_to_folder(records, out, mode="errorifexists")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cardwindows.operators import index, snapshot
 from cardwindows.plans.landed import card_index_batch, landed
+from cardwindows.session import path_exists
 from cardwindows.sources.tables import read_snapshot, table_path
 
 SNAPSHOT = "index_snapshot"
@@ -44,3 +45,53 @@ def index_delta_merge(spark: SparkSession, folder: str, after_load: int | None =
     k = middle_load(spark, folder) if after_load is None else after_load
     latest = snapshot_latest(spark, folder).drop("computed_at", "versions")
     return snapshot.delta_merge(latest, delta_index(spark, folder, k))
+
+
+def write_upsert(spark: SparkSession, folder: str, snapshot_path: str, out_path: str) -> None:
+    """Write the upserted snapshot as a new table: matched rows replaced, new rows added.
+
+    Rows from the recomputation get the time of this run as ``computed_at``.
+    Writing a new table (never over the one being read) keeps the old
+    version readable until the new one is complete; merging the result again
+    with the same recomputation gives the same values.
+    """
+    latest = snapshot.latest_versions(read_snapshot(spark, snapshot_path))
+    merged = snapshot.upsert(latest.drop("versions"), card_index_batch(spark, folder))
+    kept_at = latest.select("pan", "window_start", F.col("computed_at").alias("kept_at"))
+    out = merged.join(kept_at, ["pan", "window_start"], "left").select(
+        "pan",
+        "window_start",
+        "window_end",
+        "txn_amount",
+        "txn_count",
+        F.when(F.col("from_batch"), F.current_timestamp()).otherwise(F.col("kept_at")).alias("computed_at"),
+    )
+    out.write.mode("errorifexists").parquet(out_path)
+
+
+def merged_through(spark: SparkSession, marker_path: str) -> int | None:
+    """The greatest load already added to a merged snapshot, from its marker table."""
+    if not path_exists(spark, marker_path):
+        return None
+    return spark.read.parquet(marker_path).agg(F.max("merged_through")).first()[0]
+
+
+def write_delta_merge(spark: SparkSession, folder: str, snapshot_path: str, after_load: int, out_path: str) -> int:
+    """Add the loads after ``after_load`` to the snapshot, write it, and record the loads added.
+
+    A marker table beside each merged snapshot (``<path>_merged_through``)
+    holds the greatest load it includes.  Merging into a snapshot that
+    already includes loads after ``after_load`` is refused, so the same loads
+    are never added twice.  Returns the greatest load now included.
+    """
+    done = merged_through(spark, snapshot_path.rstrip("/") + "_merged_through")
+    if done is not None and after_load < done:
+        raise ValueError(f"loads up to {done} are already merged; choose after_load >= {done}")
+    top = landed(spark, folder).agg(F.max("load_id")).first()[0]
+    latest = snapshot.latest_versions(read_snapshot(spark, snapshot_path)).drop("computed_at", "versions")
+    merged = snapshot.delta_merge(latest, delta_index(spark, folder, after_load))
+    merged.withColumn("computed_at", F.current_timestamp()).write.mode("errorifexists").parquet(out_path)
+    spark.createDataFrame([(after_load, int(top))], "merged_after bigint, merged_through bigint").write.mode(
+        "errorifexists"
+    ).parquet(out_path.rstrip("/") + "_merged_through")
+    return int(top)

@@ -34,6 +34,7 @@ from pyspark.sql import types as T
 
 from cardwindows.config import DEFAULT_SPEC, LANDED_SCHEMA, IndexSpec
 from cardwindows.operators.index import card_index, sparse_feed
+from cardwindows.session import path_exists
 
 BatchFn = Callable[[DataFrame, int], None]
 
@@ -110,7 +111,7 @@ class ReplayResult:
 
     def read(self, spark: SparkSession, schema) -> DataFrame:
         """Everything the stream emitted; an empty frame of ``schema`` if it emitted nothing."""
-        if not _exists(spark, self.output):
+        if not path_exists(spark, self.output):
             return spark.createDataFrame([], schema)
         return spark.read.parquet(self.output).select(*schema.fieldNames())
 
@@ -229,9 +230,3 @@ def rows_dropped_exactly(spark: SparkSession, result: ReplayResult, rows_fed: in
     emitted = result.read(spark, schema).agg(F.sum("txn_count")).first()[0] or 0
     still_open = open_windows(spark, result.checkpoint).agg(F.sum("txn_count")).first()[0] or 0
     return rows_fed - emitted - still_open
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
