@@ -87,6 +87,16 @@ def ordered_by_key(records: DataFrame, order: str = "ingest_seq") -> DataFrame:
     """Place each key's records in one task, in ``order``, as a topic partition needs them.
 
     A producer keeps send order per partition only for records it sends itself,
-    so the records of one key must come from one task.
+    so the records of one key must come from one task.  (A topic partition is
+    one ordered log, so a hot key is bounded by its partition either way.)
     """
     return records.repartition("key").sortWithinPartitions("key", order)
+
+
+def ranged_by_key(records: DataFrame, order: str = "ingest_seq") -> DataFrame:
+    """Range-partition records by (key, ``order``) for a folder of record files.
+
+    Each output file holds a contiguous, sorted run of (key, order), so a hot
+    key is split over several files and tasks and still reads back in order.
+    """
+    return records.repartitionByRange("key", order).sortWithinPartitions("key", order)

@@ -133,15 +133,17 @@ def events_card_index(spark: SparkSession, folder: str) -> DataFrame:
 def write_transactions_topic(spark: SparkSession, folder: str, out: str, bootstrap_servers: str | None = None) -> None:
     """Publish the landed rows to the transactions topic, or to a folder of records.
 
-    Each key's records come from one task in ``ingest_seq`` order, so a
-    partition receives them in order; every replica acknowledges each write
-    and nothing is retried.
+    To a topic, each key's records come from one task in ``ingest_seq``
+    order, so its partition receives them in order; every replica
+    acknowledges each write and nothing is retried.  To a folder, records
+    are range-partitioned by (key, ingest_seq), so a hot card is spread over
+    several files that read back in order.
     """
-    records = publish.ordered_by_key(transactions_publish(spark, folder))
+    records = transactions_publish(spark, folder)
     if bootstrap_servers:
-        write_records(records.select("key", "value", "timestamp"), bootstrap_servers, out)
+        write_records(publish.ordered_by_key(records).select("key", "value", "timestamp"), bootstrap_servers, out)
     else:
-        write_records_to_folder(records, out, mode="errorifexists")
+        write_records_to_folder(publish.ranged_by_key(records), out, mode="errorifexists")
 
 
 def write_indexes_topic(spark: SparkSession, folder: str, out: str, bootstrap_servers: str | None = None) -> None:
