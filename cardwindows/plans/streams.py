@@ -25,7 +25,7 @@ from cardwindows.functions.wire import decode_payloads, result_json
 from cardwindows.operators import arrival, index, publish
 from cardwindows.plans.landed import landed
 from cardwindows.session import run_folder
-from cardwindows.sources.tables import stream_records
+from cardwindows.sources.tables import stream_landed, stream_records
 from cardwindows.streaming import job, sinks
 
 log = logging.getLogger(__name__)
@@ -88,6 +88,26 @@ def replay_table(
     return result
 
 
+def run_landed_stream(
+    spark: SparkSession,
+    landing_folder: str,
+    work: str,
+    record_sinks: list | None = None,
+    first_by: str | None = None,
+    processing_time: str = "1 minute",
+    spec: IndexSpec = DEFAULT_SPEC,
+):
+    """Start the index stream over a landing folder as loads keep arriving; returns the running query.
+
+    New files in ``landing_folder`` become micro-batches; between arrivals the
+    query advances its watermark and emits the windows that closed.  Output,
+    checkpoint and state live under ``work``.
+    """
+    sink = job.BatchSink(os.path.join(work, "output"), spec.key, list(record_sinks or []))
+    index_df = job.index_stream(stream_landed(spark, landing_folder), spec, first_by)
+    return job.start_index_query(index_df, os.path.join(work, "checkpoint"), sink, processing_time=processing_time)
+
+
 def stream_closed_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Wide rows of every window the stream closed, emitted once each."""
     return replay_table(spark, folder, "stream_closed_windows").read(spark, WIDE_SCHEMA)

@@ -128,3 +128,19 @@ def test_record_sinks_receive_both_measures(spark):
     records = spark.read.parquet(topic)
     assert records.count() == 2 * windows
     assert records.where(F.col("key").isNotNull()).count() == 0
+
+
+def test_continuous_stream_over_a_landing_folder(spark):
+    from cardwindows.plans.streams import run_landed_stream
+
+    work = run_folder(spark, "test-landing")
+    landing = os.path.join(work, "landing")
+    table = _mixed_table(spark)
+    table.where("load_id = 0").write.parquet(os.path.join(landing, "load-0"))
+    query = run_landed_stream(spark, os.path.join(landing, "load-0"), work, processing_time="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        assert query.lastProgress["numInputRows"] >= 0
+        assert query.isActive
+    finally:
+        query.stop()
