@@ -14,11 +14,11 @@ the sparse records to any sinks the caller adds: a topic, the console, the
 alert log.  Window state and progress live in the checkpoint folder, so a
 stopped query resumes with its open windows intact.
 
-Spark keeps the watermark of the previous micro-batch for dropping late
-rows.  Fed one arrival per micro-batch with a pause after each (as landed
-loads arrive in production), a row meets the greatest event time of all
-earlier arrivals.  :func:`replay_loads` reproduces that on a landed table by
-running the query once per load with ``availableNow``.
+Late rows are dropped against the current micro-batch's watermark (see
+:func:`query_settings`), so with one arrival per micro-batch a row meets the
+greatest event time of all earlier arrivals, whether arrivals come hours
+apart or back to back.  :func:`replay_loads` reproduces a landed table's
+arrivals that way, one load per micro-batch.
 """
 
 from __future__ import annotations
@@ -129,9 +129,13 @@ def load_ids(staged: DataFrame, load: str = "load_id") -> list[int]:
 
 
 def arrive(spark: SparkSession, staged_path: str, arrivals: str, load_id: int, load: str = "load_id") -> None:
-    """Land one staged load in the stream's input folder, as the upstream decoder would."""
+    """Land one staged load in the stream's input folder, as the upstream decoder would.
+
+    The load is written as one file, which appears at once when the write
+    commits, so a polling stream never sees half a load.
+    """
     part = spark.read.schema(_staged_schema(load)).parquet(os.path.join(staged_path, f"{load}={load_id}"))
-    part.write.mode("overwrite").parquet(os.path.join(arrivals, f"{load}={load_id}"))
+    part.coalesce(1).write.mode("overwrite").parquet(os.path.join(arrivals, f"{load}={load_id}"))
 
 
 def _staged_schema(load: str) -> T.StructType:
@@ -144,18 +148,34 @@ def stream_arrivals(spark: SparkSession, arrivals: str) -> DataFrame:
 
 
 @contextmanager
-def state_partitions(spark: SparkSession, partitions: int | None):
-    """Start queries with ``partitions`` state partitions (kept in the checkpoint for good)."""
-    if partitions is None:
-        yield
-        return
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(partitions))
+def query_settings(spark: SparkSession, partitions: int | None = None, no_data_batches: bool = True):
+    """Session settings a query takes at start (its session is cloned then).
+
+    * late rows are dropped against the current micro-batch's watermark, the
+      greatest event time of all earlier micro-batches less the allowed
+      disorder (Spark's default uses the previous micro-batch's watermark,
+      which lags one arrival when micro-batches run back to back); this
+      allows one stateful operator per query, which is all the index needs;
+    * ``partitions`` state partitions for a new checkpoint (kept for good);
+    * whether a watermark change alone triggers a micro-batch.
+    """
+    settings = {
+        "spark.sql.streaming.statefulOperator.allowMultiple": "false",
+        "spark.sql.streaming.noDataMicroBatches.enabled": str(no_data_batches).lower(),
+    }
+    if partitions is not None:
+        settings["spark.sql.shuffle.partitions"] = str(partitions)
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
 
 
 def state_partitions_for(spark: SparkSession, rows: int, rows_per_partition: int = 250_000) -> int:
@@ -176,27 +196,51 @@ def replay_loads(
     result: ReplayResult | None = None,
     partitions: int | None = None,
 ) -> ReplayResult:
-    """Feed ``loads`` to the index stream one at a time, each as its own ``availableNow`` run.
-
-    Every run restarts the query on the same checkpoint, so state, watermark
-    and output carry over; calling this again with later loads resumes the
-    stream.  ``partitions`` sets the state partitions of a new checkpoint.
-    Returns where the output is and how many rows were dropped.
+    """Feed ``loads`` to the index stream, one micro-batch per load, then flush closed windows.
+
+    One query runs while the loads land one at a time; each is processed
+    before the next lands (and appears as a single file), so every
+    micro-batch holds exactly one load and drops the rows whose window closed
+    before it arrived.  The last load arrives in an ``availableNow`` run
+    whose trailing micro-batch advances the watermark to the greatest event
+    time seen, emitting every window it closes.  State,
+    watermark and output live in the checkpoint, so calling this again with
+    later loads resumes the stream.  ``partitions`` sets the state
+    partitions of a new checkpoint.
     """
     arrivals = os.path.join(work, "arrivals")
     result = result or ReplayResult(
         output=os.path.join(work, "output"), checkpoint=os.path.join(work, "checkpoint"), loads=[]
     )
+    if not loads:
+        return result
     sink = BatchSink(result.output, spec.key, list(record_sinks or []))
-    for load_id in loads:
-        arrive(spark, staged_path, arrivals, load_id)
+    progress: list[dict] = []
+    if len(loads) > 1:
+        # The file source needs its folder to exist before the query starts.
+        arrive(spark, staged_path, arrivals, loads[0])
         index = index_stream(stream_arrivals(spark, arrivals), spec, first_by)
-        with state_partitions(spark, partitions):
-            query = start_index_query(index, result.checkpoint, sink, available_now=True)
-        query.awaitTermination()
-        result.rows_dropped += dropped_rows(json_progress(query))
-        result.batches += len(query.recentProgress)
-        result.loads.append(load_id)
+        with query_settings(spark, partitions, no_data_batches=False):
+            query = start_index_query(index, result.checkpoint, sink, processing_time="0 seconds")
+        try:
+            query.processAllAvailable()
+            for load_id in loads[1:-1]:
+                arrive(spark, staged_path, arrivals, load_id)
+                query.processAllAvailable()
+            progress += json_progress(query)
+        finally:
+            query.stop()
+    # The last load arrives in an availableNow run, whose trailing
+    # watermark-only micro-batch emits every window the loads closed.
+    arrive(spark, staged_path, arrivals, loads[-1])
+    index = index_stream(stream_arrivals(spark, arrivals), spec, first_by)
+    with query_settings(spark, partitions, no_data_batches=True):
+        last = start_index_query(index, result.checkpoint, sink, available_now=True)
+    last.awaitTermination()
+    progress += json_progress(last)
+    result.rows_dropped += dropped_rows(progress)
+    result.batches += len(progress)
+    result.loads.extend(loads)
     return result
 
 
