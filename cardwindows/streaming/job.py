@@ -77,8 +77,14 @@ def start_index_query(
     query_name: str | None = None,
     available_now: bool = False,
     processing_time: str | None = None,
+    partitions: int | None = None,
+    no_data_batches: bool = True,
 ):
-    """Start the append-mode index query writing through ``sink`` with its checkpoint."""
+    """Start the append-mode index query writing through ``sink`` with its checkpoint.
+
+    The query starts under :func:`query_settings`: late rows are judged
+    against the current micro-batch's watermark.
+    """
     writer = index.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(sink)
     if query_name:
         writer = writer.queryName(query_name)
@@ -86,7 +92,8 @@ def start_index_query(
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    with query_settings(index.sparkSession, partitions, no_data_batches):
+        return writer.start()
 
 
 def dropped_rows(progress: Iterable[dict]) -> int:
@@ -220,8 +227,9 @@ def replay_loads(
         # The file source needs its folder to exist before the query starts.
         arrive(spark, staged_path, arrivals, loads[0])
         index = index_stream(stream_arrivals(spark, arrivals), spec, first_by)
-        with query_settings(spark, partitions, no_data_batches=False):
-            query = start_index_query(index, result.checkpoint, sink, processing_time="0 seconds")
+        query = start_index_query(
+            index, result.checkpoint, sink, processing_time="0 seconds", partitions=partitions, no_data_batches=False
+        )
         try:
             query.processAllAvailable()
             for load_id in loads[1:-1]:
@@ -234,8 +242,7 @@ def replay_loads(
     # watermark-only micro-batch emits every window the loads closed.
     arrive(spark, staged_path, arrivals, loads[-1])
     index = index_stream(stream_arrivals(spark, arrivals), spec, first_by)
-    with query_settings(spark, partitions, no_data_batches=True):
-        last = start_index_query(index, result.checkpoint, sink, available_now=True)
+    last = start_index_query(index, result.checkpoint, sink, available_now=True, partitions=partitions)
     last.awaitTermination()
     progress += json_progress(last)
     result.rows_dropped += dropped_rows(progress)
