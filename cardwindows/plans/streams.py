@@ -113,6 +113,14 @@ def stream_closed_windows(spark: SparkSession, folder: str) -> DataFrame:
     return replay_table(spark, folder, "stream_closed_windows").read(spark, WIDE_SCHEMA)
 
 
+def stream_open_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Windows the stream still holds open after the last load: their partial totals, from the checkpoint state."""
+    result = replay_table(spark, folder, "stream_open_windows")
+    return job.open_windows(spark, result.checkpoint).select(
+        "pan", "window_start", "window_end", F.col("txn_amount").cast(TOTAL_TYPE).alias("txn_amount"), "txn_count"
+    )
+
+
 def card_index_table_stream(spark: SparkSession, folder: str, record_sinks: list | None = None) -> DataFrame:
     """The sparse amount and count records the stream emits for closed windows.
 

@@ -112,3 +112,12 @@ def test_window_totals_equal_summing_the_card_index(spark):
     totals = {r["window_start"]: (r["cards"], r["txn_amount"], r["txn_count"]) for r in index.window_totals(idx).collect()}
     assert len(totals) == 3
     assert sum(v[2] for v in totals.values()) == len(GOLDEN)
+
+
+def test_events_index_matches_published_counts(spark, small_dir):
+    from cardwindows.plans import landed
+
+    out = landed.events_card_index(spark, small_dir)
+    row = out.agg(F.count(F.lit(1)), F.sum("txn_count"), F.sum("txn_amount")).first()
+    assert tuple(row) == (164, 1000, Decimal("50050.19"))
+    assert out.select(F.min("window_start")).first()[0].isoformat().startswith("2023-12-31")
