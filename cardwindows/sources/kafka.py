@@ -20,17 +20,28 @@ def read_topic_stream(
     topic: str = TRANSACTIONS_TOPIC,
     group_prefix: str = CONSUMER_GROUP,
     starting_offsets: str = "earliest",
+    min_partitions: int | None = None,
+    max_offsets_per_trigger: int | None = None,
 ) -> DataFrame:
-    """The topic as a stream from the earliest offset (Spark's own default is the latest)."""
-    return (
+    """The topic as a stream from the earliest offset (Spark's own default is the latest).
+
+    ``min_partitions`` splits each topic partition's offset range over more
+    tasks, which spreads the CPU-bound payload decoding without a shuffle;
+    ``max_offsets_per_trigger`` bounds a micro-batch when catching up.
+    """
+    reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", topic)
         .option("startingOffsets", starting_offsets)
         .option("groupIdPrefix", group_prefix)
         .option("includeHeaders", "true")
-        .load()
     )
+    if min_partitions:
+        reader = reader.option("minPartitions", str(min_partitions))
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    return reader.load()
 
 
 def read_topic(spark: SparkSession, bootstrap_servers: str, topic: str = TRANSACTIONS_TOPIC) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Builders for small transaction tables used across tests."""
+"""Builders for small transaction tables used across tests; every row is made up for the tests."""
 
 from __future__ import annotations
 
