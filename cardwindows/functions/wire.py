@@ -36,6 +36,16 @@ _INTEGRAL = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 _INTEGER_TEXT = r"^-?[0-9]+$"
 # ISO-8601 date-time with a zone designator (Z or an offset).
 _ISO_WITH_ZONE = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)$"
+# The layout the producer writes: the six fields in wire order, no spaces,
+# strings without escapes or control characters, strict JSON numbers that
+# fit their types.  Such a payload is decoded with a typed from_json; any
+# other payload takes the general path through a VARIANT.
+_CANONICAL = (
+    r'^\{"txnNo":"[^"\\\x00-\x1f]*","channel":-?(0|[1-9][0-9]{0,2}),"pan":"[^"\\\x00-\x1f]*",'
+    r'"accountId":-?(0|[1-9][0-9]{0,17}),"amount":-?(0|[1-9][0-9]{0,15})(\.[0-9]{1,2})?,'
+    r'"txnDt":-?(0|[1-9][0-9]{0,14})\}$'
+)
+_CANONICAL_SCHEMA = "txnNo string, channel bigint, pan string, accountId bigint, amount decimal(18,2), txnDt bigint"
 # Range of timestamps Spark can hold: years 0001 to 9999, in epoch ms.
 _MIN_MS = -62135596800000
 _MAX_MS = 253402300799999
@@ -55,17 +65,32 @@ def _as(field: Column, type_name: str) -> Column:
 
 
 
-def decode_payloads(df: DataFrame, value: str = "value") -> DataFrame:
+def decode_payloads(df: DataFrame, value: str = "value", fast_path: bool = True) -> DataFrame:
     """Add the decoded transaction columns, ``skip`` and ``error`` to a DataFrame of payloads.
 
     Adds ``txn_no, channel, pan, account_id, amount, txn_ts`` (all null when
     the payload is invalid), ``skip`` (the payload is the JSON literal null)
     and ``error`` (why it is invalid, or null).  The work is split into
     projections so that each payload is parsed once and each field's JSON
-    type is read once.
+    type is read once.  With ``fast_path``, payloads in the producer's exact
+    layout skip the VARIANT and are read with a typed ``from_json``; both
+    paths give the same rows.
     """
     names = {"pan": "pan", "amount": "amount", "txnDt": "dt", "channel": "channel", "accountId": "account", "txnNo": "txn_no"}
-    staged = df.withColumn("_text", F.col(value).cast("string")).withColumn("_parsed", F.try_parse_json("_text"))
+    staged = df.withColumn("_text", F.col(value).cast("string"))
+    if fast_path:
+        staged = staged.withColumn("_canon", F.coalesce(F.col("_text").rlike(_CANONICAL), F.lit(False)))
+        staged = staged.withColumn("_fast", F.when(F.col("_canon"), F.from_json("_text", _CANONICAL_SCHEMA)))
+        quick = (
+            F.col("_canon")
+            & F.col("_fast.channel").between(-128, 127)
+            & F.col("_fast.txnDt").between(_MIN_MS, _MAX_MS)
+            & F.col("_fast.amount").isNotNull()
+        )
+        staged = staged.withColumn("_quick", F.coalesce(quick, F.lit(False)))
+    else:
+        staged = staged.withColumns({"_quick": F.lit(False), "_fast": F.from_json(F.lit(None).cast("string"), _CANONICAL_SCHEMA)})
+    staged = staged.withColumn("_parsed", F.when(~F.col("_quick"), F.try_parse_json("_text")))
     staged = staged.withColumns(
         {
             "_obj": F.try_variant_get("_parsed", "$", "map<string,variant>"),
@@ -121,7 +146,8 @@ def decode_payloads(df: DataFrame, value: str = "value") -> DataFrame:
 
     # The first rule a payload breaks names its error.
     error = (
-        F.when(F.col(value).isNull(), F.lit("value is null"))
+        F.when(F.col("_quick"), F.lit(None).cast("string"))
+        .when(F.col(value).isNull(), F.lit("value is null"))
         .when(F.trim("_text") == "", F.lit("empty payload"))
         .when(F.col("_parsed").isNull(), F.lit("malformed JSON"))
         .when(F.col("_is_null"), F.lit(None).cast("string"))
@@ -146,19 +172,22 @@ def decode_payloads(df: DataFrame, value: str = "value") -> DataFrame:
     )
     staged = staged.withColumns({"error": error, "skip": F.col("_is_null")})
     good = F.col("error").isNull() & ~F.col("skip")
+    quick = F.col("_quick")
     decoded = F.struct(
-        F.when(good, _as(f("txn_no"), "string")).alias("txn_no"),
-        F.when(good & f("channel").isNull(), F.lit(0))
+        F.when(quick, F.col("_fast.txnNo")).when(good, _as(f("txn_no"), "string")).alias("txn_no"),
+        F.when(quick, F.col("_fast.channel"))
+        .when(good & f("channel").isNull(), F.lit(0))
         .when(good, F.col("_channel_val"))
         .cast("tinyint")
         .alias("channel"),
-        F.when(good, _as(f("pan"), "string")).alias("pan"),
-        F.when(good & f("account").isNull(), F.lit(0))
+        F.when(quick, F.col("_fast.pan")).when(good, _as(f("pan"), "string")).alias("pan"),
+        F.when(quick, F.col("_fast.accountId"))
+        .when(good & f("account").isNull(), F.lit(0))
         .when(good, F.col("_account_val"))
         .cast("bigint")
         .alias("account_id"),
-        F.when(good, F.col("_amount_2")).alias("amount"),
-        F.when(good, F.timestamp_millis("_dt_ms")).alias("txn_ts"),
+        F.when(quick, F.col("_fast.amount")).when(good, F.col("_amount_2")).alias("amount"),
+        F.when(quick, F.timestamp_millis("_fast.txnDt")).when(good, F.timestamp_millis("_dt_ms")).alias("txn_ts"),
         F.col("skip"),
         F.col("error"),
     )

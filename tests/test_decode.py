@@ -120,3 +120,19 @@ def test_encode_then_decode_returns_the_row(spark):
 def test_encoded_text_has_fixed_field_order(spark):
     value = publish.encode_transactions(landed_rows(spark, GOLDEN[:1])).first()["value"]
     assert value == '{"txnNo":"1","channel":1,"pan":"A","accountId":1,"amount":100.00,"txnDt":1672536153000}'
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
+def test_fast_path_gives_the_same_rows_as_the_general_path(spark, folder_name):
+    import os
+
+    from conftest import data_root
+    from cardwindows.functions.wire import decode_payloads
+    from cardwindows.sources.tables import read_records, table_path
+
+    records = read_records(spark, table_path(os.path.join(data_root(), folder_name), "txn_messages"))
+    cols = ["partition", "offset", "txn_no", "channel", "pan", "account_id", "amount", "txn_ts", "skip", "error"]
+    fast = decode_payloads(records, fast_path=True).select(cols)
+    general = decode_payloads(records, fast_path=False).select(cols)
+    assert fast.exceptAll(general).count() == 0
+    assert general.exceptAll(fast).count() == 0
