@@ -21,11 +21,6 @@ def window_start_ms(ms: Column | str, window_ms: int) -> Column:
     return ms - F.pmod(ms, F.lit(window_ms))
 
 
-def ms_to_ts(ms: Column | str) -> Column:
-    """Timestamp of an epoch-millisecond value."""
-    return F.timestamp_millis(F.col(ms) if isinstance(ms, str) else ms)
-
-
 def ntz_to_utc(ts: Column | str) -> Column:
     """Read a ``timestamp_ntz`` as UTC wall time, truncated to milliseconds."""
     ts = F.col(ts) if isinstance(ts, str) else ts

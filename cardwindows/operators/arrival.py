@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwindows.config import DEFAULT_SPEC, TOTAL_TYPE, IndexSpec
+from cardwindows.functions.timecols import epoch_ms, window_start_ms
 from cardwindows.operators.index import valid_condition
 
 # Largest per-load table that is broadcast (rows of three longs).
@@ -61,8 +62,8 @@ def classify_arrivals(
     ``loads_at_most`` is a known bound on the number of loads; without one the
     per-load table is counted before it is broadcast.
     """
-    ms = F.unix_millis("txn_ts")
-    start = ms - F.pmod(ms, F.lit(spec.window_ms))
+    ms = epoch_ms("txn_ts")
+    start = window_start_ms(ms, spec.window_ms)
     valid = landed.where(valid_condition(spec.key)).withColumns(
         {"ms": ms, "window_start_ms": start, "window_end_ms": start + F.lit(spec.window_ms)}
     )

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwindows.config import DEFAULT_SPEC, TOTAL_TYPE, IndexSpec
+from cardwindows.functions.timecols import epoch_ms, window_start_ms
 
 
 def valid_condition(key: str = "pan") -> Column:
@@ -173,8 +174,8 @@ def window_totals(index: DataFrame) -> DataFrame:
 
 def window_assignment(txns: DataFrame, spec: IndexSpec = DEFAULT_SPEC, keep: tuple[str, ...] = ("ingest_seq",)) -> DataFrame:
     """Tag each transaction with its epoch ms and the bounds of its window (no shuffle)."""
-    ms = F.unix_millis("txn_ts")
-    start = ms - F.pmod(ms, F.lit(spec.window_ms))
+    ms = epoch_ms("txn_ts")
+    start = window_start_ms(ms, spec.window_ms)
     return txns.where(F.col("txn_ts").isNotNull()).select(
         *keep,
         ms.alias("txn_ms"),

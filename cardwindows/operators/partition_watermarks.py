@@ -36,6 +36,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwindows.config import DEFAULT_SPEC, TOTAL_TYPE, IndexSpec
+from cardwindows.functions.timecols import epoch_ms, window_start_ms
 from cardwindows.operators.arrival import BROADCAST_LOADS, classify_arrivals
 
 MICRO_BATCHES = 16
@@ -101,8 +102,8 @@ def partition_watermark_lateness(
     decoded: DataFrame, blocks: int = WATERMARK_BLOCKS, spec: IndexSpec = DEFAULT_SPEC, topic: DataFrame | None = None
 ) -> DataFrame:
     """Valid decoded records with the combined per-partition watermark they meet and their fate."""
-    ms = F.unix_millis("txn_ts")
-    start = ms - F.pmod(ms, F.lit(spec.window_ms))
+    ms = epoch_ms("txn_ts")
+    start = window_start_ms(ms, spec.window_ms)
     valid = with_progress_step(
         decoded.where(F.col(spec.key).isNotNull() & F.col("amount").isNotNull() & F.col("txn_ts").isNotNull()).withColumns(
             {"ms": ms, "window_start_ms": start, "window_end_ms": start + F.lit(spec.window_ms)}

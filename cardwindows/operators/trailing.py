@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwindows.config import TOTAL_TYPE
+from cardwindows.functions.timecols import epoch_ms, window_start_ms
 
 HOUR_MS = 60 * 60 * 1000
 DAY_MS = 24 * HOUR_MS
@@ -35,7 +36,7 @@ def sliding_index(txns: DataFrame, key: str = "pan", size_ms: int = DAY_MS, slid
     per_window = size_ms // slide_ms
     valid = txns.where(F.col(key).isNotNull() & F.col("amount").isNotNull() & F.col("txn_ts").isNotNull())
     ms = F.unix_millis("txn_ts")
-    buckets = valid.groupBy(F.col(key), (ms - F.pmod(ms, F.lit(slide_ms))).alias("bucket_ms")).agg(
+    buckets = valid.groupBy(F.col(key), window_start_ms(ms, slide_ms).alias("bucket_ms")).agg(
         F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("rows")
     )
     fanned = buckets.select(

@@ -121,3 +121,18 @@ def test_events_index_matches_published_counts(spark, small_dir):
     row = out.agg(F.count(F.lit(1)), F.sum("txn_count"), F.sum("txn_amount")).first()
     assert tuple(row) == (164, 1000, Decimal("50050.19"))
     assert out.select(F.min("window_start")).first()[0].isoformat().startswith("2023-12-31")
+
+
+def test_any_table_with_transaction_columns_feeds_the_index(spark):
+    from cardwindows.sources.tables import as_transactions
+
+    raw = spark.createDataFrame(
+        [("7", 2, "A", 5, "12.5", "2023-01-01 01:22:33", 99)],
+        "txn_no string, channel int, pan string, account_id long, amount string, txn_ts string, seq long",
+    )
+    txns = as_transactions(raw, extra=("seq",))
+    assert [f.simpleString() for f in txns.schema.fields] == [
+        "seq:bigint", "txn_no:string", "channel:tinyint", "pan:string", "account_id:bigint",
+        "amount:decimal(18,2)", "txn_ts:timestamp",
+    ]
+    assert index.card_index(txns).first()["txn_amount"] == Decimal("12.50")

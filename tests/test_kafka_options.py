@@ -34,3 +34,24 @@ def test_stream_reader_starts_at_earliest(spark, monkeypatch):
     assert seen["kafka.bootstrap.servers"] == "b:9092"
     assert seen["groupIdPrefix"] == "index-calc"
     assert seen["minPartitions"] == "64"
+
+
+def test_batch_reader_reads_the_whole_topic():
+    seen = {}
+
+    class Reader:
+        def format(self, name):
+            return self
+
+        def option(self, key, value):
+            seen[key] = value
+            return self
+
+        def load(self):
+            return "batch"
+
+    class Session:
+        read = Reader()
+
+    assert kafka.read_topic(Session(), "b:9092") == "batch"
+    assert (seen["startingOffsets"], seen["endingOffsets"], seen["subscribe"]) == ("earliest", "latest", "transactions")

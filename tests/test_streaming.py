@@ -144,3 +144,14 @@ def test_continuous_stream_over_a_landing_folder(spark):
         assert query.isActive
     finally:
         query.stop()
+
+
+def test_batch_rules_give_what_the_stream_emits(spark, small_dir):
+    from cardwindows.plans import streams
+
+    from conftest import duck, same_rows, spark_rows
+    from cardwindows.plans.sql import statements
+
+    expected, _ = duck(small_dir, statements()["stream_closed_windows"])
+    ok, why = same_rows(spark_rows(streams.stream_rule_index(spark, small_dir)), expected)
+    assert ok, why
