@@ -34,3 +34,16 @@ def test_feed_comparison_reuses_aggregate_partitioning(spark, small_dir):
     plan = _plan(topic.index_feed_vs_batch(spark, small_dir))
     # one exchange per aggregate; the join reuses their hash partitioning
     assert plan.count("Exchange hashpartitioning") <= 3
+
+
+def test_streaming_index_has_one_state_operator_and_one_exchange(spark, small_dir):
+    from cardwindows.plans.streams import topic_index_stream
+    from cardwindows.sources.tables import stream_records
+
+    index = topic_index_stream(stream_records(spark, small_dir, "txn_messages.parquet"))
+    # What DataFrame.explain() prints for a streaming plan.
+    plan = spark._jvm.PythonSQLUtils.explainString(index._jdf.queryExecution(), "simple")
+    assert plan.count("StateStoreSave") == 1
+    assert plan.count("Exchange") == 1
+    assert "partial_sum" in plan
+    assert "Python" not in plan
