@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -43,3 +43,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    For inputs that are expensive to compute per row (decoded payloads) and
+    are used by more than one branch of a plan: each branch reads the
+    written rows instead of recomputing them, and the lineage is cut, so a
+    lost executor does not redo the work.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
