@@ -24,7 +24,7 @@ from cardwindows.config import DEFAULT_SPEC, TOTAL_TYPE, IndexSpec
 from cardwindows.functions.wire import decode_payloads, result_json
 from cardwindows.operators import arrival, index, publish
 from cardwindows.plans.landed import landed
-from cardwindows.session import run_folder
+from cardwindows.session import count_files, run_folder
 from cardwindows.sources.tables import stream_landed, stream_records
 from cardwindows.streaming import job, sinks
 
@@ -224,6 +224,11 @@ def card_index_topic_job(spark: SparkSession, folder: str, print_amounts: bool =
     """
     work = run_folder(spark, "card_index_topic_job")
     records = stream_records(spark, folder, "txn_messages.parquet")
+    cores = spark.sparkContext.defaultParallelism
+    if count_files(spark, folder, "txn_messages.parquet") < cores:
+        # Fewer files than cores: spread the CPU-bound decoding (a Kafka
+        # source does this with its minPartitions option instead).
+        records = records.repartition(cores)
     record_sinks = [sinks.topic_folder(os.path.join(work, "indexes"))]
     if print_amounts:
         record_sinks.append(sinks.console_amounts())

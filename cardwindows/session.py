@@ -55,3 +55,11 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def count_files(spark: SparkSession, folder: str, pattern: str) -> int:
+    """Number of files in ``folder`` matching the glob ``pattern`` (a listing on the driver)."""
+    jvm = spark.sparkContext._jvm
+    glob = jvm.org.apache.hadoop.fs.Path(os.path.join(folder, pattern))
+    found = glob.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(glob)
+    return 0 if found is None else len(found)
