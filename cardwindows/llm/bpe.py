@@ -78,7 +78,7 @@ class BytePairs:
             self.content[i] = bytes(byte_of[c] for c in token) if all(c in byte_of for c in token) else token.encode()
         for token, i in self.added.items():
             self.content[i] = token.encode()
-        self.fits: dict[tuple[int, int], bool] = {}  # compatible pairs seen so far
+        self.fits: dict[int, bool] = {}  # whether pairs seen so far are compatible
         self.word = lru_cache(1 << 17)(self._word)
 
     def _compatible(self, left: int, right: int) -> bool:
@@ -101,20 +101,23 @@ class BytePairs:
                 return True
 
     def _word(self, word: str) -> list[int]:
-        letters = word.encode().decode("latin-1").translate(self.to_letters)
+        # Visible ASCII characters stand for themselves.
+        plain = word.isascii() and word.isprintable()
+        letters = word.replace(" ", self.to_letters[32]) if plain else word.encode().decode("latin-1").translate(self.to_letters)
         last = [-1] * (len(letters) + 1)  # last token of each prefix
-        length, fits = self.length, self.fits
+        length, fits, tokens = self.length, self.fits, len(self.length)
         for end, token in self.automaton.iter(letters):
             if last[end + 1] >= 0:
                 continue
             start = end + 1 - length[token]
             if start:
-                pair = last[start], token
-                if pair not in fits:
+                pair = last[start] * tokens + token
+                fit = fits.get(pair)
+                if fit is None:
                     if len(fits) >= MAX_PAIRS:
                         fits.clear()
-                    fits[pair] = self._compatible(*pair)
-                if not fits[pair]:
+                    fit = fits[pair] = self._compatible(last[start], token)
+                if not fit:
                     continue
             last[end + 1] = token
         ids, at = [], len(letters)

@@ -71,10 +71,11 @@ def _with_groups(rows: DataFrame, texts: DataFrame, bits_per_document: int, max_
     )
     tested = _may_repeat(rows, bloom, size)
     alone = tested.where("not may_repeat").withColumns({"keep_id": F.col("id"), "group_size": F.lit(1).cast("long")})
-    # A group may hold a large share of the rows: both sides are plain scans, so Spark can split it.
+    # The groups grow with the corpus, so they are never broadcast; a group may hold a large share of the
+    # rows, which Spark splits in a merge join of two plain scans.
     together = (
         tested.where("may_repeat")
-        .join(groups, "sha", "left")
+        .join(groups.hint("merge"), "sha", "left")
         .withColumn("keep_id", F.when(F.col("group_size").isNull(), F.col("id")).otherwise(F.col("keep_id")))
         .withColumn("group_size", F.coalesce("group_size", F.lit(1).cast("long")))
     )

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwindows.llm.components import components
-from cardwindows.llm.storage import stored, whole_row
+from cardwindows.llm.storage import stored
 from cardwindows.llm.workers import ship_package
 
 BITS = 64
@@ -193,7 +193,11 @@ def near_groups(
 def drop_near_copies(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """The rows of ``docs`` without near-duplicates: of each group the document with the smallest id stays."""
-    rows = docs.select(whole_row(docs), docs[id_col].alias("id"), docs[text_col].alias("text"))
-    rows = stored(with_fingerprints(rows, "text", shingle_words).drop("text"), "fingerprinted")
-    return _labelled(rows, distance).where(F.col("id").eqNullSafe(F.col("component_id"))).select("row.*")
+    """The rows of ``docs`` without near-duplicates: of each group the document with the smallest id stays.
+
+    Rows that share an id stay or go together; rows without an id stay.
+    """
+    groups = near_groups(docs.select(id_col, text_col), id_col, text_col, shingle_words, distance)
+    kept = F.max(F.col(id_col) == F.col("component_id"))
+    dropped = groups.where(F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("dropped")).agg(kept.alias("kept")).where("not kept")
+    return docs.join(stored(dropped.select("dropped"), "near-copies"), F.col(id_col) == F.col("dropped"), "left_anti")
