@@ -103,10 +103,11 @@ def partition_costs(rows: int, both: np.ndarray, bits: list[int], distance: int)
     Counts the probes, and the candidates if bits differ independently with
     the frequencies seen in the data.
     """
+    rows = max(rows, 1)
     within = np.zeros(distance + 1)
     within[0] = 1.0
     for b in bits:
-        one = both[b, b] / max(rows, 1)
+        one = both[b, b] / rows
         differ = 2 * one * (1 - one)
         within[1:] = within[1:] * (1 - differ) + within[:-1] * differ
         within[0] *= 1 - differ
