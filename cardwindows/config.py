@@ -34,7 +34,7 @@ ALERT_PREFIX = "test"
 
 TRANSACTIONS_TOPIC = "transactions"
 INDEXES_TOPIC = "indexes"
-CONSUMER_GROUP = "index-calc"
+CONSUMER_GROUP = "cardwindows"
 
 # Epoch of the time-ordered transaction IDs: 2022-11-01T00:00:00Z.
 ID_EPOCH_MS = 1667260800000

@@ -65,6 +65,22 @@ def _as(field: Column, type_name: str) -> Column:
 
 
 
+# An amount with a non-zero digit past the second decimal, however far behind.
+_FINER_AMOUNT = r'"amount"\s*:\s*"?-?[0-9]*\.[0-9]{2}[0-9]*[1-9][0-9]*"?\s*[,}]'
+
+
+def _is_one_value(text: Column) -> Column:
+    """Whether a text is one JSON value and nothing else.
+
+    The parser ignores what follows the first value, so the text is parsed
+    inside an array and inside an object, and what comes after it in both must
+    still be found there.
+    """
+    listed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]"))), "$[1]", "int")
+    named = F.try_variant_get(F.try_parse_json(F.concat(F.lit('{"p":'), text, F.lit(',"z":0}'))), "$.z", "int")
+    return F.coalesce((listed == 0) & (named == 0), F.lit(False))
+
+
 def decode_payloads(df: DataFrame, value: str = "value", fast_path: bool = True) -> DataFrame:
     """Add the decoded transaction columns, ``skip`` and ``error`` to a DataFrame of payloads.
 
@@ -90,7 +106,7 @@ def decode_payloads(df: DataFrame, value: str = "value", fast_path: bool = True)
         staged = staged.withColumn("_quick", F.coalesce(quick, F.lit(False)))
     else:
         staged = staged.withColumns({"_quick": F.lit(False), "_fast": F.from_json(F.lit(None).cast("string"), _CANONICAL_SCHEMA)})
-    staged = staged.withColumn("_parsed", F.when(~F.col("_quick"), F.try_parse_json("_text")))
+    staged = staged.withColumn("_parsed", F.when(~F.col("_quick") & _is_one_value(F.col("_text")), F.try_parse_json("_text")))
     staged = staged.withColumns(
         {
             "_obj": F.try_variant_get("_parsed", "$", "map<string,variant>"),
@@ -121,6 +137,7 @@ def decode_payloads(df: DataFrame, value: str = "value", fast_path: bool = True)
         & F.col("_amount_fine").isNotNull()
         & F.col("_amount_2").isNotNull()
         & (F.col("_amount_fine") == F.col("_amount_2"))
+        & ~F.col("_text").rlike(_FINER_AMOUNT)
     )
     dt_str = F.col("_dt_str")
     dt_ms = (

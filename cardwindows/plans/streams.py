@@ -24,7 +24,7 @@ from cardwindows.config import DEFAULT_SPEC, TOTAL_TYPE, IndexSpec
 from cardwindows.functions.wire import decode_payloads, result_json
 from cardwindows.operators import arrival, index, publish
 from cardwindows.plans.landed import landed
-from cardwindows.session import count_files, run_folder
+from cardwindows.session import run_folder
 from cardwindows.sources.tables import stream_landed, stream_records
 from cardwindows.streaming import job, sinks
 
@@ -197,6 +197,8 @@ def run_topic_job(
 
     ``records`` is a streaming DataFrame of Kafka-shaped records, from
     :func:`cardwindows.sources.kafka.read_topic_stream` or from record files.
+    With ``available_now`` off the job runs on, and the result's ``queries``
+    let the caller await or stop it.
     """
     result = job.ReplayResult(output=os.path.join(work, "output"), checkpoint=os.path.join(work, "checkpoint"), loads=[])
     sink = job.BatchSink(result.output, "pan", list(record_sinks or []))
@@ -208,6 +210,7 @@ def run_topic_job(
         .option("checkpointLocation", os.path.join(work, "dead_letter_checkpoint"))
     )
     dead_query = (dead.trigger(availableNow=True) if available_now else dead).start()
+    result.queries = [index_query, dead_query]
     if available_now:
         index_query.awaitTermination()
         dead_query.awaitTermination()
@@ -224,11 +227,6 @@ def card_index_topic_job(spark: SparkSession, folder: str, print_amounts: bool =
     """
     work = run_folder(spark, "card_index_topic_job")
     records = stream_records(spark, folder, "txn_messages.parquet")
-    cores = spark.sparkContext.defaultParallelism
-    if count_files(spark, folder, "txn_messages.parquet") < cores:
-        # Fewer files than cores: spread the CPU-bound decoding (a Kafka
-        # source does this with its minPartitions option instead).
-        records = records.repartition(cores)
     record_sinks = [sinks.topic_folder(os.path.join(work, "indexes"))]
     if print_amounts:
         record_sinks.append(sinks.console_amounts())

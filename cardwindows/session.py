@@ -57,9 +57,9 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def count_files(spark: SparkSession, folder: str, pattern: str) -> int:
-    """Number of files in ``folder`` matching the glob ``pattern`` (a listing on the driver)."""
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is an existing folder on its file system."""
     jvm = spark.sparkContext._jvm
-    glob = jvm.org.apache.hadoop.fs.Path(os.path.join(folder, pattern))
-    found = glob.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(glob)
-    return 0 if found is None else len(found)
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    store = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return store.exists(hpath) and store.getFileStatus(hpath).isDirectory()

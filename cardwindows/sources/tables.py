@@ -19,6 +19,7 @@ from cardwindows.config import (
     SNAPSHOT_SCHEMA,
     TRANSACTION_SCHEMA,
 )
+from cardwindows.session import is_folder
 from cardwindows.functions.timecols import ntz_to_utc
 
 
@@ -63,8 +64,16 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_records(spark: SparkSession, folder: str, pattern: str = "*.parquet", **options) -> DataFrame:
-    """Kafka-shaped record files read as a stream; stands in for the Kafka source."""
-    reader = spark.readStream.schema(KAFKA_SCHEMA).option("pathGlobFilter", pattern)
+    """Kafka-shaped record files read as a stream; stands in for the Kafka source.
+
+    ``pattern`` selects files in ``folder``, or names a table kept there as a
+    folder of files, all of which are read.
+    """
+    reader = spark.readStream.schema(KAFKA_SCHEMA)
+    if is_folder(spark, f"{folder}/{pattern}"):
+        folder = f"{folder}/{pattern}"
+    else:
+        reader = reader.option("pathGlobFilter", pattern)
     for k, v in options.items():
         reader = reader.option(k, v)
     return reader.parquet(folder)

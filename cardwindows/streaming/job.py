@@ -115,6 +115,7 @@ class ReplayResult:
     rows_dropped: int = 0
     batches: int = 0
     rows_dropped_exact: int | None = None
+    queries: list = field(default_factory=list)
 
     def read(self, spark: SparkSession, schema) -> DataFrame:
         """Everything the stream emitted; an empty frame of ``schema`` if it emitted nothing."""

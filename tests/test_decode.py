@@ -22,6 +22,9 @@ CASES = [
     ('{ "pan" : "A", "amount" : -20, "txnDt" : 1672536153000, "txnNo" : "9", "accountId" : 4, "channel" : 2 }',
      {"txn_no": "9", "channel": 2, "pan": "A", "account_id": 4, "amount": Decimal("-20.00"), "ms": 1672536153000}),
     ("{bad", "invalid"),
+    *[(BASE + rest, "invalid") for rest in ("{", " x", "]", ",0]", ',"z":0}')],
+    ("null x", "invalid"),
+    (BASE.replace('"amount":100', '"amount":1.0000000000000000001'), "invalid"),
     ("", "invalid"),
     (None, "invalid"),
     ("[" + BASE + "]", "invalid"),

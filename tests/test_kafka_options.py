@@ -32,7 +32,7 @@ def test_stream_reader_starts_at_earliest(spark, monkeypatch):
     assert seen["startingOffsets"] == "earliest"
     assert seen["subscribe"] == "transactions"
     assert seen["kafka.bootstrap.servers"] == "b:9092"
-    assert seen["groupIdPrefix"] == "index-calc"
+    assert seen["groupIdPrefix"] == "cardwindows"
     assert seen["minPartitions"] == "64"
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from cardwindows.session import checkpoint_root, count_files, materialize, path_exists, run_folder
+from cardwindows.session import checkpoint_root, is_folder, materialize, path_exists, run_folder
 
 
 def test_run_folders_are_fresh_and_under_the_checkpoint_root(spark):
@@ -13,10 +13,11 @@ def test_run_folders_are_fresh_and_under_the_checkpoint_root(spark):
     assert a.startswith(checkpoint_root(spark))
 
 
-def test_count_files_matches_the_glob(spark, small_dir):
-    assert count_files(spark, small_dir, "txn_messages.parquet") == 1
-    assert count_files(spark, small_dir, "no_such_table.parquet") == 0
-    assert count_files(spark, small_dir, "*.parquet") == len([f for f in os.listdir(small_dir) if f.endswith(".parquet")])
+def test_folders_are_told_from_files(spark, small_dir):
+    assert is_folder(spark, small_dir)
+    assert not is_folder(spark, os.path.join(small_dir, "txn_messages.parquet"))
+    assert not is_folder(spark, os.path.join(small_dir, "no_such_table.parquet"))
+
 
 
 def test_materialize_keeps_rows_and_cuts_lineage(spark):

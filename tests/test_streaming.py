@@ -140,8 +140,11 @@ def test_continuous_stream_over_a_landing_folder(spark):
     query = run_landed_stream(spark, os.path.join(landing, "load-0"), work, processing_time="100 milliseconds")
     try:
         query.processAllAvailable()
-        assert query.lastProgress["numInputRows"] >= 0
+        table.where("load_id = 1").write.mode("append").parquet(os.path.join(landing, "load-0"))
+        query.processAllAvailable()
         assert query.isActive
+        read = sum(progress["numInputRows"] for progress in query.recentProgress)
+        assert read == table.where("load_id IN (0, 1)").count()
     finally:
         query.stop()
 

@@ -110,3 +110,14 @@ def test_closed_windows_leave_no_state(spark, small_dir):
     still_open = job.open_windows(spark, result.checkpoint)
     assert still_open.where(F.unix_millis("window_end") + 200 <= top).count() == 0
     assert result.rows_dropped_exact == streams.late_txn_audit(spark, small_dir).count()
+
+
+def test_topic_job_reads_a_table_kept_as_a_folder(spark, small_dir):
+    from cardwindows.plans.streams import card_index_topic_job
+    from cardwindows.session import run_folder
+
+    folder = run_folder(spark, "test-folder-table")
+    records = spark.read.parquet(f"{small_dir}/txn_messages.parquet")
+    records.repartition(6).write.parquet(f"{folder}/txn_messages.parquet")
+    found, expected = card_index_topic_job(spark, folder), card_index_topic_job(spark, small_dir)
+    assert expected.count() > 0 and found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty()
