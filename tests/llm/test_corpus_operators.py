@@ -126,7 +126,9 @@ def test_quality_counts(docs, texts, empty):
 
 
 def test_boilerplate_is_removed_and_copies_are_not_boilerplate(spark):
-    own = lambda i, n: " ".join(f"w{i}x{k}" for k in range(n))
+    # Lines are compared with their numbers left out, so the words differ in letters.
+    letters = str.maketrans("0123456789-", "abcdefghijk")
+    own = lambda i, n: " ".join(f"w{i}x{k}" for k in range(n)).translate(letters)
     notice = "All rights reserved. " + " ".join(f"term{k}" for k in range(60))
     rows = [(i, f"{own(i, 80)}\n{notice}\n{own(-i - 1, 40)}", "h") for i in range(30)]
     rows += [(100 + i, f"{own(500 + i, 5)}\n{notice}\n{own(600 + i, 5)}", "h") for i in range(5)]
