@@ -92,6 +92,27 @@ def late_rows(classified: DataFrame, key: str = "pan") -> DataFrame:
     )
 
 
+def late_corrections(classified: DataFrame, load: str = "load_id", key: str = "pan") -> DataFrame:
+    """New totals of each window that a load brings late rows for, one row per load, key and window.
+
+    The totals cover all rows of the window up to and including that load.
+    Loads are totalled first, so the running sum has one row per load.
+    """
+    per_load = classified.groupBy(load, key, "window_start_ms", "window_end_ms").agg(
+        F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("rows"), F.count_if("late").alias("late_rows")
+    )
+    upto = Window.partitionBy(key, "window_start_ms").orderBy(load).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return per_load.select(
+        load,
+        key,
+        F.timestamp_millis("window_start_ms").alias("window_start"),
+        F.timestamp_millis("window_end_ms").alias("window_end"),
+        "late_rows",
+        F.sum("amount").over(upto).cast(TOTAL_TYPE).alias("txn_amount"),
+        F.sum("rows").over(upto).alias("txn_count"),
+    ).where("late_rows > 0")
+
+
 def closed_index(classified: DataFrame, key: str = "pan", first_by: str | None = None) -> DataFrame:
     """What the stream emits: per key and closed window, the totals of the rows it counted."""
     counted = classified.where(~F.col("late") & F.col("closed"))

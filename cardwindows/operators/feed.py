@@ -1,7 +1,7 @@
 """Reading the published index back: decode, collapse redeliveries, rebuild wide rows, audit.
 
 Index records carry no window in their payload; the window is recovered
-from the record time (window end minus 1 ms).  Delivery is at least once, so
+from the record headers, or else from the record time (window end minus 1 ms).  Delivery is at least once, so
 a record may appear again at a later offset, possibly with another value.
 Offsets are not comparable across partitions, so no delivery wins by
 position: agreeing redeliveries collapse to one value and disagreeing ones
@@ -18,11 +18,26 @@ from cardwindows.config import TOTAL_TYPE, WINDOW_MS
 RESULT_SCHEMA = "pan string, last24HourTxnAmount decimal(28,2), last24HourTxnCount bigint"
 
 
+def _header_ms(records: DataFrame, name: str) -> Column:
+    """A header's value as a number; null where the records or this record lack it."""
+    if "headers" not in records.columns:
+        return F.lit(None).cast("bigint")
+    found = F.get(F.filter("headers", lambda h: h["key"] == name), F.lit(0))
+    return found["value"].cast("string").try_cast("bigint")
+
+
 def decode_results(records: DataFrame) -> DataFrame:
-    """One typed sparse record per index message, with its window from the record time."""
+    """One typed sparse record per index message, with its window.
+
+    The window bounds are those in the record's headers.  Records without them
+    take their window from the record time, which a topic sets to the time of
+    sending unless the producer gave another.
+    """
     parsed = F.from_json(F.col("value").cast("string"), RESULT_SCHEMA)
-    end_ms = F.unix_millis("timestamp") + 1
-    out = records.select("partition", "offset", "timestamp", parsed.alias("r")).select(
+    end_ms = F.coalesce(_header_ms(records, "window_end_ms"), F.unix_millis("timestamp") + 1)
+    start_ms = F.coalesce(_header_ms(records, "window_start_ms"), end_ms - F.lit(WINDOW_MS))
+    bounds = F.timestamp_millis(start_ms).alias("window_start"), F.timestamp_millis(end_ms).alias("window_end")
+    return records.select("partition", "offset", "timestamp", parsed.alias("r"), *bounds).select(
         "partition",
         "offset",
         F.col("r.pan").alias("pan"),
@@ -31,10 +46,9 @@ def decode_results(records: DataFrame) -> DataFrame:
         .alias("measure"),
         F.col("r.last24HourTxnAmount").alias("txn_amount"),
         F.col("r.last24HourTxnCount").alias("txn_count"),
-        F.timestamp_millis(end_ms - F.lit(WINDOW_MS)).alias("window_start"),
-        F.timestamp_millis(end_ms).alias("window_end"),
+        "window_start",
+        "window_end",
     )
-    return out
 
 
 def _agreement(amount: Column, count: Column, rows: Column) -> dict[str, Column]:

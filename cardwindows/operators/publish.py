@@ -83,14 +83,25 @@ def with_headers(records: DataFrame) -> DataFrame:
     return records.withColumn("headers", headers)
 
 
+def with_event_time(records: DataFrame) -> DataFrame:
+    """Attach the record time as the Kafka header ``event_time_ms`` (UTF-8 decimal text).
+
+    Spark's Kafka sink stamps records with the time of sending, so the event
+    time must travel as a header.
+    """
+    ms = F.unix_millis("timestamp").cast("string").cast("binary")
+    return records.withColumn("headers", F.array(F.struct(F.lit("event_time_ms").alias("key"), ms.alias("value"))))
+
+
 def ordered_by_key(records: DataFrame, order: str = "ingest_seq") -> DataFrame:
     """Place each key's records in one task, in ``order``, as a topic partition needs them.
 
     A producer keeps send order per partition only for records it sends itself,
     so the records of one key must come from one task.  (A topic partition is
     one ordered log, so a hot key is bounded by its partition either way.)
+    Records without a key need no order and are spread over all tasks.
     """
-    return records.repartition("key").sortWithinPartitions("key", order)
+    return records.repartition(F.coalesce("key", F.col(order).cast("string"))).sortWithinPartitions("key", order)
 
 
 def ranged_by_key(records: DataFrame, order: str = "ingest_seq") -> DataFrame:

@@ -55,24 +55,33 @@ def upsert(snapshot_latest: DataFrame, batch_index: DataFrame) -> DataFrame:
     A pair in the recomputation takes its values (``from_batch``), and
     ``is_new`` tells whether the snapshot lacked it; a pair only in the
     snapshot keeps its values.  Merging the result again with the same
-    recomputation gives the same rows.
+    recomputation gives the same rows.  If the snapshot has ``computed_at``,
+    so has the result: null where the recomputation changed or added the row.
     """
+    timed = "computed_at" in snapshot_latest.columns
     s = snapshot_latest.select(
-        *KEY, F.col("txn_amount").alias("s_amount"), F.col("txn_count").alias("s_count"), F.lit(True).alias("s_has")
+        *KEY,
+        F.col("txn_amount").alias("s_amount"),
+        F.col("txn_count").alias("s_count"),
+        (F.col("computed_at") if timed else F.lit(None)).alias("s_at"),
+        F.lit(True).alias("s_has"),
     )
     b = batch_index.select(
         *KEY, F.col("txn_amount").alias("b_amount"), F.col("txn_count").alias("b_count"), F.lit(True).alias("b_has")
     )
     j = s.join(b, list(KEY), "full_outer")
     from_batch = F.coalesce(F.col("b_has"), F.lit(False))
-    return j.select(
+    same = F.col("s_amount").eqNullSafe(F.col("b_amount")) & F.col("s_count").eqNullSafe(F.col("b_count"))
+    merged = j.select(
         *KEY,
         _window_end().alias("window_end"),
         F.when(from_batch, F.col("b_amount")).otherwise(F.col("s_amount")).cast(TOTAL_TYPE).alias("txn_amount"),
         F.when(from_batch, F.col("b_count")).otherwise(F.col("s_count")).alias("txn_count"),
         from_batch.alias("from_batch"),
         (from_batch & F.col("s_has").isNull()).alias("is_new"),
+        F.when(~from_batch | same, F.col("s_at")).alias("computed_at"),
     )
+    return merged if timed else merged.drop("computed_at")
 
 
 def delta_merge(snapshot_latest: DataFrame, delta_index: DataFrame) -> DataFrame:

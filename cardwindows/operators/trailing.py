@@ -6,12 +6,11 @@ card may hold a large share of all transactions.
 * The sliding index first totals each card per hour (a partial aggregate),
   then fans each hour bucket out to the windows that contain it and totals
   again.  The fan-out multiplies buckets, not rows.
-* The trailing total partitions each card by time bucket (a day by
-  default).  A row's 24-hour frame reaches back at most into the previous
-  bucket, so every row is also copied into the next bucket as context; a
-  range frame over the (card, bucket) partition then sees every row it
-  needs, and only the bucket's own rows are emitted.  A hot card is split
-  into one task per bucket.
+* The trailing total is a running balance: a row adds its amount when it
+  happens and takes it off again when it expires, 24 hours later.  Each card
+  is split into time buckets, and a small table of bucket totals gives the
+  balance that a bucket starts with.  The work grows in proportion to the
+  rows, however many of them fall on one card and day.
 """
 
 from __future__ import annotations
@@ -20,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwindows.config import TOTAL_TYPE
-from cardwindows.functions.timecols import epoch_ms, window_start_ms
+from cardwindows.functions.timecols import window_start_ms
 
 HOUR_MS = 60 * 60 * 1000
 DAY_MS = 24 * HOUR_MS
@@ -58,30 +57,31 @@ def trailing_totals(
     key: str = "pan",
     span_ms: int = DAY_MS,
     row_id: str = "ingest_seq",
-    bucket_ms: int = DAY_MS,
+    bucket_ms: int = HOUR_MS,
 ) -> DataFrame:
     """For each valid row, its key's total and count over ``[t - span + 1 ms, t]``.
 
     Rows with the same time as this one count, repeated rows included.  Each
-    key is split into time buckets of ``bucket_ms``; a row is also copied, as
-    context, into the following buckets its frame can reach, so smaller
-    buckets split a hot key further at the price of more copies.
+    key is split into time buckets of ``bucket_ms``; smaller buckets split a
+    hot key further.
     """
-    reach = -(-(span_ms - 1) // bucket_ms)  # buckets a frame can look back into
     valid = txns.where(F.col(key).isNotNull() & F.col("amount").isNotNull() & F.col("txn_ts").isNotNull())
-    ms = F.unix_millis("txn_ts")
-    rows = valid.select(
-        row_id, key, "txn_ts", "amount", ms.alias("ms"), F.floor(ms / F.lit(bucket_ms)).cast("bigint").alias("home")
+    changes = (
+        valid.select(row_id, key, "txn_ts", "amount", F.explode(F.array(F.lit(1), F.lit(-1))).alias("change"))
+        .withColumn("at", F.unix_millis("txn_ts") + F.when(F.col("change") < 0, F.lit(span_ms)).otherwise(F.lit(0)))
+        .withColumn("amount", F.when(F.col("change") < 0, -F.col("amount")).otherwise(F.col("amount")))
+        .withColumn("bucket", window_start_ms(F.col("at"), bucket_ms))
     )
-    copies = rows.select("*", F.explode(F.sequence(F.lit(0), F.lit(reach))).alias("ahead"))
-    placed = copies.withColumn("bucket", F.col("home") + F.col("ahead"))
-    frame = Window.partitionBy(key, "bucket").orderBy("ms").rangeBetween(-(span_ms - 1), 0)
-    totals = placed.select(
-        row_id,
-        key,
-        "txn_ts",
-        "ahead",
-        F.sum("amount").over(frame).cast(TOTAL_TYPE).alias("last24h_amount"),
-        F.count(F.lit(1)).over(frame).alias("last24h_count"),
+    earlier = Window.partitionBy(key).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = changes.groupBy(key, "bucket").agg(F.sum("amount").alias("amount"), F.sum("change").alias("rows"))
+    carried = buckets.select(
+        key, "bucket", F.sum("amount").over(earlier).alias("amount_before"), F.sum("rows").over(earlier).alias("rows_before")
+    )
+    # Changes at the same time all count, so the frame is over times and not over rows.
+    upto = Window.partitionBy(key, "bucket").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    amount = F.coalesce("amount_before", F.lit(0)) + F.sum("amount").over(upto)
+    count = F.coalesce("rows_before", F.lit(0)) + F.sum("change").over(upto)
+    totals = changes.join(carried, [key, "bucket"]).select(
+        row_id, key, "txn_ts", "change", amount.cast(TOTAL_TYPE).alias("last24h_amount"), count.alias("last24h_count")
     )
-    return totals.where(F.col("ahead") == 0).drop("ahead")
+    return totals.where(F.col("change") > 0).drop("change")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardwindows.config import DEFAULT_SPEC, IndexSpec
-from cardwindows.operators import ids, index, publish, trailing
+from cardwindows.operators import cleaning, ids, index, publish, trailing
 from cardwindows.sources.tables import events_as_transactions as map_events
 from cardwindows.sources.kafka import write_records, write_records_to_folder
 from cardwindows.sources.tables import read_landed, table_path
@@ -28,6 +28,16 @@ def transactions_scan(spark: SparkSession, folder: str) -> DataFrame:
     return landed(spark, folder)
 
 
+def transactions_dedupe(spark: SparkSession, folder: str) -> DataFrame:
+    """The landed transactions without resent copies, conflicting resends flagged."""
+    return cleaning.without_copies(landed(spark, folder))
+
+
+def write_clean_transactions(spark: SparkSession, folder: str, out: str) -> None:
+    """Write the transactions without resent copies as a new transaction table."""
+    transactions_dedupe(spark, folder).write.mode("errorifexists").parquet(out)
+
+
 def card_index_batch(spark: SparkSession, folder: str, spec: IndexSpec = DEFAULT_SPEC) -> DataFrame:
     """Per-card totals for every 3-day window, all windows flushed: the finite-source index."""
     return index.card_index(landed(spark, folder), spec)
@@ -134,22 +144,28 @@ def write_transactions_topic(spark: SparkSession, folder: str, out: str, bootstr
     """Publish the landed rows to the transactions topic, or to a folder of records.
 
     To a topic, each key's records come from one task in ``ingest_seq``
-    order, so its partition receives them in order; every replica
+    order, so its partition receives them in order, with the event time as
+    a header; every replica
     acknowledges each write and nothing is retried.  To a folder, records
     are range-partitioned by (key, ingest_seq), so a hot card is spread over
     several files that read back in order.
     """
     records = transactions_publish(spark, folder)
     if bootstrap_servers:
-        write_records(publish.ordered_by_key(records).select("key", "value", "timestamp"), bootstrap_servers, out)
+        write_records(publish.with_event_time(publish.ordered_by_key(records)).select("key", "value", "headers"), bootstrap_servers, out)
     else:
         write_records_to_folder(publish.ranged_by_key(records), out, mode="errorifexists")
 
 
-def write_indexes_topic(spark: SparkSession, folder: str, out: str, bootstrap_servers: str | None = None) -> None:
-    """Publish the index feed to the indexes topic (no key, window bounds as headers), or to a folder."""
-    records = publish.with_headers(index_publish(spark, folder))
+def write_index_records(records: DataFrame, out: str, bootstrap_servers: str | None = None) -> None:
+    """Write index records, window bounds as headers, to the topic ``out`` or to a folder of that name."""
+    records = publish.with_headers(records)
     if bootstrap_servers:
         write_records(records.select("key", "value", "headers"), bootstrap_servers, out)
     else:
         write_records_to_folder(records, out, mode="errorifexists")
+
+
+def write_indexes_topic(spark: SparkSession, folder: str, out: str, bootstrap_servers: str | None = None) -> None:
+    """Publish the index feed to the indexes topic, or to a folder."""
+    write_index_records(index_publish(spark, folder), out, bootstrap_servers)

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from cardwindows.config import DEFAULT_SPEC, TOTAL_TYPE, IndexSpec
 from cardwindows.functions.wire import decode_payloads, result_json
 from cardwindows.operators import arrival, index, publish
-from cardwindows.plans.landed import landed
+from cardwindows.plans.landed import landed, write_index_records
 from cardwindows.session import run_folder
 from cardwindows.sources.tables import stream_landed, stream_records
 from cardwindows.streaming import job, sinks
@@ -163,6 +163,17 @@ def late_txn_audit(spark: SparkSession, folder: str) -> DataFrame:
     return arrival.late_rows(arrival.classify_arrivals(landed(spark, folder)))
 
 
+def late_correction_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """New totals of closed windows, each time a load brings late transactions for them."""
+    return arrival.late_corrections(arrival.classify_arrivals(landed(spark, folder)))
+
+
+def write_late_corrections(spark: SparkSession, folder: str, out: str, bootstrap_servers: str | None = None) -> None:
+    """Publish every correction as an amount and a count record, to the indexes topic or to a folder."""
+    feed = index.sparse_feed(late_correction_feed(spark, folder))
+    write_index_records(publish.result_records(feed), out, bootstrap_servers)
+
+
 def stream_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Per window: rows read against rows the stream counted, and whether it closed."""
     return arrival.reconciliation(arrival.classify_arrivals(landed(spark, folder)))

@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from cardwindows.config import KAFKA_SCHEMA, SNAPSHOT_SCHEMA
-from cardwindows.operators import feed, snapshot
+from cardwindows.operators import feed, index, publish, snapshot
 
 W = 259_200_000
 END = 1672617600000
@@ -44,6 +44,16 @@ def test_redeliveries_collapse_and_conflicts_are_flagged(spark):
     assert wide == {"A": (Decimal("350.00"), None, False), "B": (Decimal("1.50"), None, False)}
 
 
+def test_published_records_read_back_with_their_window_whatever_the_record_time(spark):
+    ws = END - 5 * W
+    row = [("A", _ts(ws), _ts(ws + W), Decimal("3.50"), 2)]
+    wide = spark.createDataFrame(row, "pan string, window_start timestamp, window_end timestamp, txn_amount decimal(28,2), txn_count bigint")
+    sent = publish.with_headers(publish.result_records(index.sparse_feed(wide)))
+    sent = sent.withColumns({"timestamp": F.current_timestamp(), "partition": F.lit(0), "offset": F.monotonically_increasing_id()})
+    back = feed.results_to_wide(feed.decode_results(sent))
+    assert back.drop("complete").exceptAll(wide).count() == 0 and back.where("complete").count() == 1
+
+
 def _snapshot(spark, rows):
     data = [(p, _ts(ws), _ts(ws + W), Decimal(a), c, _ts(at)) for p, ws, a, c, at in rows]
     return spark.createDataFrame(data, SNAPSHOT_SCHEMA)

@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from cardwindows.operators import publish
 from cardwindows.plans import landed, snapshot, streams, topic
 from cardwindows.session import path_exists, run_folder
 from cardwindows.sources.tables import stream_records
@@ -58,20 +59,32 @@ def test_upsert_written_and_rerun_changes_nothing(spark, small_dir):
     snapshot.write_upsert(spark, small_dir, snap, first)
     second = os.path.join(out, "v2")
     snapshot.write_upsert(spark, small_dir, first, second)
-    cols = ["pan", "window_start", "window_end", "txn_amount", "txn_count"]
-    a = spark.read.parquet(first).select(cols)
-    b = spark.read.parquet(second).select(cols)
+    a = spark.read.parquet(first)
+    b = spark.read.parquet(second).select(a.columns)
     assert a.count() == snapshot.index_upsert(spark, small_dir).count()
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_delta_merge_records_loads_and_refuses_to_add_them_twice(spark, small_dir):
+def test_delta_merge_goes_on_right_after_the_load_that_the_snapshot_holds(spark, small_dir):
     out = os.path.join(run_folder(spark, "test-delta"), "merged")
     snap = os.path.join(small_dir, "index_snapshot.parquet")
     top = snapshot.write_delta_merge(spark, small_dir, snap, 1, out)
-    assert snapshot.merged_through(spark, out + "_merged_through") == top
+    assert snapshot.merged_through(spark, snap) is None
+    assert snapshot.merged_through(spark, out) == top
     with pytest.raises(ValueError, match="already merged"):
         snapshot.write_delta_merge(spark, small_dir, out, 1, out + "-again")
+    with pytest.raises(ValueError, match="left out"):
+        snapshot.write_delta_merge(spark, small_dir, out, top + 1, out + "-later")
+    assert snapshot.write_delta_merge(spark, small_dir, out, top, out + "-next") == top
+    values = ["pan", "window_start", "window_end", "txn_amount", "txn_count"]
+    a, b = (spark.read.parquet(path).select(values) for path in (out, out + "-next"))
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_delta_leaves_loads_that_land_during_the_merge_to_the_next_one(spark, small_dir):
+    rows = landed.transactions_scan(spark, small_dir).where("pan is not null and amount is not null and txn_ts is not null")
+    counted = snapshot.delta_index(spark, small_dir, 2, 4).agg(F.sum("txn_count")).first()[0]
+    assert counted == rows.where("load_id > 2 and load_id <= 4").count() > 0
 
 
 def test_topic_records_written_with_keys_and_headers(spark, small_dir):
@@ -84,6 +97,36 @@ def test_topic_records_written_with_keys_and_headers(spark, small_dir):
     assert idx.where(F.size("headers") != 2).count() == 0 and idx.where(F.col("key").isNotNull()).count() == 0
 
 
+def test_transaction_records_keep_their_key_time_and_order(spark, small_dir):
+    txns = landed.transactions_scan(spark, small_dir)
+    records = publish.with_event_time(publish.ordered_by_key(landed.transactions_publish(spark, small_dir)))
+    sent = records.withColumns({"task": F.spark_partition_id(), "place": F.monotonically_increasing_id()})
+    sent = sent.withColumn("ms", F.col("headers")[0]["value"].cast("string").cast("bigint")).toPandas()
+    expected = txns.select("ingest_seq", "pan", F.unix_millis("txn_ts").alias("txn_ms")).toPandas()
+    both = sent.merge(expected, on="ingest_seq", validate="one_to_one")
+    assert len(both) == len(expected)
+    assert (both["key"].fillna("-") == both["pan"].fillna("-")).all()
+    assert (both["ms"] == both["txn_ms"])[both["txn_ms"].notna()].all()
+    keyed = both[both["key"].notna()].sort_values("place").groupby("key")
+    assert keyed["task"].nunique().max() == 1 and keyed["ingest_seq"].apply(lambda x: x.is_monotonic_increasing).all()
+
+
+def test_clean_transactions_hold_no_copies(spark, small_dir):
+    out = run_folder(spark, "test-clean")
+    landed.write_clean_transactions(spark, small_dir, os.path.join(out, "card_txns.parquet"))
+    clean = landed.transactions_dedupe(spark, small_dir)
+    assert clean.agg(F.sum("copies")).first()[0] == landed.transactions_scan(spark, small_dir).count()
+    assert landed.transactions_dedupe(spark, out).where("copies > 1").count() == 0
+
+
+def test_late_corrections_are_published_as_two_records_each(spark, small_dir):
+    out = os.path.join(run_folder(spark, "test-corrections"), "indexes")
+    streams.write_late_corrections(spark, small_dir, out)
+    corrections = streams.late_correction_feed(spark, small_dir)
+    assert spark.read.parquet(out).count() == 2 * corrections.count() > 0
+    assert corrections.agg(F.sum("late_rows")).first()[0] == streams.late_txn_audit(spark, small_dir).count()
+
+
 def test_topic_job_publishes_closed_windows_and_dead_letters(spark, small_dir):
     work = run_folder(spark, "test-topic-job")
     from cardwindows.streaming import sinks
