@@ -13,7 +13,7 @@ import json
 from array import array
 from functools import lru_cache
 
-import ahocorasick
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,6 +30,11 @@ SPLIT = regex.compile(
 NEVER = float("inf")
 # Token pairs whose compatibility a worker remembers.
 MAX_PAIRS = 1 << 19
+# Texts up to this length are encoded together.
+SHORT = 64
+TOGETHER = 1 << 16
+# A byte that no UTF-8 text holds.
+GAP = b"\xff"
 
 
 def byte_letters() -> list[str]:
@@ -52,9 +57,8 @@ class BytePairs:
         added = definition.get("added_tokens") or []
         if not plain or definition.get("normalizer") or any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in added):
             raise ValueError("only plain byte-level BPE is supported")
-        letters = byte_letters()
-        self.to_letters = dict(enumerate(letters))
         vocabulary = model["vocab"]
+        size = max(vocabulary.values()) + 1
         self.merged: dict[tuple[int, int], int] = {}  # rank of merging a pair
         self.made_of: dict[int, tuple[int, int, int]] = {}  # token: rank, left part, right part
         for rank, pair in enumerate(model["merges"]):
@@ -62,25 +66,52 @@ class BytePairs:
             parts = vocabulary[left], vocabulary[right]
             self.merged[parts] = rank
             self.made_of.setdefault(vocabulary[left + right], (rank, *parts))
-        # Tokens that no merge can make never appear in an encoding.
-        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        self.length = [0] * (max(vocabulary.values()) + 1)
-        for token, i in vocabulary.items():
-            if len(token) == 1 or i in self.made_of:
-                self.automaton.add_word(token, i)
-                self.length[i] = len(token)
-        self.automaton.make_automaton()
         self.added = {t["content"]: t["id"] for t in added}
         self.added_split = regex.compile("(" + "|".join(map(regex.escape, sorted(self.added, key=len, reverse=True))) + ")") if added else None
-        byte_of = {letter: b for b, letter in enumerate(letters)}
-        self.content = [b""] * (max([*vocabulary.values(), *self.added.values()]) + 1)
+        byte_of = {letter: b for b, letter in enumerate(byte_letters())}
+        self.content = [b""] * max(size, 1 + max(self.added.values(), default=0))
         for token, i in vocabulary.items():
             self.content[i] = bytes(byte_of[c] for c in token) if all(c in byte_of for c in token) else token.encode()
         for token, i in self.added.items():
             self.content[i] = token.encode()
-        self.fits: dict[int, bool] = {}  # whether pairs seen so far are compatible
+        # Tokens that no merge can make never appear in an encoding.
+        self._make_automaton({self.content[i]: i for token, i in vocabulary.items() if len(token) == 1 or i in self.made_of}, size)
+        self.parts = np.full((3, size), -1)  # ``made_of`` as an array; -1 for single bytes
+        for token, made in self.made_of.items():
+            self.parts[:, token] = made
+        pairs = np.array([(left * size + right, rank) for (left, right), rank in self.merged.items()], np.int64).reshape(-1, 2)
+        self.pair_keys, self.pair_ranks = pairs[np.argsort(pairs[:, 0])].T.copy()
+        self.seen_pairs = np.full(MAX_PAIRS, -1)  # twice the pair, plus 1 if compatible
+        self.fits: dict[int, bool] = {}  # the same for words that are encoded alone
         self.word = lru_cache(1 << 17)(self._word)
 
+    def _make_automaton(self, tokens: dict[bytes, int], size: int) -> None:
+        """States are the prefixes of tokens: after any text, the longest one that the text ends with.
+
+        ``longest`` has the longest token that ends in a state, and ``shorter``
+        the next shorter one that ends where a token does.
+        """
+        prefixes = sorted({token[:k] for token in tokens for k in range(len(token) + 1)} | {b""}, key=len)
+        number = {prefix: i for i, prefix in enumerate(prefixes)}
+        longer: list[list[int]] = [[] for _ in prefixes]
+        for i, prefix in enumerate(prefixes[1:], 1):
+            longer[number[prefix[:-1]]].append(i)
+        following = np.zeros((len(prefixes), 256), np.int32)
+        suffix = [0] * len(prefixes)
+        self.longest, self.shorter, self.lengths = np.full(len(prefixes), -1), np.full(size, -1), np.zeros(size, np.int64)
+        for i, prefix in enumerate(prefixes):
+            if i:
+                following[i] = following[suffix[i]]
+                self.longest[i] = self.longest[suffix[i]]
+            if prefix in tokens:
+                token = tokens[prefix]
+                self.shorter[token], self.longest[i], self.lengths[token] = self.longest[i], token, len(prefix)
+            for child in longer[i]:
+                byte = prefixes[child][-1]
+                suffix[child] = int(following[i, byte])
+                following[i, byte] = child
+        self.following = following.reshape(-1)
+
     def _compatible(self, left: int, right: int) -> bool:
         """Whether the two tokens stay side by side when their joined text is encoded.
 
@@ -101,31 +132,125 @@ class BytePairs:
                 return True
 
     def _word(self, word: str) -> list[int]:
-        # Visible ASCII characters stand for themselves.
-        plain = word.isascii() and word.isprintable()
-        letters = word.replace(" ", self.to_letters[32]) if plain else word.encode().decode("latin-1").translate(self.to_letters)
-        last = [-1] * (len(letters) + 1)  # last token of each prefix
-        length, fits, tokens = self.length, self.fits, len(self.length)
-        for end, token in self.automaton.iter(letters):
-            if last[end + 1] >= 0:
-                continue
-            start = end + 1 - length[token]
-            if start:
+        """Token ids of one word."""
+        text = word.encode()
+        following, longest, shorter, lengths = map(memoryview, (self.following, self.longest, self.shorter, self.lengths))
+        last = [-1] * (len(text) + 1)  # last token of each prefix
+        fits, tokens, state = self.fits, len(lengths), 0
+        for end, byte in enumerate(text, 1):
+            state = following[256 * state + byte]
+            token = longest[state]
+            while start := end - lengths[token]:
                 pair = last[start] * tokens + token
                 fit = fits.get(pair)
                 if fit is None:
                     if len(fits) >= MAX_PAIRS:
                         fits.clear()
                     fit = fits[pair] = self._compatible(last[start], token)
-                if not fit:
-                    continue
-            last[end + 1] = token
-        ids, at = [], len(letters)
+                if fit:
+                    break
+                token = shorter[token]
+            last[end] = token
+        ids, at = [], len(text)
         while at:
             ids.append(last[at])
-            at -= length[last[at]]
+            at -= lengths[last[at]]
         return ids[::-1]
 
+    def _all_compatible(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """``_compatible`` for arrays of tokens."""
+        never = np.iinfo(np.int64).max
+        fit, open_ = np.ones(len(left), bool), np.arange(len(left))
+        left_ends, right_ends = np.full(len(left), never), np.full(len(left), never)
+        while len(open_) and len(self.pair_keys):
+            pair = left * len(self.lengths) + right
+            place = np.minimum(np.searchsorted(self.pair_keys, pair), len(self.pair_keys) - 1)
+            rank = np.where(self.pair_keys[place] == pair, self.pair_ranks[place], never)
+            merges = (rank < left_ends) & (rank <= right_ends)
+            fit[open_[merges]] = False
+            made_left, made_right = self.parts[0, left], self.parts[0, right]
+            undo_left = made_left >= made_right
+            left_ends, right_ends = np.where(undo_left, made_left, left_ends), np.where(undo_left, right_ends, made_right)
+            left, right = np.where(undo_left, self.parts[2, left], left), np.where(undo_left, right, self.parts[1, right])
+            more = ~merges & (np.maximum(made_left, made_right) >= 0)
+            open_, left, right, left_ends, right_ends = (x[more] for x in (open_, left, right, left_ends, right_ends))
+        return fit
+
+    def _all_fit(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Compatibility of token pairs, remembered for pairs seen before."""
+        pair = left * len(self.lengths) + right
+        place = (pair * 0x9E3779B1 >> 13) % MAX_PAIRS
+        seen = self.seen_pairs[place]
+        new = np.flatnonzero(seen >> 1 != pair)
+        if len(new):
+            distinct, first, again = np.unique(pair[new], return_index=True, return_inverse=True)
+            chosen = new[first]
+            known = 2 * distinct + self._all_compatible(left[chosen], right[chosen])
+            self.seen_pairs[place[chosen]] = known
+            seen[new] = known[again]
+        return (seen & 1).astype(bool)
+
+    def _all_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all words one after another, and the number of ids up to the end of each word.
+
+        The words advance together: step n stores the last token of every
+        prefix of n bytes.
+        """
+        text = np.frombuffer(GAP.join([*words, b""]), np.uint8)
+        ends = np.flatnonzero(text == GAP[0])
+        begins = np.append(0, ends[:-1] + 1)
+        last = np.full(len(text) + 1, -1)  # last token of each prefix; -1 where a word begins
+        sizes = ends - begins
+        stop = begins[np.argsort(-sizes, kind="stable")]  # longest words first
+        going = np.cumsum(np.bincount(sizes)[::-1])[::-1].tolist()  # number of words with at least n bytes
+        state = np.zeros(len(words), np.int64)
+        for count in going[1:]:
+            state = self.following[256 * state[:count] + text[stop[:count]]].astype(np.int64)
+            stop = stop[:count] + 1
+            tokens, open_ = self.longest[state], np.arange(count)
+            while len(open_):
+                token = tokens[open_]
+                before = last[stop[open_] - self.lengths[token]]
+                fit = before < 0
+                inner = np.flatnonzero(~fit)
+                fit[inner] = self._all_fit(before[inner], token[inner])
+                open_ = open_[~fit]
+                tokens[open_] = self.shorter[tokens[open_]]
+            last[stop] = tokens
+        used = np.zeros(len(last), bool)
+        at = ends[last[ends] >= 0]
+        while len(at):
+            used[at] = True
+            at = at - self.lengths[last[at]]
+            at = at[last[at] >= 0]
+        return last[used], np.cumsum(used)[ends]
+
+    def encode_all(self, texts: list[str]) -> list[bytes]:
+        """Token ids of many texts, each packed as unsigned 32-bit integers."""
+        packed = [b""] * len(texts)
+        for low in range(0, len(texts), TOGETHER):
+            words: list[bytes] = []
+            chosen, upto = [], []  # texts encoded together, and the number of words up to the end of each
+            for k, text in enumerate(texts[low : low + TOGETHER], low):
+                if len(text) > SHORT or not text:
+                    packed[k] = array("I", self.encode(text)).tobytes()
+                    continue
+                if text[1:].isalpha() and (text[0] == " " or text[0].isalpha()):
+                    words.append(text.encode())
+                elif self.added_split and self.added_split.search(text):
+                    packed[k] = array("I", self.encode(text)).tobytes()
+                    continue
+                else:
+                    words += [word.encode() for word in SPLIT.findall(text)]
+                chosen.append(k)
+                upto.append(len(words))
+            if chosen:
+                ids, counts = self._all_words(words)
+                ids, stops = ids.astype("<u4").tobytes(), (4 * counts[np.array(upto) - 1]).tolist()
+                for k, start, stop in zip(chosen, [0, *stops], stops):
+                    packed[k] = ids[start:stop]
+        return packed
+
     def encode(self, text: str) -> list[int]:
         """Token ids of a text; the strings of added tokens give their ids."""
         if text[1:].isalpha() and (text[0] == " " or text[0].isalpha()):
@@ -156,8 +281,7 @@ def _pairs(definition: str) -> BytePairs:
 
 @lru_cache(2)
 def _encoder(definition: str) -> UnitEncoder:
-    pairs = _pairs(definition)
-    return UnitEncoder(lambda units: [array("I", pairs.encode(unit)).tobytes() for unit in units])
+    return UnitEncoder(_pairs(definition).encode_all)
 
 
 def encode(spark: SparkSession, text: Column | str, tokenizer: str) -> Column:
