@@ -44,6 +44,19 @@ def byte_letters() -> list[str]:
     return [chr(b) if b in printable else chr(next(others)) for b in range(256)]
 
 
+def token_bytes(definition: dict) -> list[bytes]:
+    """What each token id of a byte-level tokenizer file stands for."""
+    byte_of = {letter: b for b, letter in enumerate(byte_letters())}
+    vocabulary = definition["model"]["vocab"]
+    added = {token["content"]: token["id"] for token in definition.get("added_tokens") or []}
+    content = [b""] * (1 + max([*vocabulary.values(), *added.values()]))
+    for token, i in vocabulary.items():
+        content[i] = bytes(byte_of[c] for c in token) if all(c in byte_of for c in token) else token.encode()
+    for token, i in added.items():
+        content[i] = token.encode()
+    return content
+
+
 class BytePairs:
     """A byte-level BPE vocabulary read from a tokenizer file.
 
@@ -68,12 +81,7 @@ class BytePairs:
             self.made_of.setdefault(vocabulary[left + right], (rank, *parts))
         self.added = {t["content"]: t["id"] for t in added}
         self.added_split = regex.compile("(" + "|".join(map(regex.escape, sorted(self.added, key=len, reverse=True))) + ")") if added else None
-        byte_of = {letter: b for b, letter in enumerate(byte_letters())}
-        self.content = [b""] * max(size, 1 + max(self.added.values(), default=0))
-        for token, i in vocabulary.items():
-            self.content[i] = bytes(byte_of[c] for c in token) if all(c in byte_of for c in token) else token.encode()
-        for token, i in self.added.items():
-            self.content[i] = token.encode()
+        self.content = token_bytes(definition)
         # Tokens that no merge can make never appear in an encoding.
         self._make_automaton({self.content[i]: i for token, i in vocabulary.items() if len(token) == 1 or i in self.made_of}, size)
         self.parts = np.full((3, size), -1)  # ``made_of`` as an array; -1 for single bytes
@@ -264,10 +272,6 @@ class BytePairs:
                     ids += self.word(word)
         return ids
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of token ids; bytes that are not UTF-8 become replacement characters."""
-        return b"".join(map(self.content.__getitem__, ids)).decode("utf-8", "replace")
-
 
 def read_definition(spark: SparkSession, path: str) -> str:
     """A tokenizer file's JSON, read by Spark from any store that it can read."""
@@ -275,13 +279,18 @@ def read_definition(spark: SparkSession, path: str) -> str:
 
 
 @lru_cache(2)
-def _pairs(definition: str) -> BytePairs:
-    return BytePairs(json.loads(definition))
+def _encoder(definition: str) -> UnitEncoder:
+    return UnitEncoder(BytePairs(json.loads(definition)).encode_all)
 
 
 @lru_cache(2)
-def _encoder(definition: str) -> UnitEncoder:
-    return UnitEncoder(_pairs(definition).encode_all)
+def _contents(definition: str) -> list[bytes]:
+    return token_bytes(json.loads(definition))
+
+
+def _texts(lists: pa.ListArray, content: list[bytes]) -> pa.Array:
+    whole = (b"".join(map(content.__getitem__, x.values.to_numpy().tolist())) if x.is_valid else None for x in lists)
+    return pa.array([None if x is None else x.decode("utf-8", "replace") for x in whole], pa.string())
 
 
 def encode(spark: SparkSession, text: Column | str, tokenizer: str) -> Column:
@@ -296,22 +305,35 @@ def encode(spark: SparkSession, text: Column | str, tokenizer: str) -> Column:
     def ids(texts: pa.Array) -> pa.Array:
         return _encoder(definition.value).encode(texts)
 
-    return ids(text)
+    # Spark may repeat a deterministic function for each use of its result.
+    return ids.asNondeterministic()(text)
 
 
 def decode(spark: SparkSession, ids: Column | str, tokenizer: str) -> Column:
-    """Text of a column of token ids; null stays null."""
+    """Text of a column of token ids; null stays null, and bytes that are not UTF-8 become replacement characters."""
     ship_package(spark)
     definition = spark.sparkContext.broadcast(read_definition(spark, tokenizer))
 
     @F.arrow_udf("string")
     def text(lists: pa.Array) -> pa.Array:
-        pairs = _pairs(definition.value)
-        return pa.array([None if x.as_py() is None else pairs.decode(x.values.to_numpy().tolist()) for x in lists], pa.string())
+        return _texts(lists, _contents(definition.value))
 
     return text(ids)
 
 
+def encode_and_decode(spark: SparkSession, text: Column | str, tokenizer: str) -> Column:
+    """Both ``encode`` and ``decode`` of its result, as a struct (ids, decoded), by one worker for each task."""
+    ship_package(spark)
+    definition = spark.sparkContext.broadcast(read_definition(spark, tokenizer))
+
+    @F.arrow_udf("struct<ids: array<int>, decoded: string>")
+    def coded(texts: pa.Array) -> pa.Array:
+        ids = _encoder(definition.value).encode(texts)
+        return pa.StructArray.from_arrays([ids, _texts(ids, _contents(definition.value))], ["ids", "decoded"])
+
+    return coded.asNondeterministic()(text)
+
+
 def round_trip(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Encode every text, decode the ids again, and give both as digests.
 
@@ -320,8 +342,8 @@ def round_trip(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col
     count as empty.
     """
     spark = docs.sparkSession
-    rows = docs.select(F.col(id_col), encode(spark, F.col(text_col), tokenizer).alias("ids"))
-    rows = rows.withColumn("decoded", decode(spark, F.col("ids"), tokenizer))
+    rows = docs.select(F.col(id_col), encode_and_decode(spark, F.col(text_col), tokenizer).alias("coded"))
+    rows = rows.select(id_col, "coded.ids", "coded.decoded")
     return rows.select(
         id_col, F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

@@ -18,7 +18,7 @@ BORDER = re.compile(r" (?=\S)")
 # Spaces that end a text or come before other white space are no borders.
 LONGER_RUN = r" (?:[\s\pZ\x{0B}\x{1C}-\x{1F}\x{85}]|$)"
 # Units that a worker remembers between batches.
-MAX_UNITS = 500_000
+MAX_UNITS = 150_000
 # Texts encoded at once.
 BLOCK = 1000
 
@@ -57,7 +57,10 @@ class UnitEncoder:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text, as lists of 32-bit integers; null counts as empty."""
         blocks = [self._encode_block(pc.fill_null(texts[k : k + BLOCK], "")) for k in range(0, len(texts), BLOCK)]
-        return pa.concat_arrays(blocks) if blocks else pa.array([], pa.list_(pa.int32()))
+        ids = pa.concat_arrays(blocks) if blocks else pa.array([], pa.list_(pa.int32()))
+        del blocks
+        pa.default_memory_pool().release_unused()  # the other workers of the executor need it
+        return ids
 
     def _encode_block(self, texts: pa.Array) -> pa.ListArray:
         longer = pc.match_substring_regex(texts, LONGER_RUN).to_numpy(zero_copy_only=False)

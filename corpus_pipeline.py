@@ -41,10 +41,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document, with the check that they decode to its text."""
-    path = tokenizer_file()
-    encoded = docs.withColumn("ids", bpe.encode(spark, F.col("text"), path))
-    same = bpe.decode(spark, F.col("ids"), path) == F.coalesce("text", F.lit(""))
-    return encoded.select("doc_id", "source", "ids", F.size("ids").cast("long").alias("n_tokens"), same.alias("decodes"))
+    coded = docs.select("doc_id", "source", "text", bpe.encode_and_decode(spark, F.col("text"), tokenizer_file()).alias("coded"))
+    same = F.col("coded.decoded") == F.coalesce("text", F.lit(""))
+    return coded.select("doc_id", "source", "coded.ids", F.size("coded.ids").cast("long").alias("n_tokens"), same.alias("decodes"))
 
 
 STAGES = [
