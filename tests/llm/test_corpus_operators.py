@@ -139,6 +139,23 @@ def test_boilerplate_is_removed_and_copies_are_not_boilerplate(spark):
     assert kept[3] == f"{own(3, 80)}\n{own(-4, 40)}" and kept[200] == rows[-1][1]
 
 
+def test_blocks_of_lines_are_boilerplate_and_near_copies_are_not(spark):
+    letters = str.maketrans("0123456789-", "abcdefghijk")
+    own = lambda i, n: " ".join(f"w{i}x{k}" for k in range(n)).translate(letters)
+    footer = "\n".join(own(-k - 1, 15) for k in range(4))
+    rows = [(i, f"{own(i, 80)}\n{footer}", "h") for i in range(30)]
+    rows += [(100 + i, f"{own(500 + i, 5)}\n{footer}", "h") for i in range(5)]
+    # Copies of two and of twelve lines, each with another word somewhere, and exact copies.
+    for start, lines in ((1000, 2), (2000, 12)):
+        for i in range(60):
+            words = [own(start + k, 40).split() for k in range(lines)]
+            words[i % lines][i % 37] = own(start + 100 + i, 1)
+            rows.append((start + i, "\n".join(map(" ".join, words)), "h"))
+    rows += [(3000 + i, "\n".join(own(3000 + k, 30) for k in range(4)), "h") for i in range(40)]
+    kept = {r.doc_id: r.text for r in quality_rules.clean(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert kept == {i: own(i, 80) if i < 30 else text for i, text, _ in rows if not 100 <= i < 105}
+
+
 def test_water_filling(spark):
     rnd = random.Random(2)
     for total_share in (0.3, 1.5, 1.99):
