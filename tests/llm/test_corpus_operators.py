@@ -143,7 +143,8 @@ def test_blocks_of_lines_are_boilerplate_and_near_copies_are_not(spark):
     letters = str.maketrans("0123456789-", "abcdefghijk")
     own = lambda i, n: " ".join(f"w{i}x{k}" for k in range(n)).translate(letters)
     footer = "\n".join(own(-k - 1, 15) for k in range(4))
-    rows = [(i, f"{own(i, 80)}\n{footer}", "h") for i in range(30)]
+    article = lambda i: "\n".join(own(1000 * i + k, 10) for k in range(10, 18))
+    rows = [(i, f"{article(i)}\n{footer}", "h") for i in range(30)]
     rows += [(100 + i, f"{own(500 + i, 5)}\n{footer}", "h") for i in range(5)]
     # Copies of two and of twelve lines, each with another word somewhere, and exact copies.
     for start, lines in ((1000, 2), (2000, 12)):
@@ -153,7 +154,17 @@ def test_blocks_of_lines_are_boilerplate_and_near_copies_are_not(spark):
             rows.append((start + i, "\n".join(map(" ".join, words)), "h"))
     rows += [(3000 + i, "\n".join(own(3000 + k, 30) for k in range(4)), "h") for i in range(40)]
     kept = {r.doc_id: r.text for r in quality_rules.clean(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
-    assert kept == {i: own(i, 80) if i < 30 else text for i, text, _ in rows if not 100 <= i < 105}
+    assert kept == {i: article(i) if i < 30 else text for i, text, _ in rows if not 100 <= i < 105}
+
+
+def test_boilerplate_does_not_depend_on_the_size_of_the_host(spark):
+    letters = str.maketrans("0123456789-", "abcdefghijk")
+    own = lambda i, n: " ".join(f"w{i}x{k}" for k in range(n)).translate(letters)
+    rows = [(i, f"{own(i, 80)}\nRead more\nAll rights are reserved", "h") for i in range(30)]
+    for others in (0, 4000):
+        docs = spark.createDataFrame(rows + [(100 + i, own(100 + i, 3), "h") for i in range(others)], "doc_id long, text string, source string")
+        kept = {r.doc_id: r.text for r in quality_rules.clean(docs).collect()}
+        assert kept == {i: own(i, 80) + ("\nRead more" if others else "") for i in range(30)}
 
 
 def test_water_filling(spark):
