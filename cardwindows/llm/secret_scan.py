@@ -13,12 +13,14 @@ from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from cardwindows.llm.storage import stored
 
 RUN = r"[A-Za-z0-9+/_\-]{20,}"
 # Places where a run changes between letters and digits, or from lower to upper case.
 TURNS = r"(?<=[A-Za-z])(?=[0-9])|(?<=[0-9])(?=[A-Za-z])|(?<=[a-z])(?=[A-Z])"
+WORD = r"[\p{L}\p{N}_]+|="
 NEIGHBOURS = 3
 EXAMPLE_PATH = r"(?i)test|example|sample|fixture|docs?/|\.lock$|\.md$"
 FEATURES = ("length", "turns", "digits", "wordlike", "example_path")
@@ -27,28 +29,31 @@ FEATURES = ("length", "turns", "digits", "wordlike", "example_path")
 def findings(docs: DataFrame, id_col: str, text_col: str, path_col: str) -> DataFrame:
     """Every long run of key characters: (id, path, start, candidate, around).
 
-    ``start`` counts characters from 1, for the first place where the run
-    occurs; a run that a text repeats is one finding, with the words around its
-    first occurrence.
+    ``start`` counts characters from 1.  A run that a text repeats is a finding
+    at each place.  ``around`` are the nearest words before it, across other
+    runs only if no word lies between, and the words after it up to the next
+    run.  What follows without a space, as in minified JSON, names the next
+    value and is left out.
     """
-    words = (
+    texts = (
         docs.select(F.col(id_col).alias("id"), F.col(path_col).cast("string").alias("path"), F.col(text_col).alias("text"))
         .where(F.col("text").rlike(RUN))
-        .withColumn("words", F.split("text", r"\s+"))
+        .withColumn("uid", F.monotonically_increasing_id())
+        .withColumn("runs", F.regexp_extract_all("text", F.lit(RUN), F.lit(0)))
+        .withColumn("gaps", F.split("text", RUN, -1))  # one more than runs
     )
-    long = F.expr(f"""
-        filter(transform(words, (w, i) -> struct(if(length(w) < 20, '', regexp_extract(w, r'{RUN}', 0)) AS candidate, i AS i)),
-            x -> x.candidate <> '')""")
-    around = F.expr(f"""
-        filter(slice(words, greatest(x.i - {NEIGHBOURS - 1}, 1), x.i + {NEIGHBOURS + 1} - greatest(x.i - {NEIGHBOURS - 1}, 1) + 1),
-            w -> NOT contains(w, x.candidate))""")
+    runs = F.expr(rf"""
+        transform(runs, (run, k) -> struct(k, run AS candidate, length(gaps[k]) AS gap,
+            reverse(slice(reverse(regexp_extract_all(gaps[k], r'{WORD}', 0)), 1, {NEIGHBOURS})) AS before,
+            slice(regexp_extract_all(regexp_replace(gaps[k + 1], r'^\S+', ''), r'{WORD}', 0), 1, {NEIGHBOURS}) AS after))""")
+    earlier = Window.partitionBy("uid").orderBy("k").rowsBetween(Window.unboundedPreceding, 0)
+    before = F.last(F.when(F.size("before") > 0, F.col("before")), ignorenulls=True).over(earlier)
     return (
-        words.withColumn("uid", F.monotonically_increasing_id())
-        .withColumn("x", F.explode(long))
-        .select("uid", "id", "path", F.instr("text", F.col("x.candidate")).alias("start"), "x.candidate", F.col("x.i").alias("i"), around.alias("around"))
-        .groupBy("uid", "candidate")
-        .agg(F.min_by(F.struct("id", "path", "start", "around"), "i").alias("first"))
-        .select("first.id", "first.path", "first.start", "candidate", "first.around")
+        texts.select("uid", "id", "path", F.explode(runs).alias("x"))
+        .select("uid", "id", "path", "x.*")
+        .withColumn("end", F.sum(F.col("gap") + F.length("candidate")).over(earlier))
+        .withColumn("around", F.concat(F.coalesce(before, "before"), "after"))
+        .select("id", "path", (F.col("end") - F.length("candidate") + 1).cast("int").alias("start"), "candidate", "around")
     )
 
 
@@ -67,7 +72,7 @@ def _described(found: DataFrame, common: list[str]) -> DataFrame:
         "digits": F.regexp_count(candidate, F.lit("[0-9]")) / F.length(candidate),
         "wordlike": F.size(known) / F.size(F.array_distinct(own)),
         "example_path": F.coalesce(F.col("path").rlike(EXAMPLE_PATH), F.lit(False)).cast("double"),
-        "near": F.transform(F.coalesce("around", F.array().cast("array<string>")), lambda w: F.lower(F.regexp_replace(w, r"[^\w=]+", ""))),
+        "near": F.regexp_extract_all(F.lower(F.coalesce(F.array_join("around", " "), F.lit(""))), F.lit(WORD), F.lit(0)),
     })
 
 

@@ -321,3 +321,18 @@ def test_secret_scan(spark):
     found = {r.doc_id: r for r in secret_scan.scan(docs, labelled).collect()}
     assert set(found) == set(range(60))
     assert all(found[i].is_secret == bool(i % 2) and found[i].start == texts[i].index(key(1000 + i)) + 1 for i in range(60))
+
+
+def test_every_run_is_a_finding_with_its_own_words(spark):
+    # Made-up credentials and checksums.
+    key = lambda i: hashlib.sha1(str(i).encode()).hexdigest()
+    labelled = [("a/b", key(i), ["token", "=", "x"] if i % 2 else ["commit", "id", "x"], i % 2) for i in range(300)]
+    texts = [
+        f'{{"commit":"{key(1001)}","token":"{key(1002)}"}}', f"é commit {key(1003)} is long past, so set token = {key(1003)}",
+        f"TOKEN={key(1004)};COMMIT={key(1005)}", f"token = {key(1006)},{key(1007)}",
+    ]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    found = secret_scan.scan(docs, spark.createDataFrame(labelled, "path string, candidate string, around array<string>, label int")).collect()
+    places = {(i, m.start() + 1) for i, t in enumerate(texts) for m in re.finditer("[0-9a-f]{40}", t)}
+    assert {(r.doc_id, r.start) for r in found} == places and len(found) == 8
+    assert [r.is_secret for r in sorted(found, key=lambda r: (r.doc_id, r.start))] == [False, True, False, True, True, False, True, True]
