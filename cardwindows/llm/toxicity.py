@@ -54,7 +54,8 @@ def toxic_words(texts: list[str], toxic: list[int], least: int = 5, share: float
     good, bad = (max(1, sum(bool(x) == kind for x in toxic)) for kind in (False, True))
     clean, found = totals
     marks = {t for t, n in found.items() if n >= max(least, share * bad) and n / bad > ratio * (clean[t] + 0.5) / good}
-    marks = {t for t in marks if len(t) > 4}  # three letters are too common to mark a word
+    # Word parts of three letters are too common to mark a word; whole words may have any length.
+    marks = {t for t in marks if (any(map(str.isalpha, t)) if t.startswith("=") else len(t) > 4)}
     return {word for word in counts[True] if not marks.isdisjoint(traits(word))}
 
 

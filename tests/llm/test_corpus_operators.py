@@ -289,6 +289,12 @@ def test_toxic_spans(spark):
     assert harmless < 1e-6
 
 
+def test_short_words_can_be_toxic():
+    # The insult is a made-up word of three letters.
+    texts = [f"word{i} alo {'kox' if i % 4 == 0 else 'ari'} , mes{i}" for i in range(200)]
+    assert toxicity.toxic_words(texts, [int(i % 4 == 0) for i in range(200)]) == {"kox"}
+
+
 def test_marginals_equal_enumeration():
     from itertools import product
 
