@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardwindows.llm.storage import stored, whole_row
+from cardwindows.llm.storage import first_row, stored, whole_row
 
 SPACES = r"[\x20\x09-\x0D]+"
 BITS_PER_DOCUMENT = 16
@@ -57,7 +57,7 @@ def _may_repeat(rows: DataFrame, bloom: DataFrame, size: int) -> DataFrame:
 
 
 def _with_groups(rows: DataFrame, texts: DataFrame, bits_per_document: int, max_filter_bits: int) -> DataFrame:
-    """``rows`` (id, sha, ...) with ``keep_id`` and ``group_size``; ``texts`` holds (id, sha) of all of them."""
+    """``rows`` (number, id, sha, ...) with ``keep_id``, ``group_size`` and ``kept``; ``texts`` holds (number, id, sha) of all of them."""
     wanted = max(1 << 10, texts.count() * bits_per_document)
     size = min(max_filter_bits, 1 << (wanted - 1).bit_length())
     bloom = stored(repeated_bits(texts, size), "bloom")
@@ -65,21 +65,23 @@ def _with_groups(rows: DataFrame, texts: DataFrame, bits_per_document: int, max_
         _may_repeat(texts, bloom, size)
         .where("may_repeat")
         .groupBy("sha")
-        .agg(F.min("id").alias("keep_id"), F.count("*").alias("group_size"))
-        .where("group_size > 1"),
+        .agg(first_row().alias("first"), F.count("*").alias("group_size"))
+        .where("group_size > 1")
+        .select("sha", F.col("first.id").alias("keep_id"), F.col("first.number").alias("keep_number"), "group_size"),
         "text-groups",
     )
     tested = _may_repeat(rows, bloom, size)
-    alone = tested.where("not may_repeat").withColumns({"keep_id": F.col("id"), "group_size": F.lit(1).cast("long")})
+    alone = tested.where("not may_repeat").withColumns({"keep_id": F.col("id"), "keep_number": F.col("number"), "group_size": F.lit(1).cast("long")})
     # The groups grow with the corpus, so they are never broadcast; a group may hold a large share of the
     # rows, which Spark splits in a merge join of two plain scans.
     together = (
         tested.where("may_repeat")
         .join(groups.hint("merge"), "sha", "left")
         .withColumn("keep_id", F.when(F.col("group_size").isNull(), F.col("id")).otherwise(F.col("keep_id")))
+        .withColumn("keep_number", F.coalesce("keep_number", "number"))
         .withColumn("group_size", F.coalesce("group_size", F.lit(1).cast("long")))
     )
-    return alone.unionByName(together).withColumn("kept", F.col("id").eqNullSafe(F.col("keep_id")))
+    return alone.unionByName(together).withColumn("kept", F.col("number") == F.col("keep_number"))
 
 
 def copy_groups(
@@ -92,15 +94,14 @@ def copy_groups(
     """For every document its group of equal texts: (id, keep_id, group_size, kept, text_sha256).
 
     Texts are equal when identical after each run of white space became one
-    space.  The row with the smallest id stays.  Null and empty texts are
-    equal to each other.  Rows that repeat both id and text share one
-    decision.  A null id loses to any other; in a group without any id all
-    rows stay.  An empty table gives an empty result.
+    space.  Exactly one row of a group stays: one with the smallest id, where a
+    null id loses to any other.  Null and empty texts are equal to each other.
+    An empty table gives an empty result.
 
     The filter never grows past ``max_filter_bits``; a corpus too large for it
     sends more unique texts through the shuffle, with the same result.
     """
-    texts = stored(docs.select(F.col(id_col).alias("id"), text_sha256(F.col(text_col)).alias("sha")), "text-hashes")
+    texts = stored(docs.select(F.monotonically_increasing_id().alias("number"), F.col(id_col).alias("id"), text_sha256(F.col(text_col)).alias("sha")), "text-hashes")
     found = _with_groups(texts, texts, bits_per_document, max_filter_bits)
     return found.select(F.col("id").alias(id_col), "keep_id", "group_size", "kept", F.col("sha").alias("text_sha256"))
 
@@ -112,7 +113,10 @@ def drop_copies(
     bits_per_document: int = BITS_PER_DOCUMENT,
     max_filter_bits: int = MAX_FILTER_BITS,
 ) -> DataFrame:
-    """The rows of ``docs`` that stay, with all their columns; the rules are those of ``copy_groups``."""
-    rows = docs.select(whole_row(docs), docs[id_col].alias("id"), text_sha256(docs[text_col]).alias("sha"))
-    texts = stored(rows.select("id", "sha"), "text-hashes")
-    return _with_groups(rows, texts, bits_per_document, max_filter_bits).where("kept").select("row.*")
+    """The rows of ``docs`` that stay, with all their columns; the rules are those of ``copy_groups``.
+
+    The rows are stored with their numbers, as reading ``docs`` twice may number them differently.
+    """
+    numbered = docs.select(whole_row(docs), F.monotonically_increasing_id().alias("number"), docs[id_col].alias("id"), text_sha256(docs[text_col]).alias("sha"))
+    rows = stored(numbered, "numbered-rows")
+    return _with_groups(rows, rows.select("number", "id", "sha"), bits_per_document, max_filter_bits).where("kept").select("row.*")

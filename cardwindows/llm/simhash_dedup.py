@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwindows.llm.components import components
-from cardwindows.llm.storage import stored
+from cardwindows.llm.storage import first_row, stored, whole_row
 from cardwindows.llm.workers import ship_package
 
 BITS = 64
@@ -162,15 +162,14 @@ def near_pairs(prints: DataFrame, distance: int = MAX_DISTANCE) -> DataFrame:
 
 
 def _labelled(docs: DataFrame, distance: int) -> DataFrame:
-    """``docs`` (id, print, ...) with ``component_id``."""
-    nodes = stored(docs.groupBy("print").agg(F.min("id").alias("node")), "fingerprints")
-    roots = components(near_pairs(nodes.where("node IS NOT NULL"), distance))
-    labels = stored(
-        nodes.join(roots.withColumnRenamed("node", "linked"), F.col("node") == F.col("linked"), "left").select(
-            F.col("print").alias("of"), F.coalesce("root", "node").alias("component_id")
-        ),
-        "near-groups",
+    """``docs`` (number, id, print, ...) with ``first``, the row that stays of each near-duplicate group."""
+    nodes = stored(docs.groupBy("print").agg(first_row().alias("row")).withColumn("node", F.col("print")), "fingerprints")
+    roots = components(near_pairs(nodes, distance)).withColumnRenamed("node", "linked")
+    grouped = stored(
+        nodes.join(roots, F.col("node") == F.col("linked"), "left").select("node", "row", F.coalesce("root", "node").alias("root")), "near-groups"
     )
+    firsts = grouped.groupBy("root").agg(F.min("row").alias("first"))
+    labels = stored(grouped.join(firsts, "root").select(F.col("node").alias("of"), "first"), "near-labels")
     return docs.join(labels, F.col("print") == F.col("of")).drop("of")
 
 
@@ -181,24 +180,25 @@ def near_groups(
 
     Documents whose fingerprints differ in at most ``distance`` bits are
     linked, and ``component_id`` is the smallest id that links lead to.  Null
-    and empty texts have fingerprint 0 and are linked like any other.  Rows
-    without an id take the group of their fingerprint, or null if no row with
-    that fingerprint has an id.
+    and empty texts have fingerprint 0 and are linked like any other, and so are
+    rows without an id; a group without any id has a null ``component_id``.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    prints = stored(with_fingerprints(rows, "text", shingle_words).select("id", "print"), "document-fingerprints")
+    rows = docs.select(F.monotonically_increasing_id().alias("number"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    prints = stored(with_fingerprints(rows, "text", shingle_words).select("number", "id", "print"), "document-fingerprints")
     digits = F.lower(F.lpad(F.hex("print"), 16, "0"))
-    return _labelled(prints, distance).select(F.col("id").alias(id_col), digits.alias("fingerprint"), "component_id")
+    return _labelled(prints, distance).select(F.col("id").alias(id_col), digits.alias("fingerprint"), F.col("first.id").alias("component_id"))
 
 
 def drop_near_copies(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """The rows of ``docs`` without near-duplicates: of each group the document with the smallest id stays.
+    """The rows of ``docs`` without near-duplicates: of each group exactly one row stays.
 
-    Rows that share an id stay or go together; rows without an id stay.
+    It is one with the smallest id; a null id loses to any other.  The rows are
+    stored with their numbers, as reading ``docs`` twice may number them differently.
     """
-    groups = near_groups(docs.select(id_col, text_col), id_col, text_col, shingle_words, distance)
-    kept = F.max(F.col(id_col) == F.col("component_id"))
-    dropped = groups.where(F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("dropped")).agg(kept.alias("kept")).where("not kept")
-    return docs.join(stored(dropped.select("dropped"), "near-copies"), F.col(id_col) == F.col("dropped"), "left_anti")
+    rows = docs.select(whole_row(docs), F.monotonically_increasing_id().alias("number"), docs[id_col].alias("id"), docs[text_col].alias("text"))
+    numbered = stored(with_fingerprints(rows, "text", shingle_words).drop("text"), "numbered-rows")
+    dropped = _labelled(numbered.select("number", "id", "print"), distance).where("number <> first.number")
+    dropped = stored(dropped.select(F.col("number").alias("dropped")), "near-copies")
+    return numbered.join(dropped, F.col("number") == F.col("dropped"), "left_anti").select("row.*")

@@ -19,6 +19,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def first_row() -> Column:
+    """Aggregate: the row that stays of a group, as (no_id, id, number): smallest ``id``, nulls last, then ``number``."""
+    return F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "number"))
+
+
 def whole_row(df: DataFrame) -> Column:
     """All columns of ``df`` as one struct, so that working columns cannot clash with them."""
     return F.struct(*[df[f"`{name}`"] for name in df.columns]).alias("row")

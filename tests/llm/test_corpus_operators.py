@@ -88,6 +88,20 @@ def test_near_groups(docs, texts, empty):
     assert simhash_dedup.near_groups(empty).count() == 0
 
 
+def test_one_row_stays_of_copies_that_share_an_id_or_have_none(spark):
+    text = " ".join(f"word{k}" for k in range(290))
+    near = text + " end"
+    assert 0 < (simhash_dedup.fingerprint(text) ^ simhash_dedup.fingerprint(near)).bit_count() <= 3
+    rows = [(1, text), (1, text), (None, text), (None, near), (2, near), (1, near), (None, "alone"), (None, "alone"), (3, "other words"), (3, "third text here")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    order = lambda found: sorted(map(tuple, found.collect()), key=str)
+    single = [(None, "alone"), (3, "other words"), (3, "third text here")]
+    assert order(exact_dedup.drop_copies(docs)) == sorted([(1, text), (1, near), *single], key=str)
+    assert exact_dedup.copy_groups(docs).where("kept").count() == 5
+    kept = order(simhash_dedup.drop_near_copies(docs))
+    assert len(kept) == 4 and [r for r in kept if r[0] != 1] == sorted(single, key=str)
+
+
 @pytest.mark.parametrize("distance", [0, 1, 3, 5])
 def test_pigeonhole_thresholds_lose_no_pair(distance):
     rnd = np.random.default_rng(1)
