@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwindows.llm import (
-    bpe, exact_dedup, quality_classifier, quality_rules, simhash_dedup, source_mixing, token_files, toxicity,
+    bpe, centroid_clusters, exact_dedup, quality_classifier, quality_rules, simhash_dedup, source_mixing, token_files, toxicity,
 )
 from cardwindows.llm.labels import fold
 from cardwindows.session import run_folder
@@ -72,3 +72,10 @@ def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document; one quarter of the documents is held out from training."""
     found = quality_classifier.quality_scores(_documents(spark, folder), _training(spark, folder, 4, 2))
     return found.select("doc_id", (fold(F.col("doc_id"), 4) == 2).alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding, with a digest of its centroid."""
+    found = centroid_clusters.clusters(spark.read.parquet(f"{folder}/embeddings.parquet"))
+    digest = F.sha2(F.concat_ws(",", F.col("centroid").cast("array<string>")), 256)
+    return found.withColumn("centroid_sha256", digest).drop("centroid")
