@@ -46,6 +46,8 @@ _CANONICAL = (
     r'"txnDt":-?(0|[1-9][0-9]{0,14})\}$'
 )
 _CANONICAL_SCHEMA = "txnNo string, channel bigint, pan string, accountId bigint, amount decimal(18,2), txnDt bigint"
+# Start of the error of a payload with other fields than the six.
+UNKNOWN_FIELD = "unknown field: "
 # Range of timestamps Spark can hold: years 0001 to 9999, in epoch ms.
 _MIN_MS = -62135596800000
 _MAX_MS = 253402300799999
@@ -63,10 +65,23 @@ def _as(field: Column, type_name: str) -> Column:
     return F.try_variant_get(field, "$", type_name)
 
 
+# An amount with a non-zero digit past the second decimal, however far behind:
+# its own text, and where it stands in a payload.
+_FINER = r"-?[0-9]*\.[0-9]{2}[0-9]*[1-9][0-9]*"
+_FINER_AMOUNT = rf'"amount"\s*:\s*"?{_FINER}"?\s*[,}}]'
 
 
-# An amount with a non-zero digit past the second decimal, however far behind.
-_FINER_AMOUNT = r'"amount"\s*:\s*"?-?[0-9]*\.[0-9]{2}[0-9]*[1-9][0-9]*"?\s*[,}]'
+def _finer_amount(text: Column, amount: Column, kind: Column, unknown_fields: bool) -> Column:
+    """Whether a payload's amount is finer than two decimals.
+
+    An unknown field may hold an amount of its own, so the amount is then read
+    as parsed.  Numbers with too many digits are parsed as doubles, which keep
+    fewer digits than the payload has.
+    """
+    in_payload = text.rlike(_FINER_AMOUNT)
+    if not unknown_fields:
+        return in_payload
+    return F.coalesce(_as(amount, "string").rlike(rf"^{_FINER}$"), F.lit(False)) | ((kind == "DOUBLE") & in_payload)
 
 
 def _is_one_value(text: Column) -> Column:
@@ -81,7 +96,7 @@ def _is_one_value(text: Column) -> Column:
     return F.coalesce((listed == 0) & (named == 0), F.lit(False))
 
 
-def decode_payloads(df: DataFrame, value: str = "value", fast_path: bool = True) -> DataFrame:
+def decode_payloads(df: DataFrame, value: str = "value", fast_path: bool = True, unknown_fields: bool = False) -> DataFrame:
     """Add the decoded transaction columns, ``skip`` and ``error`` to a DataFrame of payloads.
 
     Adds ``txn_no, channel, pan, account_id, amount, txn_ts`` (all null when
@@ -90,7 +105,9 @@ def decode_payloads(df: DataFrame, value: str = "value", fast_path: bool = True)
     projections so that each payload is parsed once and each field's JSON
     type is read once.  With ``fast_path``, payloads in the producer's exact
     layout skip the VARIANT and are read with a typed ``from_json``; both
-    paths give the same rows.
+    paths give the same rows.  With ``unknown_fields``, fields of the object
+    that are none of the six do not matter: a payload decodes as if it did not
+    have them.
     """
     names = {"pan": "pan", "amount": "amount", "txnDt": "dt", "channel": "channel", "accountId": "account", "txnNo": "txn_no"}
     staged = df.withColumn("_text", F.col(value).cast("string"))
@@ -137,7 +154,7 @@ def decode_payloads(df: DataFrame, value: str = "value", fast_path: bool = True)
         & F.col("_amount_fine").isNotNull()
         & F.col("_amount_2").isNotNull()
         & (F.col("_amount_fine") == F.col("_amount_2"))
-        & ~F.col("_text").rlike(_FINER_AMOUNT)
+        & ~_finer_amount(F.col("_text"), f("amount"), t("amount"), unknown_fields)
     )
     dt_str = F.col("_dt_str")
     dt_ms = (
@@ -169,8 +186,9 @@ def decode_payloads(df: DataFrame, value: str = "value", fast_path: bool = True)
         .when(F.col("_parsed").isNull(), F.lit("malformed JSON"))
         .when(F.col("_is_null"), F.lit(None).cast("string"))
         .when(F.col("_obj").isNull(), F.lit("not a JSON object"))
-        .when(F.size(unknown) > 0, F.concat(F.lit("unknown field: "), F.array_join(unknown, ",")))
     )
+    if not unknown_fields:
+        error = error.when(F.size(unknown) > 0, F.concat(F.lit(UNKNOWN_FIELD), F.array_join(unknown, ",")))
     checks = [
         ("pan", "pan", t("pan") == "STRING", "pan is not a string"),
         ("amount", "amount", amount_ok, "amount is not a decimal(18,2) number"),

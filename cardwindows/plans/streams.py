@@ -1,8 +1,7 @@
 """Streaming index jobs, and their audits, over a landed table and the transactions topic.
 
-The jobs over ``card_txns`` run the Structured Streaming index with each
-load arriving as its own micro-batch (see
-:func:`cardwindows.streaming.job.replay_loads`) and return what the stream
+The jobs over ``card_txns`` run the Structured Streaming index with the
+loads arriving in order (see :func:`replay_table`) and return what the stream
 emitted.  Work folders (staged loads, checkpoint, output, logs) go under
 the session's ``spark.checkpoint.dir``.
 
@@ -60,29 +59,26 @@ def replay_table(
     stop_after_load: int | None = None,
     spec: IndexSpec = DEFAULT_SPEC,
 ) -> job.ReplayResult:
-    """Run the index stream over ``card_txns``, load by load, in a fresh work folder.
+    """Run the index stream over ``card_txns`` in the order of its loads, in a fresh work folder.
 
-    With ``stop_after_load`` the stream stops after that load and a second run
-    resumes from the checkpoint with the remaining loads.
+    Loads that meet the same closed windows arrive together (see
+    :func:`cardwindows.streaming.job.stage_steps`), which gives the same rows
+    as load by load.  With ``stop_after_load`` the stream stops after that load
+    and a second run resumes from the checkpoint with the remaining ones.
     """
     work = run_folder(spark, name)
-    staged = job.stage_by_load(landed(spark, folder), work)
+    staged = job.stage_steps(landed(spark, folder), work, spec, stop_after_load)
     table = spark.read.parquet(staged)
-    loads = job.load_ids(table)
+    steps = job.load_ids(table, "arrival")
     fed = table.where(index.valid_condition(spec.key)).count()
     parts = job.state_partitions_for(spark, fed)
-    if stop_after_load is None:
-        result = job.replay_loads(spark, staged, loads, work, spec, first_by, record_sinks, partitions=parts)
-    else:
-        first_run = job.replay_loads(
-            spark, staged, [x for x in loads if x <= stop_after_load], work, spec, first_by, record_sinks, partitions=parts
-        )
-        result = job.replay_loads(
-            spark, staged, [x for x in loads if x > stop_after_load], work, spec, first_by, record_sinks, result=first_run
-        )
+    before, after = [s for s in steps if s < job.RESUMED], [s for s in steps if s >= job.RESUMED]
+    result = job.replay_loads(spark, staged, before, work, spec, first_by, record_sinks, partitions=parts)
+    if after:
+        result = job.replay_loads(spark, staged, after, work, spec, first_by, record_sinks, result=result, partitions=parts)
     result.rows_dropped_exact = job.rows_dropped_exactly(spark, result, fed, WIDE_FIRST_SCHEMA if first_by else WIDE_SCHEMA)
     log.info(
-        "%s: %d loads, %d rows fed, %d rows dropped as late (Spark metric %d), output %s",
+        "%s: %d steps, %d rows fed, %d rows dropped as late (Spark metric %d), output %s",
         name, len(result.loads), fed, result.rows_dropped_exact, result.rows_dropped, result.output,
     )
     return result

@@ -45,16 +45,26 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Move a folder on its file system, in one step where that system can rename folders."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    store = path(source).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    store.mkdirs(path(os.path.dirname(target)))
+    if not store.rename(path(source), path(target)):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and read it from there.
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it from there.
 
     For inputs that are expensive to compute per row (decoded payloads) and
-    are used by more than one branch of a plan: each branch reads the
-    written rows instead of recomputing them, and the lineage is cut, so a
-    lost executor does not redo the work.
+    are used by more than one branch of a plan: each branch reads the columns
+    it needs of the written rows instead of recomputing them, and the lineage
+    is cut, so a lost executor does not redo the work.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = run_folder(df.sparkSession, "rows")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:

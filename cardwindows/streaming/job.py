@@ -33,11 +33,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardwindows.config import DEFAULT_SPEC, LANDED_SCHEMA, IndexSpec
-from cardwindows.operators.index import card_index, sparse_feed
-from cardwindows.session import path_exists
+from cardwindows.operators.arrival import BROADCAST_LOADS, load_watermarks
+from cardwindows.operators.index import card_index, sparse_feed, valid_condition
+from cardwindows.session import move_folder, path_exists
 
 BatchFn = Callable[[DataFrame, int], None]
 
+# Steps of a staged table from this number on arrive after the stream was stopped.
+RESUMED = 1 << 40
+
 
 def index_stream(txns: DataFrame, spec: IndexSpec = DEFAULT_SPEC, first_by: str | None = None) -> DataFrame:
     """The streaming wide index: one row per key and window once the window closes."""
@@ -127,32 +131,50 @@ class ReplayResult:
 def stage_by_load(landed: DataFrame, folder: str, load: str = "load_id") -> str:
     """Write a landed table partitioned by load, once, so each load can arrive on its own."""
     path = os.path.join(folder, "staged")
-    landed.write.partitionBy(load).parquet(path)
+    landed.withColumn("arrival", F.col(load)).write.partitionBy("arrival").parquet(path)
+    return path
+
+
+def stage_steps(landed: DataFrame, folder: str, spec: IndexSpec = DEFAULT_SPEC, stop_after_load: int | None = None) -> str:
+    """Write a landed table once, partitioned by the steps in which it can arrive at the stream.
+
+    Which rows of a load are late depends only on the windows that had closed
+    before it.  Loads in a row that meet the same closed windows can therefore
+    arrive together without changing any result, and there are no more steps
+    than windows, however many loads there are.  With ``stop_after_load`` the
+    steps after that load are numbered from ``RESUMED`` on.
+    """
+    valid = landed.where(valid_condition(spec.key)).withColumn("ms", F.unix_millis("txn_ts"))
+    closed = F.floor((F.col("wm_ms") - spec.delay_ms) / spec.window_ms)
+    # One row per load.  Loads without valid rows may come at any step.
+    marks = load_watermarks(valid).select(F.col("load_id").alias("marked"), closed.alias("closed"))
+    if marks.count() <= BROADCAST_LOADS:
+        marks = F.broadcast(marks)
+    step = F.coalesce("closed", F.lit(-RESUMED // 4))
+    if stop_after_load is not None:
+        step = step + F.when(F.col("load_id") > stop_after_load, F.lit(RESUMED + RESUMED // 2)).otherwise(0)
+    staged = landed.join(marks, landed["load_id"] == F.col("marked"), "left").withColumn("arrival", step.cast("bigint"))
+    path = os.path.join(folder, "staged")
+    staged.drop("marked", "closed").write.partitionBy("arrival").parquet(path)
     return path
 
 
 def load_ids(staged: DataFrame, load: str = "load_id") -> list[int]:
-    """The distinct load ids of a staged table, in arrival order (one small row per load)."""
+    """The distinct load ids (or steps: ``arrival``) of a staged table, in arrival order, one small row each."""
     return [r[0] for r in staged.select(load).distinct().orderBy(load).collect()]
 
 
-def arrive(spark: SparkSession, staged_path: str, arrivals: str, load_id: int, load: str = "load_id") -> None:
-    """Land one staged load in the stream's input folder, as the upstream decoder would.
+def arrive(spark: SparkSession, staged_path: str, arrivals: str, step: int) -> None:
+    """Land one staged load or step in the stream's input folder, as the upstream decoder would.
 
-    The load is written as one file, which appears at once when the write
-    commits, so a polling stream never sees half a load.
+    Its files move there together, so a polling stream never sees half of it.
     """
-    part = spark.read.schema(_staged_schema(load)).parquet(os.path.join(staged_path, f"{load}={load_id}"))
-    part.coalesce(1).write.mode("overwrite").parquet(os.path.join(arrivals, f"{load}={load_id}"))
-
-
-def _staged_schema(load: str) -> T.StructType:
-    return T.StructType([f for f in LANDED_SCHEMA.fields if f.name != load])
+    move_folder(spark, os.path.join(staged_path, f"arrival={step}"), os.path.join(arrivals, f"arrival-{step}"))
 
 
 def stream_arrivals(spark: SparkSession, arrivals: str) -> DataFrame:
     """The stream over the input folder: new load folders become new micro-batches."""
-    return spark.readStream.schema(LANDED_SCHEMA).option("recursiveFileLookup", "false").parquet(arrivals)
+    return spark.readStream.schema(LANDED_SCHEMA).option("recursiveFileLookup", "true").parquet(arrivals)
 
 
 @contextmanager
@@ -204,10 +226,10 @@ def replay_loads(
     result: ReplayResult | None = None,
     partitions: int | None = None,
 ) -> ReplayResult:
-    """Feed ``loads`` to the index stream, one micro-batch per load, then flush closed windows.
+    """Feed ``loads`` (or steps) to the index stream, one micro-batch each, then flush closed windows.
 
     One query runs while the loads land one at a time; each is processed
-    before the next lands (and appears as a single file), so every
+    before the next lands, so every
     micro-batch holds exactly one load and drops the rows whose window closed
     before it arrived.  The last load arrives in an ``availableNow`` run
     whose trailing micro-batch advances the watermark to the greatest event

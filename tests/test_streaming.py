@@ -158,3 +158,28 @@ def test_batch_rules_give_what_the_stream_emits(spark, small_dir):
     expected, _ = duck(small_dir, statements()["stream_closed_windows"])
     ok, why = same_rows(spark_rows(streams.stream_rule_index(spark, small_dir)), expected)
     assert ok, why
+
+
+def test_steps_give_the_same_rows_as_loads(spark):
+    """Twenty loads over five windows, a late row in each: few steps, and the same result with and without a stop."""
+    rows = []
+    for load in range(20):
+        ms = E + load * 18 * 3_600_000
+        rows += [(10 * load + k, load, str(k), 1, f"C{k % 2}", 1, load + k, ms + k) for k in range(4)]
+        rows.append((10 * load + 9, load, "late", 1, "C0", 1, 1000, ms - 4 * DAY))
+    rows.append((999, 7, "none", 1, None, 1, 5, E))
+    table = landed_rows(spark, rows)
+    by_load = run_folder(spark, "test-by-load")
+    staged = job.stage_by_load(table, by_load)
+    expected = _emitted(spark, job.replay_loads(spark, staged, job.load_ids(spark.read.parquet(staged)), by_load))
+    for stop in (None, 9):
+        work = run_folder(spark, "test-steps")
+        staged = job.stage_steps(table, work, stop_after_load=stop)
+        steps = job.load_ids(spark.read.parquet(staged), "arrival")
+        assert len(steps) <= 7
+        first = [s for s in steps if s < job.RESUMED]
+        result = job.replay_loads(spark, staged, first, work)
+        if stop:
+            assert _emitted(spark, result).keys() < expected.keys()
+            result = job.replay_loads(spark, staged, steps[len(first) :], work, result=result)
+        assert _emitted(spark, result) == expected and expected
