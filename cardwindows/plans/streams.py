@@ -15,7 +15,7 @@ from __future__ import annotations
 import logging
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,9 +23,10 @@ from cardwindows.config import DEFAULT_SPEC, TOTAL_TYPE, IndexSpec
 from cardwindows.functions.wire import decode_payloads, result_json
 from cardwindows.operators import arrival, index, publish
 from cardwindows.plans.landed import landed, write_index_records
-from cardwindows.session import run_folder
-from cardwindows.sources.tables import stream_landed, stream_records
-from cardwindows.streaming import job, sinks
+from cardwindows.operators.partition_watermarks import MICRO_BATCHES, with_progress_step
+from cardwindows.session import make_folder, run_folder
+from cardwindows.sources.tables import read_records, stream_landed, stream_records, table_path
+from cardwindows.streaming import job, sinks, topic_job
 
 log = logging.getLogger(__name__)
 
@@ -47,6 +48,9 @@ FIRST_SCHEMA = T.StructType(
         T.StructField("channel", T.ByteType()),
     ]
 )
+PROGRESS_SCHEMA = (
+    "batch int, records bigint, invalid bigint, skipped bigint, late bigint, watermark timestamp, published bigint, open bigint"
+)
 WIDE_FIRST_SCHEMA = T.StructType([*WIDE_SCHEMA.fields, T.StructField("first", FIRST_SCHEMA)])
 
 
@@ -187,45 +191,66 @@ def topic_index_stream(records: DataFrame, spec: IndexSpec = DEFAULT_SPEC) -> Da
     return job.index_stream(valid, spec)
 
 
-def dead_letter_stream(records: DataFrame) -> DataFrame:
-    """Invalid payloads of a record stream with their raw value and error."""
-    decoded = decode_payloads(records.select("partition", "offset", "key", "value", "timestamp"))
-    return decoded.where(F.col("error").isNotNull()).select("partition", "offset", "key", "value", "timestamp", "error")
-
-
-def run_topic_job(
-    spark: SparkSession,
-    records: DataFrame,
-    work: str,
-    record_sinks: list | None = None,
-    available_now: bool = True,
-) -> job.ReplayResult:
-    """Run the topic job: index query (output plus record sinks) and dead-letter query.
+def start_topic_job(records: DataFrame, work: str, record_sinks: list | None = None) -> topic_job.TopicJob:
+    """Start the topic job, or resume it from ``work``, and hand back the running job.
 
-    ``records`` is a streaming DataFrame of Kafka-shaped records, from
+    ``records`` is a stream of topic records, from
     :func:`cardwindows.sources.kafka.read_topic_stream` or from record files.
-    With ``available_now`` off the job runs on, and the result's ``queries``
-    let the caller await or stop it.
+    Closed windows go to ``record_sinks`` as amount and count records.
     """
+    sink = job.BatchSink(os.path.join(work, "output"), "pan", list(record_sinks or []))
+    return topic_job.start(records, work, sink)
+
+
+def run_topic_job(spark: SparkSession, records: DataFrame, work: str, record_sinks: list | None = None) -> job.ReplayResult:
+    """Run the topic job over what has arrived, and return where its output is and how many rows came late."""
     result = job.ReplayResult(output=os.path.join(work, "output"), checkpoint=os.path.join(work, "checkpoint"), loads=[])
-    sink = job.BatchSink(result.output, "pan", list(record_sinks or []))
-    index_query = job.start_index_query(topic_index_stream(records), result.checkpoint, sink, available_now=available_now)
-    dead = (
-        dead_letter_stream(records)
-        .writeStream.format("parquet")
-        .option("path", os.path.join(work, "dead_letter"))
-        .option("checkpointLocation", os.path.join(work, "dead_letter_checkpoint"))
-    )
-    dead_query = (dead.trigger(availableNow=True) if available_now else dead).start()
-    result.queries = [index_query, dead_query]
-    if available_now:
-        index_query.awaitTermination()
-        dead_query.awaitTermination()
-        result.rows_dropped = job.dropped_rows(job.json_progress(index_query))
-        result.batches = len(index_query.recentProgress)
+    done = topic_job.start(records, work, job.BatchSink(result.output, "pan", list(record_sinks or [])), available_now=True)
+    result.rows_dropped = result.rows_dropped_exact = done.table("late").count()
+    result.batches = len(done.decoding.recentProgress)
     return result
 
 
+def topic_job_progress(spark: SparkSession, folder: str, micro_batches: int = MICRO_BATCHES, stop_after: int | None = None) -> DataFrame:
+    """Run the topic job over the topic in ``micro_batches`` arrivals, and report its progress after each.
+
+    Each arrival has the same share of every partition's offsets; one without
+    records has a row all the same.  With ``stop_after`` the job is stopped after
+    so many arrivals and started again, which changes nothing.
+    """
+    work = run_folder(spark, "topic_job_progress")
+    records = read_records(spark, table_path(folder, "txn_messages"))
+    staged, arrivals = os.path.join(work, "staged"), os.path.join(work, "arrivals")
+    with_progress_step(records, micro_batches, "arrival").write.partitionBy("arrival").parquet(staged)
+    steps = job.load_ids(spark.read.parquet(staged), "arrival")
+    make_folder(spark, arrivals)
+    stream = stream_records(spark, arrivals, recursiveFileLookup="true")
+    running = start_topic_job(stream, os.path.join(work, "job"))
+    try:
+        for number, step in enumerate(steps):
+            if number == stop_after:
+                running.stop()
+                running = start_topic_job(stream, os.path.join(work, "job"))
+            job.arrive(spark, staged, arrivals, step)
+            running.decoding.processAllAvailable()
+        running.process_available()
+    finally:
+        running.stop()
+    if not steps:
+        return spark.createDataFrame([], PROGRESS_SCHEMA)
+    found = topic_job.progress(spark, os.path.join(work, "job")).withColumnRenamed("batch", "number")
+    arrived = spark.createDataFrame(list(enumerate(steps)), "number int, batch int").join(F.broadcast(found), "number")
+    upto = Window.orderBy("batch")
+    counts = [F.coalesce(name, F.lit(0)).cast("bigint").alias(name) for name in ("records", "invalid", "skipped", "late")]
+    return spark.range(micro_batches).select(F.col("id").cast("int").alias("batch")).join(arrived, "batch", "left").select(
+        "batch",
+        *counts,
+        F.last("watermark", ignorenulls=True).over(upto).alias("watermark"),
+        F.coalesce("published", F.lit(0)).cast("bigint").alias("published"),
+        F.coalesce(F.last("open", ignorenulls=True).over(upto), F.lit(0)).cast("bigint").alias("open"),
+    )
+
+
 def card_index_topic_job(spark: SparkSession, folder: str, print_amounts: bool = False) -> DataFrame:
     """The main job over the transactions topic (as record files): sparse records with their JSON.
 

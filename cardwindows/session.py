@@ -45,6 +45,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create ``path`` on its file system, unless it exists."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
+
+
 def move_folder(spark: SparkSession, source: str, target: str) -> None:
     """Move a folder on its file system, in one step where that system can rename folders."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
