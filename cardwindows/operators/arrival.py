@@ -33,7 +33,7 @@ BROADCAST_LOADS = 2_000_000
 
 
 def load_watermarks(valid: DataFrame, load: str = "load_id") -> DataFrame:
-    """Per load: the watermark it meets (``wm_ms``, null for the first) and the final ``max_ms``.
+    """Per load: the watermark it meets (``wm_ms``, null for the first), the one after it (``seen_ms``) and the final ``max_ms``.
 
     Input rows must be valid and carry ``ms``.  The window over loads runs on
     one row per load.
@@ -44,6 +44,7 @@ def load_watermarks(valid: DataFrame, load: str = "load_id") -> DataFrame:
     return per_load.select(
         load,
         F.max("load_max_ms").over(before).alias("wm_ms"),
+        F.max("load_max_ms").over(Window.orderBy(load)).alias("seen_ms"),
         F.max("load_max_ms").over(everything).alias("max_ms"),
     )
 
@@ -80,6 +81,19 @@ def classify_arrivals(
     )
 
 
+def first_reaching(moments: DataFrame, marks: DataFrame, name: str) -> DataFrame:
+    """``moments`` (column ``ms``) with ``name``: the first of ``marks`` whose ``ms`` is at least as great, or null.
+
+    The marks' times must not fall as ``name`` rises.  Both tables are small
+    (one row per window, load or micro-batch) and are merged in one sorted pass.
+    """
+    both = moments.withColumn("is_mark", F.lit(False)).unionByName(
+        marks.select("ms", name, F.lit(True).alias("is_mark")), allowMissingColumns=True
+    )
+    onwards = Window.orderBy("ms", "is_mark").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    return both.withColumn(name, F.min(name).over(onwards)).where("NOT is_mark").drop("is_mark")
+
+
 def late_rows(classified: DataFrame, key: str = "pan") -> DataFrame:
     """Rows the stream drops as late, with how far behind the watermark they were."""
     return classified.where("late").select(
@@ -113,6 +127,37 @@ def late_corrections(classified: DataFrame, load: str = "load_id", key: str = "p
     ).where("late_rows > 0")
 
 
+def publications(classified: DataFrame, spec: IndexSpec = DEFAULT_SPEC, load: str = "load_id") -> DataFrame:
+    """Every publication of a card window, its totals so far and its ``version``, the load that caused it.
+
+    A window is published after the load that closes it, and again after each
+    load that brings late rows for it.
+    """
+    marks = load_watermarks(classified, load).select(F.col("seen_ms").alias("ms"), F.col(load).alias("version"))
+    windows = classified.select("window_end_ms").distinct().withColumn("ms", F.col("window_end_ms") + F.lit(spec.delay_ms))
+    closing = first_reaching(windows, marks, "version").select(F.timestamp_millis("window_end_ms").alias("window_end"), "version")
+    corrections = late_corrections(classified, load, spec.key).withColumnRenamed(load, "version").drop("late_rows")
+    return closed_index(classified, spec.key).join(closing, "window_end").unionByName(corrections)
+
+
+def losses_by_delay(classified: DataFrame, delays_ms: tuple[int, ...], key: str = "pan") -> DataFrame:
+    """What the stream would lose at each allowed delay: ``delay_ms``, lost rows and amount, and windows left wrong."""
+    behind = F.col("wm_ms") - F.col("window_end_ms")
+    delays = F.array(*[F.lit(d).cast("bigint") for d in delays_ms])
+    lost = classified.where(behind >= min(delays_ms)).withColumn("delay_ms", F.explode(F.filter(delays, lambda d: d <= behind)))
+    windows = lost.groupBy("delay_ms", key, "window_start_ms").agg(F.count(F.lit(1)).alias("rows"), F.sum("amount").alias("amount"))
+    totals = windows.groupBy("delay_ms").agg(
+        F.sum("rows").alias("lost_rows"), F.sum("amount").alias("lost_amount"), F.count(F.lit(1)).alias("wrong_windows")
+    )
+    every = classified.sparkSession.range(1).select(F.explode(delays).alias("delay_ms"))
+    return every.join(totals, "delay_ms", "left").select(
+        "delay_ms",
+        F.coalesce("lost_rows", F.lit(0)).cast("bigint").alias("lost_rows"),
+        F.coalesce("lost_amount", F.lit(0)).cast(TOTAL_TYPE).alias("lost_amount"),
+        F.coalesce("wrong_windows", F.lit(0)).cast("bigint").alias("wrong_windows"),
+    )
+
+
 def closed_index(classified: DataFrame, key: str = "pan", first_by: str | None = None) -> DataFrame:
     """What the stream emits: per key and closed window, the totals of the rows it counted."""
     counted = classified.where(~F.col("late") & F.col("closed"))

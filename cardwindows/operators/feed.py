@@ -18,7 +18,7 @@ from cardwindows.config import TOTAL_TYPE, WINDOW_MS
 RESULT_SCHEMA = "pan string, last24HourTxnAmount decimal(28,2), last24HourTxnCount bigint"
 
 
-def _header_ms(records: DataFrame, name: str) -> Column:
+def _header_number(records: DataFrame, name: str) -> Column:
     """A header's value as a number; null where the records or this record lack it."""
     if "headers" not in records.columns:
         return F.lit(None).cast("bigint")
@@ -26,18 +26,19 @@ def _header_ms(records: DataFrame, name: str) -> Column:
     return found["value"].cast("string").try_cast("bigint")
 
 
-def decode_results(records: DataFrame) -> DataFrame:
-    """One typed sparse record per index message, with its window.
+def decode_results(records: DataFrame, version: bool = False) -> DataFrame:
+    """One typed sparse record per index message, with its window and, on request, the version in its headers.
 
     The window bounds are those in the record's headers.  Records without them
     take their window from the record time, which a topic sets to the time of
     sending unless the producer gave another.
     """
     parsed = F.from_json(F.col("value").cast("string"), RESULT_SCHEMA)
-    end_ms = F.coalesce(_header_ms(records, "window_end_ms"), F.unix_millis("timestamp") + 1)
-    start_ms = F.coalesce(_header_ms(records, "window_start_ms"), end_ms - F.lit(WINDOW_MS))
+    end_ms = F.coalesce(_header_number(records, "window_end_ms"), F.unix_millis("timestamp") + 1)
+    start_ms = F.coalesce(_header_number(records, "window_start_ms"), end_ms - F.lit(WINDOW_MS))
     bounds = F.timestamp_millis(start_ms).alias("window_start"), F.timestamp_millis(end_ms).alias("window_end")
-    return records.select("partition", "offset", "timestamp", parsed.alias("r"), *bounds).select(
+    versions = [_header_number(records, "version").alias("version")] if version else []
+    return records.select("partition", "offset", "timestamp", parsed.alias("r"), *bounds, *versions).select(
         "partition",
         "offset",
         F.col("r.pan").alias("pan"),
@@ -48,6 +49,26 @@ def decode_results(records: DataFrame) -> DataFrame:
         F.col("r.last24HourTxnCount").alias("txn_count"),
         "window_start",
         "window_end",
+        *(["version"] if version else []),
+    )
+
+
+def latest_versions(records: DataFrame) -> DataFrame:
+    """One wide row per card window from records that carry a version: the totals of the greatest one.
+
+    ``versions`` says how many were published.  Records that arrive twice, or in
+    any order, change nothing.
+    """
+    placed = records.withColumns({c: F.lit(None).cast("bigint") for c in ("partition", "offset") if c not in records.columns})
+    decoded = decode_results(placed, version=True)
+    once = decoded.groupBy("pan", "window_start", "window_end", "version").agg(
+        F.max("txn_amount").alias("txn_amount"), F.max("txn_count").alias("txn_count")
+    )
+    return once.groupBy("pan", "window_start", "window_end").agg(
+        F.max_by("txn_amount", "version").cast(TOTAL_TYPE).alias("txn_amount"),
+        F.max_by("txn_count", "version").alias("txn_count"),
+        F.max("version").alias("version"),
+        F.count(F.lit(1)).alias("versions"),
     )
 
 

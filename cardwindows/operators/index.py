@@ -101,11 +101,12 @@ def count_records(index: DataFrame, key: str = "pan") -> DataFrame:
     )
 
 
-def sparse_feed(index: DataFrame, key: str = "pan") -> DataFrame:
+def sparse_feed(index: DataFrame, key: str = "pan", keep: tuple[str, ...] = ()) -> DataFrame:
     """Both measures as one unordered feed: two sparse records per key and window.
 
     Built as a generator over one aggregate rather than a union of two, so a
-    stream needs one state operator and a batch one exchange.
+    stream needs one state operator and a batch one exchange.  ``keep`` names
+    further columns that both records take along.
     """
     amount = F.struct(
         F.lit("amount").alias("measure"),
@@ -117,7 +118,7 @@ def sparse_feed(index: DataFrame, key: str = "pan") -> DataFrame:
         F.lit(None).cast(TOTAL_TYPE).alias("txn_amount"),
         F.col("txn_count").alias("txn_count"),
     )
-    return index.select(key, "window_start", "window_end", F.inline(F.array(amount, count)))
+    return index.select(key, "window_start", "window_end", *keep, F.inline(F.array(amount, count)))
 
 
 def first_transactions(index_with_first: DataFrame, key: str = "pan") -> DataFrame:

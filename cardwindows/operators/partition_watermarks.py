@@ -17,17 +17,15 @@ greatest event time of batches before ``k`` (the rule of
 
 Per-partition watermarks.  A consumer that keeps one watermark per topic
 partition and combines them by minimum (as a Kafka source with per-split
-watermarks does) only advances when every partition has.  The watermark is
-emitted periodically, modelled as once per block, a ``1 / N`` step of every
-partition's progress: the watermark a block meets is, over all partitions, the smallest greatest event
-time seen before that block (no watermark until every partition has
-produced a row).  A row is dropped when its window's last millisecond is at
-or behind that watermark less the allowed disorder, that is when
-``window_end + delay <= watermark``.
-
-Both need only one row per (partition, block) beyond the records
-themselves; those small tables are combined with windows over blocks and
-joined back by block, broadcast when their size is checked to be small.
+watermarks does) only advances when every partition has.  It reads the
+partitions side by side, each record at its position, and judges every record by
+the watermark of the records before it.  A window is therefore closed as soon as
+every partition has had a record that lies the allowed disorder past its end,
+and records of the window after that are dropped.  So one search is enough: for
+each window and partition, the first record that closes it there.
+
+Both need only small tables beyond the records themselves, one row per window or
+micro-batch, which are joined back to the records.
 """
 
 from __future__ import annotations
@@ -37,10 +35,10 @@ from pyspark.sql import functions as F
 
 from cardwindows.config import DEFAULT_SPEC, TOTAL_TYPE, IndexSpec
 from cardwindows.functions.timecols import epoch_ms, window_start_ms
-from cardwindows.operators.arrival import BROADCAST_LOADS, classify_arrivals
+from cardwindows.operators.arrival import classify_arrivals
+from cardwindows.operators.index import valid_transactions
 
 MICRO_BATCHES = 16
-WATERMARK_BLOCKS = 4096
 
 
 def with_progress_step(records: DataFrame, steps: int, name: str, topic: DataFrame | None = None) -> DataFrame:
@@ -78,47 +76,52 @@ def late_in_micro_batches(classified: DataFrame, key: str = "pan") -> DataFrame:
     )
 
 
-def partition_watermarks(valid: DataFrame) -> DataFrame:
-    """Per block: the combined watermark source time (``wm_ms``) the block's rows meet.
+def closing_records(valid: DataFrame, spec: IndexSpec = DEFAULT_SPEC) -> DataFrame:
+    """Per window that closes: (``window``, ``closed_by``), the place of the record whose arrival closes it.
 
-    ``valid`` carries ``partition``, ``block`` and ``ms``.  Each partition's
-    running maximum is carried over blocks where it had no rows, and the
-    watermark is null until every partition has produced a row.
+    ``valid`` carries ``partition``, ``place`` and ``ms``; windows are numbered
+    from the epoch.  A record closes, in its partition, all windows up to its
+    own time less the allowed disorder.
     """
-    per_block = valid.groupBy("partition", "block").agg(F.max("ms").alias("block_max"))
-    # One row per topic partition: every partition gets every block up to the last one seen.
-    partitions = per_block.groupBy("partition").agg(F.max("block").alias("last"))
-    with_top = partitions.withColumn("top", F.max("last").over(Window.partitionBy()))
-    grid = with_top.select("partition", F.explode(F.sequence(F.lit(0), F.col("top"))).alias("block"))
-    dense = grid.join(per_block, ["partition", "block"], "left")
-    upto = Window.partitionBy("partition").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    seen = dense.withColumn("seen_max", F.max("block_max").over(upto))
-    return seen.groupBy("block").agg(
-        F.when(F.count("seen_max") == F.count(F.lit(1)), F.min("seen_max")).alias("wm_ms")
+    reached = F.floor((F.col("ms") - F.lit(spec.delay_ms)) / F.lit(spec.window_ms))
+    firsts = valid.groupBy("partition", reached.alias("reached")).agg(F.min("place").alias("place"))
+    onwards = Window.partitionBy("partition").orderBy("reached").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    before = F.lag("reached").over(Window.partitionBy("partition").orderBy("reached"))
+    everything = Window.partitionBy()
+    spans = firsts.select(
+        "partition",
+        F.min("place").over(onwards).alias("place"),
+        F.coalesce(before, F.min("reached").over(everything)).alias("first"),
+        (F.col("reached") - 1).alias("last"),
+        F.size(F.collect_set("partition").over(everything)).alias("partitions"),
+    ).where("first <= last")
+    closed = spans.select("partitions", "place", F.explode(F.sequence("first", "last")).alias("window"))
+    return (
+        closed.groupBy("window", "partitions").agg(F.count(F.lit(1)).alias("reached_in"), F.max("place").alias("closed_by"))
+        .where("reached_in = partitions").select("window", "closed_by")
     )
 
 
-def partition_watermark_lateness(
-    decoded: DataFrame, blocks: int = WATERMARK_BLOCKS, spec: IndexSpec = DEFAULT_SPEC, topic: DataFrame | None = None
-) -> DataFrame:
-    """Valid decoded records with the combined per-partition watermark they meet and their fate."""
+def partition_watermark_lateness(decoded: DataFrame, spec: IndexSpec = DEFAULT_SPEC, topic: DataFrame | None = None) -> DataFrame:
+    """Valid decoded records with their window and whether per-partition watermarks drop them.
+
+    Records are ordered by their position in their partition's offset range,
+    then by partition.
+    """
     ms = epoch_ms("txn_ts")
     start = window_start_ms(ms, spec.window_ms)
-    valid = with_progress_step(
-        decoded.where(F.col(spec.key).isNotNull() & F.col("amount").isNotNull() & F.col("txn_ts").isNotNull()).withColumns(
-            {"ms": ms, "window_start_ms": start, "window_end_ms": start + F.lit(spec.window_ms)}
-        ),
-        blocks,
-        "block",
-        topic,
+    source = decoded if topic is None else topic
+    ranges = source.groupBy("partition").agg(F.min("offset").alias("low"), F.max("offset").alias("high"))
+    position = (F.col("offset") - F.col("low")) / (F.col("high") - F.col("low") + F.lit(1))
+    # One row per topic partition.
+    valid = (
+        valid_transactions(decoded, spec.key).join(F.broadcast(ranges), "partition")
+        .withColumns({"ms": ms, "window_start_ms": start, "window": F.floor(start / F.lit(spec.window_ms))})
+        .withColumn("place", F.struct(position.alias("position"), "partition", "offset"))
+        .drop("low", "high")
     )
-    # At most ``blocks`` rows: small enough to broadcast without counting.
-    marks = partition_watermarks(valid)
-    if blocks <= BROADCAST_LOADS:
-        marks = F.broadcast(marks)
-    joined = valid.join(marks, "block", "left")
-    late = F.coalesce(F.col("window_end_ms") + F.lit(spec.delay_ms) <= F.col("wm_ms"), F.lit(False))
-    return joined.withColumn("late", late)
+    joined = valid.join(closing_records(valid, spec), "window", "left")
+    return joined.withColumn("late", F.coalesce(F.col("place") > F.col("closed_by"), F.lit(False)))
 
 
 def index_with_drops(classified: DataFrame, key: str = "pan", window_ms: int = DEFAULT_SPEC.window_ms) -> DataFrame:

@@ -60,7 +60,7 @@ def result_records(feed: DataFrame, key: str = "pan") -> DataFrame:
 
     The record time is the window end minus 1 ms, and ``window_start_ms`` /
     ``window_end_ms`` travel as headers so a consumer can tell a redelivered
-    record by card, window and measure.
+    record by card, window and measure.  A ``version`` column is taken along.
     """
     start_ms = F.unix_millis("window_start")
     end_ms = F.unix_millis("window_end")
@@ -71,16 +71,15 @@ def result_records(feed: DataFrame, key: str = "pan") -> DataFrame:
         F.timestamp_millis(end_ms - 1).alias("timestamp"),
         start_ms.alias("window_start_ms"),
         end_ms.alias("window_end_ms"),
+        *[c for c in feed.columns if c == "version"],
     )
 
 
 def with_headers(records: DataFrame) -> DataFrame:
-    """Attach ``window_start_ms`` and ``window_end_ms`` as Kafka headers (UTF-8 decimal text)."""
-    headers = F.array(
-        F.struct(F.lit("window_start_ms").alias("key"), F.col("window_start_ms").cast("string").cast("binary").alias("value")),
-        F.struct(F.lit("window_end_ms").alias("key"), F.col("window_end_ms").cast("string").cast("binary").alias("value")),
-    )
-    return records.withColumn("headers", headers)
+    """Attach ``window_start_ms``, ``window_end_ms`` and, if there is one, ``version`` as Kafka headers (UTF-8 decimal text)."""
+    names = [c for c in ("window_start_ms", "window_end_ms", "version") if c in records.columns]
+    headers = [F.struct(F.lit(c).alias("key"), F.col(c).cast("string").cast("binary").alias("value")) for c in names]
+    return records.withColumn("headers", F.array(*headers))
 
 
 def with_event_time(records: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from cardwindows.config import DEFAULT_SPEC, TOTAL_TYPE, IndexSpec
 from cardwindows.functions.wire import decode_payloads, result_json
-from cardwindows.operators import arrival, index, publish
+from cardwindows.operators import arrival, feed, index, publish
 from cardwindows.plans.landed import landed, write_index_records
 from cardwindows.operators.partition_watermarks import MICRO_BATCHES, with_progress_step
 from cardwindows.session import make_folder, run_folder
@@ -48,6 +48,8 @@ FIRST_SCHEMA = T.StructType(
         T.StructField("channel", T.ByteType()),
     ]
 )
+HOUR_MS = 3_600_000
+STUDIED_DELAYS_MS = (DEFAULT_SPEC.delay_ms, HOUR_MS, 6 * HOUR_MS, 24 * HOUR_MS, 72 * HOUR_MS, 240 * HOUR_MS)
 PROGRESS_SCHEMA = (
     "batch int, records bigint, invalid bigint, skipped bigint, late bigint, watermark timestamp, published bigint, open bigint"
 )
@@ -169,9 +171,33 @@ def late_correction_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_late_corrections(spark: SparkSession, folder: str, out: str, bootstrap_servers: str | None = None) -> None:
-    """Publish every correction as an amount and a count record, to the indexes topic or to a folder."""
-    feed = index.sparse_feed(late_correction_feed(spark, folder))
-    write_index_records(publish.result_records(feed), out, bootstrap_servers)
+    """Publish every correction as an amount and a count record, to the indexes topic or to a folder.
+
+    The load that caused it is its version, which tells readers the latest one.
+    """
+    corrections = late_correction_feed(spark, folder).withColumnRenamed("load_id", "version")
+    write_index_records(publish.result_records(index.sparse_feed(corrections, keep=("version",))), out, bootstrap_servers)
+
+
+def versioned_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Every publication of every card window as an amount and a count record with its version."""
+    published = arrival.publications(arrival.classify_arrivals(landed(spark, folder)))
+    return publish.result_records(index.sparse_feed(published, keep=("version",)))
+
+
+def write_versioned_feed(spark: SparkSession, folder: str, out: str, bootstrap_servers: str | None = None) -> None:
+    """Publish the versioned records to the topic ``out``, or to a folder of that name; versions travel as headers."""
+    write_index_records(versioned_records(spark, folder), out, bootstrap_servers)
+
+
+def index_versioned_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """The versioned records as a reader sees them: the latest totals of each card window, without conflicts."""
+    return feed.latest_versions(publish.with_headers(versioned_records(spark, folder)))
+
+
+def lateness_delay_study(spark: SparkSession, folder: str, delays_ms: tuple[int, ...] = STUDIED_DELAYS_MS) -> DataFrame:
+    """Transactions and money that the stream would lose to lateness, for each of several allowed delays."""
+    return arrival.losses_by_delay(arrival.classify_arrivals(landed(spark, folder)), delays_ms)
 
 
 def stream_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
@@ -263,5 +289,5 @@ def card_index_topic_job(spark: SparkSession, folder: str, print_amounts: bool =
     if print_amounts:
         record_sinks.append(sinks.console_amounts())
     result = run_topic_job(spark, records, work, record_sinks)
-    feed = index.sparse_feed(result.read(spark, WIDE_SCHEMA)).drop("measure")
-    return feed.withColumn("value", result_json())
+    records = index.sparse_feed(result.read(spark, WIDE_SCHEMA)).drop("measure")
+    return records.withColumn("value", result_json())

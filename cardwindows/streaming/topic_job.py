@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 from cardwindows.config import DEFAULT_SPEC, TRANSACTION_SCHEMA, IndexSpec
 from cardwindows.functions.timecols import epoch_ms, window_start_ms
 from cardwindows.functions.wire import decode_payloads
+from cardwindows.operators.arrival import first_reaching
 from cardwindows.operators.decode import DECODED_COLUMNS
 from cardwindows.session import make_folder, move_folder, path_exists
 from cardwindows.streaming import job
@@ -172,15 +173,9 @@ def progress(spark: SparkSession, work: str, spec: IndexSpec = DEFAULT_SPEC) ->
     start_ms = window_start_ms(epoch_ms("txn_ts"), spec.window_ms)
     firsts = read_table(spark, work, "transactions").groupBy(spec.key, start_ms.alias("start_ms")).agg(F.min("batch").alias("batch"))
     pairs = firsts.groupBy("start_ms", "batch").agg(F.count(F.lit(1)).alias("pairs"))
-    # One row for each window and micro-batch: a window closes with the first one that has seen enough.
-    closes = pairs.select(
-        (F.col("start_ms") + spec.window_ms + spec.delay_ms).alias("ms"), F.lit(0).alias("kind"), F.lit(None).cast("int").alias("closing"), "batch", "pairs"
-    )
-    seen = log.where("seen_ms IS NOT NULL").select(
-        F.col("seen_ms").alias("ms"), F.lit(1).alias("kind"), F.col("batch").alias("closing"), F.lit(None).cast("int").alias("batch"), F.lit(0).alias("pairs")
-    )
-    onwards = Window.orderBy("ms", "kind").rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    spans = closes.unionByName(seen).withColumn("closing", F.min("closing").over(onwards)).where("kind = 0")
+    closes = pairs.withColumn("ms", F.col("start_ms") + spec.window_ms + spec.delay_ms)
+    seen = log.where("seen_ms IS NOT NULL").select(F.col("seen_ms").alias("ms"), F.col("batch").alias("closing"))
+    spans = first_reaching(closes, seen, "closing")
     changes = (
         spans.select(F.inline(F.array(
             F.struct(F.col("batch").alias("at"), F.col("pairs").alias("opened"), F.lit(0).alias("published")),

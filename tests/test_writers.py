@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from cardwindows.operators import publish
+from cardwindows.operators import feed, publish
 from cardwindows.plans import landed, snapshot, streams, topic
 from cardwindows.session import path_exists, run_folder
 from cardwindows.sources.tables import stream_records
@@ -164,3 +164,14 @@ def test_topic_job_reads_a_table_kept_as_a_folder(spark, small_dir):
     records.repartition(6).write.parquet(f"{folder}/txn_messages.parquet")
     found, expected = card_index_topic_job(spark, folder), card_index_topic_job(spark, small_dir)
     assert expected.count() > 0 and found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty()
+
+
+def test_versioned_feed_reads_back_whatever_the_order_and_repeats(spark, small_dir):
+    out = os.path.join(run_folder(spark, "test-versions"), "indexes")
+    streams.write_versioned_feed(spark, small_dir, out)
+    written = spark.read.parquet(out)
+    twice = written.unionByName(written.where("value LIKE '%1%'")).orderBy(F.rand(3))
+    found, expected = feed.latest_versions(twice), streams.index_versioned_feed(spark, small_dir)
+    assert found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty()
+    index = landed.card_index_batch(spark, small_dir)
+    assert expected.select(index.columns).exceptAll(index).isEmpty() and expected.where("versions > 1").count() > 0
