@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwindows.llm import (
-    bpe, centroid_clusters, exact_dedup, quality_classifier, quality_rules, simhash_dedup, source_mixing, token_files, toxicity,
+    bpe, centroid_clusters, exact_dedup, quality_classifier, quality_rules, repeated_passages, simhash_dedup, source_mixing,
+    token_files, toxicity,
 )
 from cardwindows.llm.labels import fold
 from cardwindows.session import run_folder
@@ -79,3 +80,12 @@ def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
     found = centroid_clusters.clusters(spark.read.parquet(f"{folder}/embeddings.parquet"))
     digest = F.sha2(F.concat_ws(",", F.col("centroid").cast("array<string>")), 256)
     return found.withColumn("centroid_sha256", digest).drop("centroid")
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document stands in an earlier one, and a digest of the rest."""
+    found = repeated_passages.without_repeats(_documents(spark, folder))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
+    return found.select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )
