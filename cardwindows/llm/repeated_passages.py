@@ -9,17 +9,18 @@ dealt out first, such that equal ones meet.  Among the short pieces of
 ``PIECE`` bytes in a string, the one with the smallest hash is its mark.  Equal
 strings have the same mark wherever they stand, and the strings around one mark
 overlap, so they travel as one context of little more than ``length`` bytes.
-Only marks that several documents hold need to be looked at, each distinct
-context once.  The contexts of one mark are sorted together.  A mark with very
-many contexts, such as the end of a passage that goes on differently in each
-document, has its strings compared one by one in a shuffle instead.
+Only marks that several different texts hold are looked at, and the contexts of
+one mark are sorted together.  Marks that very many texts hold are too much for
+one task: the strings of their distinct contexts are compared in a shuffle.
+
+Copies of a whole text are judged once.  Each later copy goes altogether.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwindows.llm.storage import stored
@@ -30,8 +31,8 @@ LENGTH = 50
 PIECE = 16
 # Bytes hashed at once.
 BLOCK = 1 << 18
-# Contexts of one mark that are sorted in one task.
-MAX_CONTEXTS = 2000
+# Texts with the same mark whose contexts are sorted in one task.
+MAX_HOLDERS = 5000
 # Bytes sorted at once.
 SORTED_BYTES = 1 << 22
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -90,68 +91,94 @@ def marks(data: np.ndarray, bounds: np.ndarray, length: int = LENGTH) -> tuple[n
     return tuple(np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64),) * 3
 
 
-def _shared_marks(texts: DataFrame, length: int) -> DataFrame:
-    """The marks that more than one document holds."""
+# What a row of the search for shared marks says.
+ONE_TEXT, SEVERAL_TEXTS, KNOWN = 0, 1, 2
+TEXT_KEY = ["print", "check"]
 
-    def find(batches):
-        for batch in batches:
-            data, bounds = binary_column(batch.column("text"))
-            mark, start, _ = marks(data, bounds, length)
-            order = np.argsort(mark, kind="stable")
-            mark, holder = mark[order], np.searchsorted(bounds, start[order], "right")
-            first = np.flatnonzero(np.r_[True, np.diff(mark) != 0][: len(mark)])
-            several = np.minimum.reduceat(holder, first) != np.maximum.reduceat(holder, first) if len(first) else first
-            yield pa.RecordBatch.from_pydict({"mark": mark[first], "holders": several.astype(np.int32) + 1})
-
-    found = texts.select("text").mapInArrow(find, "mark long, holders int")
-    return stored(found.groupBy("mark").agg(F.sum("holders").alias("holders")).where("holders > 1").select("mark"), "shared-marks")
 
+def _shared_marks(rows: DataFrame, length: int) -> DataFrame:
+    """(mark, print) for every mark that different texts hold, ``print`` being a text's hash.
 
-def _contexts(texts: DataFrame, length: int) -> DataFrame:
-    """(number, print, mark, start, context) for every shared mark of every document."""
+    Marks that different texts of one batch hold are known to be shared.  They
+    need not meet those of other batches, which are only told about them, so a
+    mark that is everywhere gathers one row for each batch and not for each text.
+    """
 
-    def find_marks(batches):
+    def find(batches):
         for batch in batches:
             data, bounds = binary_column(batch.column("text"))
             mark, start, _ = marks(data, bounds, length)
-            holder = pa.array(np.searchsorted(bounds, start, "right") - 1)
-            yield pa.RecordBatch.from_arrays([batch.column("number").take(holder), batch.column("print").take(holder), pa.array(mark)], ["number", "print", "mark"])
+            text = batch.column("print").to_numpy()[np.searchsorted(bounds, start, "right") - 1]
+            order = np.lexsort((text, mark))
+            mark, text = mark[order], text[order]
+            once = np.r_[True, (np.diff(mark) != 0) | (np.diff(text) != 0)][: len(mark)]
+            mark, text = mark[once], text[once]
+            first = np.flatnonzero(np.r_[True, np.diff(mark) != 0][: len(mark)])
+            holders = np.diff(np.r_[first, len(mark)])
+            known = np.repeat(holders > 1, holders)
+            told = mark[first[holders > 1]]
+            parts = [(mark[~known], text[~known], ONE_TEXT), (told, told, SEVERAL_TEXTS), (text[known], mark[known], KNOWN)]
+            yield pa.RecordBatch.from_pydict({
+                "key": np.concatenate([key for key, _, _ in parts]),
+                "other": np.concatenate([other for _, other, _ in parts]),
+                "kind": np.repeat(np.array([kind for *_, kind in parts], np.int8), [len(key) for key, _, _ in parts]),
+            })
+
+    found = rows.select("print", "text").mapInArrow(find, "key long, other long, kind byte")
+    of_key = Window.partitionBy("key", F.col("kind") == KNOWN)
+    shared = (F.max("kind").over(of_key) > ONE_TEXT) | (F.min("other").over(of_key) != F.max("other").over(of_key))
+    found = found.withColumn("shared", shared).where(F.col("shared") & (F.col("kind") != SEVERAL_TEXTS))
+    known = F.col("kind") == KNOWN
+    return stored(found.select(
+        F.when(known, F.col("other")).otherwise(F.col("key")).alias("mark"), F.when(known, F.col("key")).otherwise(F.col("other")).alias("print")
+    ), "shared-marks")
+
+
+def _texts(rows: DataFrame, length: int, max_holders: int) -> DataFrame:
+    """Each distinct text's key, its first document, and its shared marks: those held by few texts and the crowded ones."""
+    held = _shared_marks(rows, length)
+    crowds = held.groupBy("mark").agg(F.count("*").alias("holders")).where(F.col("holders") > max_holders).select("mark", F.lit(True).alias("crowd"))
+    lists = held.join(crowds, "mark", "left").groupBy("print").agg(
+        F.collect_set(F.when(F.col("crowd").isNull(), F.col("mark"))).alias("few"), F.collect_set(F.when(F.col("crowd"), F.col("mark"))).alias("crowded")
+    )
+    firsts = rows.groupBy(*TEXT_KEY).agg(F.min("number").alias("first_number"))
+    return stored(firsts.join(lists, "print", "left"), "distinct-texts")
+
 
-    held = texts.mapInArrow(find_marks, "number long, print long, mark long").join(_shared_marks(texts, length), "mark")
-    held = held.groupBy("number", "print").agg(F.collect_set("mark").alias("shared"))
+def _contexts(placed: DataFrame, which: str, length: int) -> DataFrame:
+    """(print, check, number, mark, start, context) for the marks that column ``which`` lists, in the first document of each text."""
 
     def cut_out(batches):
         for batch in batches:
             data, bounds = binary_column(batch.column("text"))
             mark, start, strings = marks(data, bounds, length)
             holder = np.searchsorted(bounds, start, "right") - 1
-            shared = batch.column("shared")
-            wanted = np.repeat(np.arange(len(shared)), np.diff(shared.offsets.to_numpy()))
-            # Marks are looked up together with their document; a rare mix-up only adds a context.
+            listed = batch.column(which)
+            owner = np.repeat(np.arange(len(listed)), listed.value_lengths().to_numpy(zero_copy_only=False))
+            # Marks are looked up together with their text; a rare mix-up only adds a context.
             turn = lambda marks, holders: marks.view(np.uint64) + holders.astype(np.uint64) * FACTOR
-            kept = np.flatnonzero(np.isin(turn(mark, holder), turn(shared.flatten().to_numpy(), wanted)))
-            mark, start, sizes, holder = mark[kept], start[kept], strings[kept] + length - 1, pa.array(holder[kept])
+            kept = np.flatnonzero(np.isin(turn(mark, holder), turn(listed.flatten().to_numpy(), owner)))
+            start, holder, sizes = start[kept], holder[kept], strings[kept] + length - 1
             offsets = np.r_[0, np.cumsum(sizes)].astype(np.int32)
             context = pa.Array.from_buffers(pa.binary(), len(kept), [None, pa.py_buffer(offsets), pa.py_buffer(data[ranges(start, sizes)])])
-            start = start - bounds[holder.to_numpy()]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("number").take(holder), batch.column("print").take(holder), pa.array(mark), pa.array(start), context],
-                ["number", "print", "mark", "start", "context"],
-            )
+            keys = [batch.column(name).take(pa.array(holder)) for name in (*TEXT_KEY, "number")]
+            yield pa.RecordBatch.from_arrays([*keys, pa.array(mark[kept]), pa.array(start - bounds[holder]), context], [*TEXT_KEY, "number", "mark", "start", "context"])
 
-    both = texts.join(held, ["number", "print"]).select("number", "print", "text", "shared")
-    return stored(both.mapInArrow(cut_out, "number long, print long, mark long, start long, context binary"), "shared-contexts")
+    listed = placed.where((F.col("number") == F.col("first_number")) & (F.size(which) > 0))
+    return listed.mapInArrow(cut_out, "print long, check long, number long, mark long, start long, context binary")
 
 
-def first_holders(contexts: list[bytes], numbers: np.ndarray, groups: np.ndarray, length: int) -> list[np.ndarray]:
+def first_holders(contexts: list[bytes], numbers: np.ndarray, groups: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """For each string of each context the smallest number of those contexts of its group that hold it.
 
-    Contexts of one group stand together in the list.
+    Contexts of one group stand together in the list.  The result has an entry
+    for every byte of every context and one more; the second array says where
+    those of each context begin.
     """
     sizes = np.array([len(c) + 1 for c in contexts])
     begins = np.r_[0, np.cumsum(sizes)]
     # Each context ends in a 1, each group in a 0.
-    symbols = np.frombuffer(b"\0".join(contexts) + b"\0", np.uint8).astype(np.int64) + 2
+    symbols = np.frombuffer(b"\0".join(contexts) + b"\0", np.uint8).astype(np.int32) + 2
     last = np.r_[np.diff(groups) != 0, True]
     symbols[begins[1:] - 1] = np.where(last, 0, 1)
     order = suffix_arrays(symbols, np.r_[0, begins[1:][last]])
@@ -163,50 +190,70 @@ def first_holders(contexts: list[bytes], numbers: np.ndarray, groups: np.ndarray
         part = slice(start, start + BLOCK)
         new[part] |= (strings[order[part]] != strings[order[start - 1 : start - 1 + len(order[part])]]).any(1)
     runs = np.flatnonzero(new)
-    smallest = np.repeat(np.minimum.reduceat(numbers[owner[order]], runs), np.diff(np.r_[runs, len(order)]))
     found = np.empty(len(symbols), np.int64)
-    found[order] = smallest
-    return [found[begin : begin + size - length] for begin, size in zip(begins, sizes)]
-
-
-def _holders(contexts: DataFrame, length: int, max_contexts: int) -> DataFrame:
-    """(mark, print_of, holders): for each distinct context the first document of each of its strings."""
-    distinct = stored(contexts.groupBy("mark", "context").agg(F.min("number").alias("number")), "distinct-contexts")
-    many = distinct.groupBy("mark").agg(F.count("*").alias("contexts")).where(F.col("contexts") > max_contexts).select("mark")
-    few = distinct.join(many, "mark", "left_anti").groupBy("mark").agg(F.collect_list(F.struct("context", "number")).alias("all"))
+    found[order] = np.repeat(np.minimum.reduceat(numbers[owner[order]], runs), np.diff(np.r_[runs, len(order)]))
+    return found, begins
+
+
+def _sorted_runs(contexts: pa.RecordBatch, length: int) -> pa.RecordBatch:
+    """(print, check, first, last): runs of strings that an earlier document holds, for contexts sorted by mark."""
+    marks_of, texts = contexts.column("mark").to_pylist(), contexts.column("context").to_pylist()
+    distinct: dict[tuple[int, bytes], int] = {}
+    which = np.array([distinct.setdefault(key, len(distinct)) for key in zip(marks_of, texts)])
+    numbers = contexts.column("number").to_numpy()
+    smallest = np.full(len(distinct), np.iinfo(np.int64).max)
+    np.minimum.at(smallest, which, numbers)
+    found, begins = first_holders([text for _, text in distinct], smallest, np.array([mark for mark, _ in distinct]), length)
+    strings = (np.diff(begins) - length)[which]
+    owner = np.repeat(np.arange(len(which)), strings)
+    earlier = found[ranges(begins[which], strings)] < numbers[owner]
+    edge = np.r_[True, np.diff(owner) != 0, True]
+    first = np.flatnonzero(earlier & (edge[:-1] | ~np.r_[False, earlier[:-1]]))
+    last = np.flatnonzero(earlier & (edge[1:] | ~np.r_[earlier[1:], False]))
+    at = contexts.column("start").to_numpy()[owner] + np.arange(len(owner)) - (np.cumsum(strings) - strings)[owner]
+    keys = [contexts.column(name).take(pa.array(owner[first])) for name in TEXT_KEY]
+    return pa.RecordBatch.from_arrays([*keys, pa.array(at[first]), pa.array(at[last])], [*TEXT_KEY, "first", "last"])
+
+
+def _runs_of_few(contexts: DataFrame, length: int) -> DataFrame:
+    """Runs of repeated strings around marks whose contexts fit in one task, from suffix arrays."""
 
     def sort(batches):
+        pending = None
         for batch in batches:
-            everything, group_bounds = batch.column("all").flatten(), batch.column("all").offsets.to_numpy()
-            group_bounds = group_bounds - group_bounds[0]
-            context_column, numbers = everything.field("context"), everything.field("number").to_numpy()
-            groups = np.repeat(np.arange(len(batch)), np.diff(group_bounds))
-            weights = np.r_[0, np.cumsum(np.diff(binary_column(context_column)[1]))]
+            table = pa.Table.from_batches([batch] if pending is None else [pending, batch]).combine_chunks()
+            if not len(table):
+                continue
+            mark = table.column("mark").to_numpy()
+            # The last mark may go on in the next batch.
+            ends = np.r_[0, np.flatnonzero(np.diff(mark)) + 1]
+            weights = np.r_[0, np.cumsum(np.diff(binary_column(table.column("context").chunk(0))[1]))]
             first = 0
-            while first < len(batch):
-                # As many whole groups as fit, and at least one.
-                last = int(np.searchsorted(weights[group_bounds], weights[group_bounds[first]] + SORTED_BYTES, "right")) - 1
-                last = max(last, first + 1)
-                part = slice(group_bounds[first], group_bounds[last])
-                values = context_column[part.start : part.stop]
-                holders = first_holders(values.to_pylist(), numbers[part], groups[part], length)
-                mark = batch.column("mark").take(pa.array(groups[part]))
-                offsets = pa.array(np.r_[0, np.cumsum([len(h) for h in holders])].astype(np.int32))
-                yield pa.RecordBatch.from_arrays([mark, values, pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(holders)))], ["mark", "context", "holders"])
+            while first < len(ends) - 1:
+                last = max(first + 1, int(np.searchsorted(weights[ends], weights[ends[first]] + SORTED_BYTES, "right")) - 1)
+                yield _sorted_runs(table.slice(ends[first], ends[last] - ends[first]).to_batches()[0], length)
                 first = last
+            pending = table.slice(ends[-1]).to_batches()[0]
+        if pending is not None:
+            yield _sorted_runs(pending, length)
 
-    few = few.mapInArrow(sort, "mark long, context binary, holders array<bigint>")
-    string = F.substring("context", F.col("at") + 1, F.lit(length))
-    strings = distinct.join(many, "mark").withColumn("at", F.explode(F.sequence(F.lit(0), F.length("context") - length)))
-    strings = strings.withColumn("string", string)
+    return contexts.repartition("mark").sortWithinPartitions("mark").mapInArrow(sort, "print long, check long, first long, last long")
+
+
+def _runs_of_crowds(contexts: DataFrame, length: int) -> DataFrame:
+    """The same for marks that very many texts hold: strings of distinct contexts are compared in a shuffle."""
+    distinct = contexts.groupBy("mark", "context").agg(F.min("number").alias("number"))
+    strings = distinct.withColumn("at", F.explode(F.sequence(F.lit(0), F.length("context") - length)))
+    strings = strings.select("mark", F.xxhash64("context").alias("of"), "at", "number", F.substring("context", F.col("at") + 1, F.lit(length)).alias("string"))
     firsts = strings.groupBy("mark", "string").agg(F.min("number").alias("holder"))
-    ordered = F.sort_array(F.collect_list(F.struct("at", "holder")))
-    lone = strings.join(firsts, ["mark", "string"]).groupBy("mark", "context").agg(F.transform(ordered, lambda x: x["holder"]).alias("holders"))
-    return few.unionByName(lone).select("mark", F.xxhash64("context").alias("print_of"), "holders")
+    held = strings.join(firsts, ["mark", "string"]).groupBy("mark", "of").agg(F.collect_list(F.struct("at", "holder")).alias("holders"))
+    placed = contexts.select(*TEXT_KEY, "number", "mark", "start", F.xxhash64("context").alias("of")).join(held, ["mark", "of"])
+    earlier = placed.select(*TEXT_KEY, "start", F.explode(F.filter("holders", lambda h: h["holder"] < F.col("number"))).alias("h"))
+    return earlier.select(*TEXT_KEY, (F.col("start") + F.col("h.at")).alias("first"), (F.col("start") + F.col("h.at")).alias("last"))
 
 
 def without_repeats(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH, max_contexts: int = MAX_CONTEXTS
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH, max_holders: int = MAX_HOLDERS
 ) -> DataFrame:
     """Every document without what an earlier one holds: id, ``n_bytes``, ``spans`` and ``kept``.
 
@@ -221,46 +268,35 @@ def without_repeats(
     ship_package(docs.sparkSession)
     text = F.coalesce(docs[text_col], F.lit("")).cast("binary")
     number = F.coalesce(docs[id_col].cast("long"), F.lit((1 << 63) - 1))
-    # A document is known by its number and its text's hash; rows alike in both have the same result.
-    rows = docs.select(docs[id_col].alias("id"), number.alias("number"), F.xxhash64(text).alias("print"), text.alias("text"))
-    texts = rows.select("number", "print", "text")
-    contexts = _contexts(texts, length)
-    holders = _holders(contexts, length, max_contexts)
-    placed = contexts.select("number", "print", "mark", "start", F.xxhash64("context").alias("print_of")).distinct()
-    earlier = "get(holders, i) < number"
-    # Runs of strings that an earlier document holds, as the first and last start of each.
-    runs = placed.join(holders, ["mark", "print_of"]).where("array_min(holders) < number").select(
-        "number", "print",
-        F.expr(f"transform(filter(sequence(0, size(holders) - 1), i -> {earlier} AND NOT coalesce(get(holders, i - 1) < number, false)), i -> start + i)").alias("firsts"),
-        F.expr(f"transform(filter(sequence(0, size(holders) - 1), i -> {earlier} AND NOT coalesce(get(holders, i + 1) < number, false)), i -> start + i)").alias("lasts"),
+    # Two hashes tell texts apart.
+    rows = docs.select(
+        docs[id_col].alias("id"), number.alias("number"), F.xxhash64(text).alias("print"), F.xxhash64(F.lit(1), text).alias("check"), text.alias("text")
     )
-    runs = runs.groupBy("number", "print").agg(F.flatten(F.collect_list("firsts")).alias("firsts"), F.flatten(F.collect_list("lasts")).alias("lasts"))
+    # All that follows reads the texts from the shuffle of this join.
+    placed = rows.join(_texts(rows, length, max_holders), TEXT_KEY)
+    runs = _runs_of_few(_contexts(placed, "few", length), length).unionByName(_runs_of_crowds(_contexts(placed, "crowded", length), length))
+    runs = runs.groupBy(*TEXT_KEY).agg(F.collect_list("first").alias("firsts"), F.collect_list("last").alias("lasts"))
 
     def remove(batches):
         for batch in batches:
             data, bounds = binary_column(batch.column("text"))
+            copies = (batch.column("number").to_numpy() > batch.column("first_number").to_numpy()) & (np.diff(bounds) >= length)
             spans, kept = [], []
-            for k in range(len(batch)):
-                firsts, lasts = (batch.column(name)[k].values for name in ("firsts", "lasts"))
+            for k, copy in enumerate(copies):
                 own = data[bounds[k] : bounds[k + 1]]
-                if firsts is None:
-                    spans.append([])
-                    kept.append(own.tobytes())
-                    continue
-                change = np.zeros(len(own) + 1, np.int32)
-                np.add.at(change, firsts.to_numpy(), 1)
-                np.add.at(change, lasts.to_numpy() + length, -1)
-                gone = np.cumsum(change[:-1]) > 0
+                firsts, lasts = (batch.column(name)[k].values for name in ("firsts", "lasts"))
+                gone = np.full(len(own), copy)
+                if firsts is not None and not copy:
+                    change = np.zeros(len(own) + 1, np.int32)
+                    np.add.at(change, firsts.to_numpy(), 1)
+                    np.add.at(change, lasts.to_numpy() + length, -1)
+                    gone = np.cumsum(change[:-1]) > 0
                 edges = np.flatnonzero(np.diff(np.r_[False, gone, False]))
                 spans.append([{"start": int(a), "end": int(b)} for a, b in edges.reshape(-1, 2)])
                 kept.append(own[~gone].tobytes())
-            sizes = pa.array(np.diff(bounds))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), sizes, pa.array(spans, pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))), pa.array(kept, pa.binary())],
-                ["id", "n_bytes", "spans", "kept"],
-            )
+            kind = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(np.diff(bounds)), pa.array(spans, kind), pa.array(kept, pa.binary())], ["id", "n_bytes", "spans", "kept"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    found = rows.join(runs, ["number", "print"], "left").select("id", "text", "firsts", "lasts")
-    found = found.mapInArrow(remove, f"id {kind}, n_bytes long, spans array<struct<start: bigint, end: bigint>>, kept binary")
+    found = placed.join(runs, TEXT_KEY, "left").mapInArrow(remove, f"id {kind}, n_bytes long, spans array<struct<start: bigint, end: bigint>>, kept binary")
     return found.withColumnRenamed("id", id_col)

@@ -44,8 +44,8 @@ def expected(rows, length):
     return sorted(found)
 
 
-@pytest.mark.parametrize("max_contexts", [2000, 3])
-def test_removal_equals_brute_force(spark, max_contexts):
+@pytest.mark.parametrize("max_holders", [5000, 3])
+def test_removal_equals_brute_force(spark, max_holders):
     rnd = random.Random(6)
     words = lambda n: " ".join(rnd.choice(["alpha", "beta", "gämma", "漢字", "eps", "zeta"]) + str(rnd.randint(0, 300)) for _ in range(n))
     notice = words(25)
@@ -58,7 +58,7 @@ def test_removal_equals_brute_force(spark, max_contexts):
     rnd.shuffle(numbers)
     rows = list(zip(numbers, texts)) + [(numbers[0], texts[0]), (numbers[1], texts[9]), (None, texts[7]), (None, texts[7])]
     docs = spark.createDataFrame([(*row, "a", "b", "c", "d") for row in rows], SCHEMA).repartition(3)
-    found = repeated_passages.without_repeats(docs, max_contexts=max_contexts)
+    found = repeated_passages.without_repeats(docs, max_holders=max_holders)
     assert found.columns == ["doc_id", "n_bytes", "spans", "kept"]
     got = sorted((str(r.doc_id), r.n_bytes, [[s.start, s.end] for s in r.spans], bytes(r.kept)) for r in found.collect())
     assert got == expected(rows, 50)
