@@ -11,9 +11,12 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
@@ -60,7 +63,25 @@ def move_folder(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot move {source} to {target}")
 
 
-def materialize(df: DataFrame) -> DataFrame:
+@contextmanager
+def shuffles_removed(spark: SparkSession):
+    """Have Spark remove the shuffle files of each query that ends within, instead of when the driver next frees memory.
+
+    For queries whose result is written and read from there: on a long job the
+    files of finished steps would otherwise fill the executors' disks.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP, None)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
+def materialize(df: DataFrame, name: str = "rows") -> DataFrame:
     """Write ``df`` once as Parquet under the shared checkpoint folder and read it from there.
 
     For inputs that are expensive to compute per row (decoded payloads) and
@@ -68,8 +89,9 @@ def materialize(df: DataFrame) -> DataFrame:
     it needs of the written rows instead of recomputing them, and the lineage
     is cut, so a lost executor does not redo the work.
     """
-    path = run_folder(df.sparkSession, "rows")
-    df.write.parquet(path)
+    path = run_folder(df.sparkSession, name)
+    with shuffles_removed(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
