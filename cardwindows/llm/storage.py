@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardwindows.session import run_folder
+from cardwindows.session import materialize
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -14,9 +14,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     Later steps read the written columns instead of computing them again, and
     a lost executor costs no more than the tasks that it was running.
     """
-    folder = run_folder(df.sparkSession, name)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    return materialize(df, name)
 
 
 def first_row() -> Column:
