@@ -12,9 +12,12 @@ import os
 import tempfile
 import uuid
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Where materialized tables of this process are, for as long as someone holds them.
+_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -92,7 +95,16 @@ def materialize(df: DataFrame, name: str = "rows") -> DataFrame:
     path = run_folder(df.sparkSession, name)
     with shuffles_removed(df.sparkSession):
         df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    written = df.sparkSession.read.schema(df.schema).parquet(path)
+    _written[written] = path
+    return written
+
+
+def remove_materialized(df: DataFrame) -> None:
+    """Remove the files of a table that :func:`materialize` returned in this run, once nothing reads it any more."""
+    path = _written.pop(df)
+    hpath = df.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
