@@ -20,10 +20,11 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardwindows.llm.storage import stored
+from cardwindows.llm.storage import discard, stored
 from cardwindows.llm.suffix_order import ranges, suffix_arrays
 from cardwindows.llm.workers import ship_package
 
@@ -47,6 +48,25 @@ def binary_column(column: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def packed_texts(rows: DataFrame) -> DataFrame:
+    """``rows`` with each text compressed, for the way through a shuffle."""
+
+    def pack(batches):
+        packer = zstandard.ZstdCompressor()
+        for batch in batches:
+            packed = pa.array([packer.compress(text.as_buffer()) for text in batch.column("text")], pa.binary())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], packed], batch.schema.names)
+
+    return rows.mapInArrow(pack, rows.schema)
+
+
+def unpacked(column: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """Compressed texts as :func:`binary_column` gives them."""
+    unpacker = zstandard.ZstdDecompressor()
+    texts = [unpacker.decompress(text.as_buffer()) for text in column]
+    return np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0] + [len(text) for text in texts])
+
+
 def smallest_ahead(values: np.ndarray, width: int) -> np.ndarray:
     """The smallest of each ``width`` values in a row."""
     step = 1
@@ -135,37 +155,40 @@ def _shared_marks(rows: DataFrame, length: int) -> DataFrame:
 
 
 def _texts(rows: DataFrame, length: int, max_holders: int) -> DataFrame:
-    """Each distinct text's key, its first document, and its shared marks: those held by few texts and the crowded ones."""
+    """Each distinct text's key, a number for it, its first document, and its shared marks: those of few texts and the crowded ones."""
     held = _shared_marks(rows, length)
     crowds = held.groupBy("mark").agg(F.count("*").alias("holders")).where(F.col("holders") > max_holders).select("mark", F.lit(True).alias("crowd"))
     lists = held.join(crowds, "mark", "left").groupBy("print").agg(
         F.collect_set(F.when(F.col("crowd").isNull(), F.col("mark"))).alias("few"), F.collect_set(F.when(F.col("crowd"), F.col("mark"))).alias("crowded")
     )
     firsts = rows.groupBy(*TEXT_KEY).agg(F.min("number").alias("first_number"))
-    return stored(firsts.join(lists, "print", "left"), "distinct-texts")
+    texts = stored(firsts.join(lists, "print", "left").withColumn("uid", F.monotonically_increasing_id()), "distinct-texts")
+    discard(held)
+    return texts
 
 
 def _contexts(placed: DataFrame, which: str, length: int) -> DataFrame:
-    """(print, check, number, mark, start, context) for the marks that column ``which`` lists, in the first document of each text."""
+    """(uid, number, mark, start, context) for the marks that column ``which`` lists, in the first document of each text."""
 
     def cut_out(batches):
         for batch in batches:
-            data, bounds = binary_column(batch.column("text"))
+            data, bounds = unpacked(batch.column("text"))
             mark, start, strings = marks(data, bounds, length)
             holder = np.searchsorted(bounds, start, "right") - 1
             listed = batch.column(which)
+            first = batch.column("number").to_numpy() == batch.column("first_number").to_numpy()
             owner = np.repeat(np.arange(len(listed)), listed.value_lengths().to_numpy(zero_copy_only=False))
             # Marks are looked up together with their text; a rare mix-up only adds a context.
             turn = lambda marks, holders: marks.view(np.uint64) + holders.astype(np.uint64) * FACTOR
-            kept = np.flatnonzero(np.isin(turn(mark, holder), turn(listed.flatten().to_numpy(), owner)))
+            kept = np.flatnonzero(first[holder] & np.isin(turn(mark, holder), turn(listed.flatten().to_numpy(), owner)))
             start, holder, sizes = start[kept], holder[kept], strings[kept] + length - 1
             offsets = np.r_[0, np.cumsum(sizes)].astype(np.int32)
             context = pa.Array.from_buffers(pa.binary(), len(kept), [None, pa.py_buffer(offsets), pa.py_buffer(data[ranges(start, sizes)])])
-            keys = [batch.column(name).take(pa.array(holder)) for name in (*TEXT_KEY, "number")]
-            yield pa.RecordBatch.from_arrays([*keys, pa.array(mark[kept]), pa.array(start - bounds[holder]), context], [*TEXT_KEY, "number", "mark", "start", "context"])
+            keys = [batch.column(name).take(pa.array(holder)) for name in ("uid", "number")]
+            yield pa.RecordBatch.from_arrays([*keys, pa.array(mark[kept]), pa.array(start - bounds[holder]), context], ["uid", "number", "mark", "start", "context"])
 
-    listed = placed.where((F.col("number") == F.col("first_number")) & (F.size(which) > 0))
-    return listed.mapInArrow(cut_out, "print long, check long, number long, mark long, start long, context binary")
+    # Later copies are passed over above: as a filter, that would become part of the join and shuffle the texts again.
+    return placed.where(F.size(which) > 0).mapInArrow(cut_out, "uid long, number long, mark long, start long, context binary")
 
 
 def first_holders(contexts: list[bytes], numbers: np.ndarray, groups: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -196,7 +219,7 @@ def first_holders(contexts: list[bytes], numbers: np.ndarray, groups: np.ndarray
 
 
 def _sorted_runs(contexts: pa.RecordBatch, length: int) -> pa.RecordBatch:
-    """(print, check, first, last): runs of strings that an earlier document holds, for contexts sorted by mark."""
+    """(uid, first, last): runs of strings that an earlier document holds, for contexts sorted by mark."""
     marks_of, texts = contexts.column("mark").to_pylist(), contexts.column("context").to_pylist()
     distinct: dict[tuple[int, bytes], int] = {}
     which = np.array([distinct.setdefault(key, len(distinct)) for key in zip(marks_of, texts)])
@@ -211,8 +234,8 @@ def _sorted_runs(contexts: pa.RecordBatch, length: int) -> pa.RecordBatch:
     first = np.flatnonzero(earlier & (edge[:-1] | ~np.r_[False, earlier[:-1]]))
     last = np.flatnonzero(earlier & (edge[1:] | ~np.r_[earlier[1:], False]))
     at = contexts.column("start").to_numpy()[owner] + np.arange(len(owner)) - (np.cumsum(strings) - strings)[owner]
-    keys = [contexts.column(name).take(pa.array(owner[first])) for name in TEXT_KEY]
-    return pa.RecordBatch.from_arrays([*keys, pa.array(at[first]), pa.array(at[last])], [*TEXT_KEY, "first", "last"])
+    uid = contexts.column("uid").take(pa.array(owner[first]))
+    return pa.RecordBatch.from_arrays([uid, pa.array(at[first]), pa.array(at[last])], ["uid", "first", "last"])
 
 
 def _runs_of_few(contexts: DataFrame, length: int) -> DataFrame:
@@ -237,7 +260,7 @@ def _runs_of_few(contexts: DataFrame, length: int) -> DataFrame:
         if pending is not None:
             yield _sorted_runs(pending, length)
 
-    return contexts.repartition("mark").sortWithinPartitions("mark").mapInArrow(sort, "print long, check long, first long, last long")
+    return contexts.repartition("mark").sortWithinPartitions("mark").mapInArrow(sort, "uid long, first long, last long")
 
 
 def _runs_of_crowds(contexts: DataFrame, length: int) -> DataFrame:
@@ -247,9 +270,9 @@ def _runs_of_crowds(contexts: DataFrame, length: int) -> DataFrame:
     strings = strings.select("mark", F.xxhash64("context").alias("of"), "at", "number", F.substring("context", F.col("at") + 1, F.lit(length)).alias("string"))
     firsts = strings.groupBy("mark", "string").agg(F.min("number").alias("holder"))
     held = strings.join(firsts, ["mark", "string"]).groupBy("mark", "of").agg(F.collect_list(F.struct("at", "holder")).alias("holders"))
-    placed = contexts.select(*TEXT_KEY, "number", "mark", "start", F.xxhash64("context").alias("of")).join(held, ["mark", "of"])
-    earlier = placed.select(*TEXT_KEY, "start", F.explode(F.filter("holders", lambda h: h["holder"] < F.col("number"))).alias("h"))
-    return earlier.select(*TEXT_KEY, (F.col("start") + F.col("h.at")).alias("first"), (F.col("start") + F.col("h.at")).alias("last"))
+    placed = contexts.select("uid", "number", "mark", "start", F.xxhash64("context").alias("of")).join(held, ["mark", "of"])
+    earlier = placed.select("uid", "start", F.explode(F.filter("holders", lambda h: h["holder"] < F.col("number"))).alias("h"))
+    return earlier.select("uid", (F.col("start") + F.col("h.at")).alias("first"), (F.col("start") + F.col("h.at")).alias("last"))
 
 
 def without_repeats(
@@ -273,13 +296,15 @@ def without_repeats(
         docs[id_col].alias("id"), number.alias("number"), F.xxhash64(text).alias("print"), F.xxhash64(F.lit(1), text).alias("check"), text.alias("text")
     )
     # All that follows reads the texts from the shuffle of this join.
-    placed = rows.join(_texts(rows, length, max_holders), TEXT_KEY)
+    texts = _texts(rows, length, max_holders)
+    placed = packed_texts(rows).join(texts, TEXT_KEY)
     runs = _runs_of_few(_contexts(placed, "few", length), length).unionByName(_runs_of_crowds(_contexts(placed, "crowded", length), length))
-    runs = runs.groupBy(*TEXT_KEY).agg(F.collect_list("first").alias("firsts"), F.collect_list("last").alias("lasts"))
+    runs = runs.groupBy("uid").agg(F.collect_list("first").alias("firsts"), F.collect_list("last").alias("lasts"))
+    runs = runs.join(texts.select("uid", *TEXT_KEY), "uid").drop("uid")
 
     def remove(batches):
         for batch in batches:
-            data, bounds = binary_column(batch.column("text"))
+            data, bounds = unpacked(batch.column("text"))
             copies = (batch.column("number").to_numpy() > batch.column("first_number").to_numpy()) & (np.diff(bounds) >= length)
             spans, kept = [], []
             for k, copy in enumerate(copies):

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardwindows.session import materialize
+from cardwindows.session import materialize, remove_materialized
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -17,6 +17,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return materialize(df, name)
 
 
+def discard(table: DataFrame) -> None:
+    """Remove a table that :func:`stored` wrote, once nothing reads it any more."""
+    remove_materialized(table)
+
+
 def first_row() -> Column:
     """Aggregate: the row that stays of a group, as (no_id, id, number): smallest ``id``, nulls last, then ``number``."""
     return F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "number"))
