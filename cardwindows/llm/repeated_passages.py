@@ -30,6 +30,10 @@ from cardwindows.llm.workers import ship_package
 
 LENGTH = 50
 PIECE = 16
+# Longer pieces tell the contexts of one mark apart, and so make smaller groups to sort.
+LONG_PIECE = 32
+# Distinct contexts of a group up to which its suffixes are sorted side by side with other groups'.
+SORTED_TOGETHER = 48
 # Bytes hashed at once.
 BLOCK = 1 << 18
 # Texts with the same mark whose contexts are sorted in one task.
@@ -77,17 +81,18 @@ def smallest_ahead(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:-rest], values[rest:]) if rest else values
 
 
-def marks(data: np.ndarray, bounds: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def marks(data: np.ndarray, bounds: np.ndarray, length: int = LENGTH, piece: int = PIECE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(mark, start, strings): runs of neighbouring strings of ``length`` bytes that have the same mark.
 
     ``bounds`` says where texts begin and end; no string reaches over an end.
+    ``piece`` is a power of two.
     """
-    width = length - PIECE + 1
+    width = length - piece + 1
     found = []
     for first in range(0, len(data) - length + 1, BLOCK):
         hashes = BYTE_HASHES[data[first : first + BLOCK + length - 1]]
         factor, size = FACTOR, 1
-        while size < PIECE:
+        while size < piece:
             hashes = hashes[:-size] * factor + hashes[size:]
             factor, size = factor * factor, 2 * size
         hashes ^= hashes >> np.uint64(32)
@@ -191,12 +196,10 @@ def _contexts(placed: DataFrame, which: str, length: int) -> DataFrame:
     return placed.where(F.size(which) > 0).mapInArrow(cut_out, "uid long, number long, mark long, start long, context binary")
 
 
-def first_holders(contexts: list[bytes], numbers: np.ndarray, groups: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each string of each context the smallest number of those contexts of its group that hold it.
+def equal_strings(contexts: list[bytes], groups: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The strings of all contexts, equal ones of a group one after the other: (context, place in it, whether another string begins).
 
-    Contexts of one group stand together in the list.  The result has an entry
-    for every byte of every context and one more; the second array says where
-    those of each context begin.
+    Contexts of one group stand together in the list.
     """
     sizes = np.array([len(c) + 1 for c in contexts])
     begins = np.r_[0, np.cumsum(sizes)]
@@ -212,22 +215,68 @@ def first_holders(contexts: list[bytes], numbers: np.ndarray, groups: np.ndarray
     for start in range(1, len(order), BLOCK):
         part = slice(start, start + BLOCK)
         new[part] |= (strings[order[part]] != strings[order[start - 1 : start - 1 + len(order[part])]]).any(1)
-    runs = np.flatnonzero(new)
-    found = np.empty(len(symbols), np.int64)
-    found[order] = np.repeat(np.minimum.reduceat(numbers[owner[order]], runs), np.diff(np.r_[runs, len(order)]))
-    return found, begins
+    return owner[order], order - begins[owner[order]], new
+
+
+def first_holders(contexts: list[bytes], numbers: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each string of each of the different ``contexts`` the smallest number of those that hold it.
+
+    The result has an entry for every byte of every context; the second array
+    says where those of each context begin.  Contexts are told apart by longer
+    pieces first.  Strings whose piece stands in one surrounding only are alike
+    wherever they are.  The others are sorted as suffixes, or, in groups with very
+    many surroundings, which would hold up all others, by their own bytes.
+    """
+    bounds = np.cumsum([0] + [len(c) for c in contexts])
+    data = np.frombuffer(b"".join(contexts), np.uint8)
+    found = np.repeat(numbers, np.diff(bounds))
+    mark, start, strings = marks(data, bounds, length, LONG_PIECE)
+    order = np.argsort(mark, kind="stable")
+    mark, start, strings = mark[order], start[order], strings[order]
+    again = np.r_[False, mark[1:] == mark[:-1]]
+    kept = again | np.r_[again[1:], False]
+    mark, start, strings = mark[kept], start[kept], strings[kept]
+    if not len(mark):
+        return found, bounds
+    distinct: dict[tuple[int, bytes], int] = {}
+    joined = data.tobytes()
+    ends = start + strings + length - 1
+    which = np.array([distinct.setdefault((m, joined[a:b]), len(distinct)) for m, a, b in zip(mark.tolist(), start.tolist(), ends.tolist())])
+    smallest = np.full(len(distinct), np.iinfo(np.int64).max)
+    np.minimum.at(smallest, which, found[start])
+    pieces = [piece for _, piece in distinct]
+    sizes = np.array([len(piece) for piece in pieces]) - length + 1
+    begins = np.cumsum(sizes) - sizes
+    holder = np.repeat(smallest, sizes)
+    _, group, members = np.unique(np.array([m for m, _ in distinct]), return_inverse=True, return_counts=True)
+    some = np.flatnonzero((members[group] > 1) & (members[group] <= SORTED_TOGETHER))
+    if len(some):
+        owner, at, new = equal_strings([pieces[k] for k in some], group[some], length)
+        place, runs = begins[some[owner]] + at, np.flatnonzero(new)
+        holder[place] = np.repeat(np.minimum.reduceat(holder[place], runs), np.diff(np.r_[runs, len(place)]))
+    many = np.flatnonzero(members[group] > SORTED_TOGETHER)
+    if len(many):
+        place = ranges(begins[many], sizes[many])
+        own = np.frombuffer(b"".join(pieces[k] for k in many), np.uint8)
+        starts = ranges(np.cumsum(sizes[many] + length - 1) - sizes[many] - length + 1, sizes[many])
+        strings_of = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(own, length)[starts]).view(f"V{length}").ravel()
+        _, same = np.unique(strings_of, return_inverse=True)
+        least = np.full(same.max() + 1, np.iinfo(np.int64).max)
+        np.minimum.at(least, same, holder[place])
+        holder[place] = least[same]
+    found[ranges(start, strings)] = holder[ranges(begins[which], strings)]
+    return found, bounds
 
 
 def _sorted_runs(contexts: pa.RecordBatch, length: int) -> pa.RecordBatch:
     """(uid, first, last): runs of strings that an earlier document holds, for contexts sorted by mark."""
-    marks_of, texts = contexts.column("mark").to_pylist(), contexts.column("context").to_pylist()
-    distinct: dict[tuple[int, bytes], int] = {}
-    which = np.array([distinct.setdefault(key, len(distinct)) for key in zip(marks_of, texts)])
+    distinct: dict[bytes, int] = {}
+    which = np.array([distinct.setdefault(context, len(distinct)) for context in contexts.column("context").to_pylist()])
     numbers = contexts.column("number").to_numpy()
     smallest = np.full(len(distinct), np.iinfo(np.int64).max)
     np.minimum.at(smallest, which, numbers)
-    found, begins = first_holders([text for _, text in distinct], smallest, np.array([mark for mark, _ in distinct]), length)
-    strings = (np.diff(begins) - length)[which]
+    found, begins = first_holders(list(distinct), smallest, length)
+    strings = (np.diff(begins) - length + 1)[which]
     owner = np.repeat(np.arange(len(which)), strings)
     earlier = found[ranges(begins[which], strings)] < numbers[owner]
     edge = np.r_[True, np.diff(owner) != 0, True]

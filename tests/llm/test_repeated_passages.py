@@ -64,5 +64,22 @@ def test_removal_equals_brute_force(spark, max_holders):
     assert got == expected(rows, 50)
 
 
+@pytest.mark.parametrize("sorted_together", [48, 2])
+def test_first_holders_equal_a_dictionary(monkeypatch, sorted_together):
+    monkeypatch.setattr(repeated_passages, "SORTED_TOGETHER", sorted_together)
+    rnd = random.Random(8)
+    stem = bytes(rnd.choice(b"abcdef") for _ in range(60))
+    contexts = {bytes(rnd.choice(b"abc") for _ in range(rnd.randint(0, 12))) + stem[rnd.randint(0, 6) :] + bytes(rnd.choice(b"abc") for _ in range(rnd.randint(0, 9))) for _ in range(80)}
+    contexts = sorted(contexts | {b"a" * 55, b"a" * 70, b"ab" * 30})
+    numbers = np.array(rnd.sample(range(1000), len(contexts)))
+    first = {}
+    for context, number in zip(contexts, numbers.tolist()):
+        for at in range(len(context) - 49):
+            first[context[at : at + 50]] = min(number, first.get(context[at : at + 50], number))
+    found, begins = repeated_passages.first_holders(contexts, numbers, 50)
+    for k, context in enumerate(contexts):
+        assert [first[context[at : at + 50]] for at in range(len(context) - 49)] == found[begins[k] : begins[k] + len(context) - 49].tolist()
+
+
 def test_an_empty_table(spark):
     assert repeated_passages.without_repeats(spark.createDataFrame([], SCHEMA)).collect() == []
