@@ -100,11 +100,16 @@ def scan(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col:
 
     The finding itself is not returned, so that results can be shared.  Null
     and empty texts have no findings; a null path is no example path.
-    ``labelled`` must hold both real secrets and false positives.
+    ``labelled`` must hold both real secrets and false positives.  If it is empty,
+    as when it was made from an empty table, findings have no verdict (null).
     """
-    model, common = train(stored(labelled, "labelled-findings"))
-    described = _described(findings(docs, id_col, text_col, path_col), common)
-    return model.transform(described).select(
+    examples, found = stored(labelled, "labelled-findings"), findings(docs, id_col, text_col, path_col)
+    if examples.isEmpty():
+        judged, secret = found, F.lit(None).cast("double")
+    else:
+        model, common = train(examples)
+        judged, secret = model.transform(_described(found, common)), vector_to_array("probability")[1]
+    return judged.select(
         F.col("id").alias(id_col), "start", F.length("candidate").alias("length"), F.sha2("candidate", 256).alias("finding_sha256"),
-        vector_to_array("probability")[1].alias("probability"), (vector_to_array("probability")[1] >= least).alias("is_secret"),
+        secret.alias("probability"), (secret >= least).alias("is_secret"),
     )

@@ -356,3 +356,10 @@ def test_every_run_is_a_finding_with_its_own_words(spark):
     places = {(i, m.start() + 1) for i, t in enumerate(texts) for m in re.finditer("[0-9a-f]{40}", t)}
     assert {(r.doc_id, r.start) for r in found} == places and len(found) == 8
     assert [r.is_secret for r in sorted(found, key=lambda r: (r.doc_id, r.start))] == [False, True, False, True, True, False, True, True]
+
+
+def test_secret_scan_without_labelled_findings(spark, empty):
+    none = spark.createDataFrame([], "path string, candidate string, around array<string>, label int")
+    assert secret_scan.scan(empty, none).collect() == []
+    made_up = spark.createDataFrame([(1, "token = " + "0a1b2c3d4e" * 4, "host")], "doc_id long, text string, source string")
+    assert [(r.probability, r.is_secret) for r in secret_scan.scan(made_up, none).collect()] == [(None, None)]
