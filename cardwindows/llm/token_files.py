@@ -1,11 +1,13 @@
 """Token ids as binary files with a constant-time index from document key to position.
 
 A shard is three files: ``.ids`` holds the ids of its documents one after
-another as little-endian unsigned 32-bit integers, ``.keys`` their keys in the
-same order, and ``.index`` a minimal perfect hash of the keys.  A lookup hashes
-the key to its slot, compares the fingerprint stored there, and reads the slot's
-range of ``.ids``.  The manifest, a Parquet table, lists the shards in key order.
-Files of failed task attempts are not in it and are never read.
+another as little-endian unsigned integers, of 2 bytes if the vocabulary allows
+and else of 4; ``.keys`` has their keys in the same order, and ``.index`` a minimal
+perfect hash of the keys.  The manifest, a Parquet table, lists the shards in key
+order, each with its last key and the bytes of an id.  A lookup finds the shard by
+that key, hashes the key to its slot, compares the fingerprint stored there, and
+reads the slot's range of ``.ids``.  Files of failed task attempts are not in the
+manifest and are never read.
 """
 
 from __future__ import annotations
@@ -19,17 +21,21 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardwindows.llm.bpe import read_definition
-from cardwindows.llm.units import UnitEncoder
+from cardwindows.llm.units import split_units
 from cardwindows.llm.workers import ship_package
 
 END_ID = 2
 SHARD_TOKENS = 1 << 24
-MANIFEST = "file string, first_hash long, documents long, tokens long, part int, shard int"
+# Text that is encoded at once.
+BLOCK_BYTES = 8 << 20
+MANIFEST = "file string, last_key {key}, id_bytes int, documents long, tokens long, part int, shard int"
 
 
 def store(path: str) -> tuple[fs.FileSystem, str]:
@@ -86,8 +92,9 @@ class PerfectHash:
 class Shard:
     """Keyed access to one shard's ids."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, id_bytes: int):
         self.system, self.path = store(path)
+        self.id_bytes = id_bytes
         with self.system.open_input_file(self.path + ".index") as source:
             saved = np.load(io.BytesIO(source.read()))
         self.starts, self.lengths, self.fingerprints = saved["starts"], saved["lengths"], saved["fingerprints"]
@@ -100,9 +107,10 @@ class Shard:
         return np.where(known, self.starts[slots], 0), np.where(known, self.lengths[slots], -1)
 
     def read(self, start: int, length: int) -> np.ndarray:
-        """``length`` ids from position ``start``."""
+        """``length`` ids from position ``start``, as 32-bit integers."""
         with self.system.open_input_file(self.path + ".ids") as source:
-            return np.frombuffer(source.read_at(4 * length, 4 * start), "<u4")
+            held = source.read_at(self.id_bytes * length, self.id_bytes * start)
+        return np.frombuffer(held, f"<u{self.id_bytes}").astype("<u4")
 
 
 def _fingerprints(hashes: np.ndarray) -> np.ndarray:
@@ -129,35 +137,81 @@ def _write_shard(path: str, payload: list[bytes], hashes: list[np.ndarray], keys
                 out.write(part)
 
 
-@lru_cache(2)
-def _encoder(definition: str) -> UnitEncoder:
-    """Encodes with the tokenizers library; the file must be plain byte-level BPE."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark has a task for each core
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    begins = np.zeros(tokenizer.get_vocab_size(), bool)  # tokens that begin with a space
-    for token, i in tokenizer.get_vocab().items():
-        begins[i] = token[0] == "Ġ"
-    encode = lambda texts: [np.array(e.ids, "<u4") for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def encode_units(units: list[str]) -> list[bytes]:
-        # Units whose only space is their first character are encoded as one text and told apart by their spaces.
-        simple = [k for k, unit in enumerate(units) if unit.rfind(" ") == 0 and len(unit) > 1]
-        packed: list[bytes] = [b""] * len(units)
+class LibraryEncoder:
+    """Encodes texts with the tokenizers library; the file must be plain byte-level BPE.
+
+    The distinct units of a block of texts (see :mod:`cardwindows.llm.units`)
+    are encoded as one long text and told apart by the spaces that they begin
+    with.  Nothing is remembered from block to block.
+    """
+
+    def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark has a task for each core
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.begins = np.zeros(self.tokenizer.get_vocab_size(), bool)  # tokens that begin with a space
+        for token, i in self.tokenizer.get_vocab().items():
+            self.begins[i] = token[0] == "Ġ"
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, np.int32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _units(self, units: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
+        """The ids of all units, each with a space before it, and where in them each unit starts and ends."""
+        spaced = pc.or_(pc.match_substring(units, " "), pc.equal(pc.binary_length(units), 0)).to_numpy(zero_copy_only=False)
+        simple, others = np.flatnonzero(~spaced), np.flatnonzero(spaced)
+        ids, bounds, held = [], np.zeros((len(units), 2), np.int64), 0
         for at in range(0, len(simple), 4096):
             some = simple[at : at + 4096]
-            ids = encode(["".join([units[k] for k in some])])[0]
-            for k, part in zip(some, np.split(ids, np.flatnonzero(begins[ids])[1:]), strict=True):
-                packed[k] = part.tobytes()
-        others = sorted(set(range(len(units))).difference(simple))
-        for k, ids in zip(others, encode([units[k] for k in others])):
-            packed[k] = ids.tobytes()
-        return packed
+            found = self._ids([" " + " ".join(units.take(pa.array(some)).to_pylist())])[0]
+            starts = np.flatnonzero(self.begins[found])
+            bounds[some, 0], bounds[some, 1] = held + starts, held + np.append(starts[1:], len(found))
+            ids.append(found)
+            held += len(found)
+        for k, found in zip(others, self._ids([" " + unit for unit in units.take(pa.array(others)).to_pylist()]), strict=True):
+            bounds[k] = held, held + len(found)
+            ids.append(found)
+            held += len(found)
+        return ids, bounds
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text; null counts as empty."""
+        if not len(texts):
+            return pa.array([], pa.list_(pa.int32()))
+        parts = split_units(texts)
+        offsets, values = parts.offsets.to_numpy() - parts.offsets[0].as_py(), parts.flatten()
+        first = offsets[:-1]  # the first unit of a text has no space before it
+        heads = self._ids(values.take(pa.array(first)).to_pylist())
+        leads = np.zeros(len(values), bool)
+        leads[first] = True
+        coded = pc.if_else(pa.array(leads), pa.scalar(None, values.type), values).dictionary_encode()
+        ids, bounds = self._units(coded.dictionary)
+        which = pc.fill_null(coded.indices, 0).to_numpy().astype(np.int64)
+        which[first] = len(bounds) + np.arange(len(first))
+        ends = sum(map(len, ids)) + np.cumsum([len(x) for x in heads])
+        bounds = np.concatenate([bounds, np.stack([ends - [len(x) for x in heads], ends], axis=1)])
+        starts, lengths = bounds[which, 0], bounds[which, 1] - bounds[which, 0]
+        ends = np.cumsum(lengths)
+        flat = np.concatenate([*ids, *heads])[np.repeat(starts - (ends - lengths), lengths) + np.arange(ends[-1])]
+        return pa.ListArray.from_arrays(pa.array(np.append(0, ends)[offsets], pa.int32()), pa.array(flat, pa.int32()))
+
 
-    return UnitEncoder(encode_units)
+@lru_cache(2)
+def _encoder(definition: str) -> LibraryEncoder:
+    return LibraryEncoder(definition)
+
+
+def _blocks(rows: pa.RecordBatch, most: int) -> Iterator[pa.RecordBatch]:
+    """``rows`` in runs of up to ``most`` bytes of text; a longer text is a run of its own."""
+    size = np.cumsum(pc.fill_null(pc.binary_length(rows["text"]), 0).to_numpy().astype(np.int64))
+    at = 0
+    while at < len(rows):
+        upto = max(at + 1, int(np.searchsorted(size, (size[at - 1] if at else 0) + most, "right")))
+        yield rows.slice(at, upto - at)
+        at = upto
 
 
 def write_token_files(
@@ -168,13 +222,15 @@ def write_token_files(
 
     ``folder`` must be new, and reachable for all executors.  Returns the
     manifest.  Null texts count as empty, and a null key comes first.  A task
-    holds one shard at a time, of ``shard_tokens`` ids and one more batch.
+    holds one shard at a time, of ``shard_tokens`` ids and one more block of
+    texts.  An empty table gives an empty manifest.
     """
     spark = docs.sparkSession
     ship_package(spark)
     definition = spark.sparkContext.broadcast(read_definition(spark, tokenizer))
     system, base = store(folder)
     system.create_dir(base, recursive=True)
+    schema = MANIFEST.format(key=docs.schema[id_col].dataType.simpleString())
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
@@ -185,19 +241,22 @@ def write_token_files(
         def close() -> pa.RecordBatch:
             name = f"{part:05d}-{done:05d}-{uuid.uuid4().hex}"
             _write_shard(f"{folder}/{name}", payload, hashes, keys, lengths)
-            row = {"file": name, "first_hash": int(hashes[0][0]), "documents": sum(map(len, hashes)), "tokens": int(sum(x.sum() for x in lengths)), "part": part, "shard": done}
+            numbers = (id_bytes, sum(map(len, hashes)), int(sum(x.sum() for x in lengths)), part, done)
+            types = (pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.int32())
+            columns = [pa.array([name]), keys[-1].slice(len(keys[-1]) - 1), *(pa.array([n], t) for n, t in zip(numbers, types))]
             for held in (payload, hashes, keys, lengths):
                 held.clear()
-            return pa.RecordBatch.from_pylist([row], pa.schema([("file", pa.string()), *((n, pa.int64()) for n in ("first_hash", "documents", "tokens")), ("part", pa.int32()), ("shard", pa.int32())]))
+            return pa.RecordBatch.from_arrays(columns, ["file", "last_key", "id_bytes", "documents", "tokens", "part", "shard"])
 
+        encoder = _encoder(definition.value)
+        id_bytes = 2 if max(len(encoder.begins), end_id + 1) <= 1 << 16 else 4
         held = 0
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                rows = batch.slice(at, 1000)
-                ids = _encoder(definition.value).encode(rows["text"])
-                ends = ids.offsets.to_numpy()[1:] - ids.offsets[0].as_py()
-                flat = np.insert(ids.flatten().to_numpy(), ends, end_id)
-                payload.append(flat.astype("<u4").tobytes())
+            for rows in _blocks(batch, min(BLOCK_BYTES, shard_tokens)):
+                ids = encoder.encode(rows["text"])
+                ends = ids.offsets.to_numpy()[1:]
+                flat = np.insert(ids.values.to_numpy(), ends, end_id)
+                payload.append(flat.astype(f"<u{id_bytes}").tobytes())
                 hashes.append(rows["hash"].to_numpy())
                 keys.append(rows["key"])
                 lengths.append(np.diff(ends, prepend=0).astype(np.int64) + 1)
@@ -209,7 +268,7 @@ def write_token_files(
             yield close()
 
     rows = docs.select(F.col(id_col).alias("key"), F.xxhash64(id_col).alias("hash"), F.col(text_col).alias("text"))
-    written = rows.repartitionByRange("key").sortWithinPartitions("key").mapInArrow(write, MANIFEST)
+    written = rows.repartitionByRange("key").sortWithinPartitions("key").mapInArrow(write, schema)
     written.write.parquet(f"{folder}/manifest")
     return read_manifest(spark, folder)
 
@@ -227,12 +286,12 @@ def read_documents(spark: SparkSession, folder: str, key_type: str = "bigint") -
     are read at their own place.  ``start`` counts ids from the first shard.
     """
     ship_package(spark)
-    shards = read_manifest(spark, folder).select("file", "start")
+    shards = read_manifest(spark, folder).select("file", "id_bytes", "start")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                shard = Shard(f"{folder}/{row['file']}")
+                shard = Shard(f"{folder}/{row['file']}", row["id_bytes"])
                 with shard.system.open_input_stream(shard.path + ".keys") as source:
                     keys = pa.ipc.open_stream(source).read_all().combine_chunks()
                 starts, lengths = shard.find(keys["hash"].to_numpy())
@@ -249,3 +308,52 @@ def read_documents(spark: SparkSession, folder: str, key_type: str = "bigint") -
 
     tasks = max(1, min(shards.count(), 100_000))
     return shards.repartition(tasks, "file").mapInArrow(read, f"key {key_type}, start long, n_tokens long, ids_crc32 long")
+
+
+@lru_cache(2)
+def _shards(folder: str) -> tuple[pa.Table, int, np.ndarray]:
+    """The manifest's rows in key order, how many shards end with a null key, and the last keys of the others."""
+    system, base = store(folder)
+    shards = pq.read_table(f"{base}/manifest", filesystem=system).sort_by([("part", "ascending"), ("shard", "ascending")])
+    last = shards["last_key"]
+    return shards, last.null_count, last.drop_null().to_numpy()
+
+
+def find_documents(wanted: DataFrame, folder: str, key_col: str = "key") -> DataFrame:
+    """The ids of the documents with the given keys: (key, ids); null ids where no document has the key.
+
+    Keys must have the type they were written with.  The last keys of the
+    shards lead to the one shard that can hold a key, and its index to the
+    place; only the wanted ids are read.  Repeated keys are answered each time,
+    with the first document of that key.  Each worker holds the manifest, one
+    small row for every ``shard_tokens`` ids.
+    """
+    ship_package(wanted.sparkSession)
+    key_type = wanted.schema[key_col].dataType.simpleString()
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shards, nulls, last = _shards(folder)
+        for batch in batches:
+            keys = batch["key"]
+            place = np.zeros(len(keys), np.int64)  # null keys stand in the first shard
+            known = keys.is_valid().to_numpy(zero_copy_only=False)
+            place[known] = nulls + np.searchsorted(last, keys.drop_null().to_numpy(zero_copy_only=False))
+            at = pa.array(place, mask=place >= len(shards))
+            found = [shards[name].combine_chunks().take(at) for name in ("file", "id_bytes")]
+            yield pa.RecordBatch.from_arrays([keys, batch["hash"], *found], ["key", "hash", "file", "id_bytes"])
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard, opened = None, None
+        for batch in batches:
+            ids = []
+            for key_hash, file, id_bytes in zip(*(batch[name].to_pylist() for name in ("hash", "file", "id_bytes"))):
+                if file != opened:
+                    shard, opened = file and Shard(f"{folder}/{file}", id_bytes), file
+                start, length = shard.find(np.array([key_hash])) if shard else ([0], [-1])
+                ids.append(shard.read(int(start[0]), int(length[0])).astype(np.int32) if length[0] >= 0 else None)
+            yield pa.RecordBatch.from_arrays([batch["key"], pa.array(ids, pa.list_(pa.int32()))], ["key", "ids"])
+
+    keys = wanted.select(F.col(key_col).alias("key"), F.xxhash64(key_col).alias("hash"))
+    routed = keys.mapInArrow(route, f"key {key_type}, hash long, file string, id_bytes int")
+    # By shard and key, so that a task opens few shards and one shard's keys can be spread over tasks.
+    return routed.repartitionByRange("file", "hash").sortWithinPartitions("file").mapInArrow(fetch, f"key {key_type}, ids array<int>")

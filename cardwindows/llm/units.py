@@ -19,10 +19,24 @@ BORDER = re.compile(r" (?=\S)")
 LONGER_RUN = r" (?:[\s\pZ\x{0B}\x{1C}-\x{1F}\x{85}]|$)"
 # Units that a worker remembers between batches.
 MAX_UNITS = 150_000
+# Longer units (characters) are not remembered: texts without spaces would fill the memory with them.
+MAX_UNIT = 64
 # Texts encoded at once.
 BLOCK = 1000
 
 
+def split_units(texts: pa.Array) -> pa.ListArray:
+    """The units of each text, without the spaces at which it was cut; a null or empty text is one empty unit."""
+    texts = pc.fill_null(texts, "")
+    longer = pc.match_substring_regex(texts, LONGER_RUN).to_numpy(zero_copy_only=False)
+    plain, others = np.flatnonzero(~longer), np.flatnonzero(longer)
+    if not len(others):
+        return pc.split_pattern(texts, " ")
+    cut = pa.array([BORDER.split(text) for text in texts.take(pa.array(others)).to_pylist()], pa.list_(pa.string()))
+    both = pa.concat_arrays([pc.split_pattern(texts.take(pa.array(plain)), " "), cut])
+    return both.take(pa.array(np.argsort(np.concatenate([plain, others]))))
+
+
 class UnitEncoder:
     """Encodes texts with ``encode_units``: strings in, and the ids of each out as packed unsigned 32-bit integers."""
 
@@ -35,8 +49,9 @@ class UnitEncoder:
         new = [unit for unit in units if unit not in self.known]
         if len(self.known) + len(new) > self.max_units:  # keep what this batch uses
             self.known = {unit: self.known[unit] for unit in units if unit in self.known}
-        self.known.update(zip(new, self.encode_units([" " + unit for unit in new])))
-        return [self.known[unit] for unit in units]
+        coded = dict(zip(new, self.encode_units([" " + unit for unit in new])))
+        self.known.update((unit, ids) for unit, ids in coded.items() if len(unit) <= MAX_UNIT)
+        return [coded[unit] if unit in coded else self.known[unit] for unit in units]
 
     def _encode_parts(self, parts: pa.ListArray) -> pa.ListArray:
         offsets = parts.offsets.to_numpy() - parts.offsets[0].as_py()
@@ -56,19 +71,11 @@ class UnitEncoder:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text, as lists of 32-bit integers; null counts as empty."""
-        blocks = [self._encode_block(pc.fill_null(texts[k : k + BLOCK], "")) for k in range(0, len(texts), BLOCK)]
+        blocks = [self._encode_block(texts[k : k + BLOCK]) for k in range(0, len(texts), BLOCK)]
         ids = pa.concat_arrays(blocks) if blocks else pa.array([], pa.list_(pa.int32()))
         del blocks
         pa.default_memory_pool().release_unused()  # the other workers of the executor need it
         return ids
 
     def _encode_block(self, texts: pa.Array) -> pa.ListArray:
-        longer = pc.match_substring_regex(texts, LONGER_RUN).to_numpy(zero_copy_only=False)
-        plain, others = np.flatnonzero(~longer), np.flatnonzero(longer)
-        done = []
-        if len(plain):
-            done.append(self._encode_parts(pc.split_pattern(texts.take(pa.array(plain)), " ")))
-        if len(others):
-            cut = [BORDER.split(text) for text in texts.take(pa.array(others)).to_pylist()]
-            done.append(self._encode_parts(pa.array(cut, pa.list_(pa.string()))))
-        return pa.concat_arrays(done).take(pa.array(np.argsort(np.concatenate([plain, others]))))
+        return self._encode_parts(split_units(texts))

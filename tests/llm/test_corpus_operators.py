@@ -18,6 +18,7 @@ from cardwindows.llm import (
     bpe, chat_trees, exact_dedup, quality_classifier, quality_rules, secret_scan, simhash_dedup, source_mixing, token_files, toxicity,
 )
 from cardwindows.llm.components import components
+from cardwindows.llm.units import UnitEncoder
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, id string, row string, kept string"
@@ -249,10 +250,37 @@ def test_token_files(spark, docs, texts, tmp_path):
         ids = np.array([*library.encode(text or "", add_special_tokens=False).ids, 2], "<u4")
         assert found[i] == (start, len(ids), zlib.crc32(ids.tobytes()))
         start += len(ids)
-    shard = token_files.Shard(f"{folder}/{manifest[0].file}")
+    shard = token_files.Shard(f"{folder}/{manifest[0].file}", manifest[0].id_bytes)
     assert shard.find(np.array([12345], np.int64))[1].tolist() == [-1]  # a key that is not there
 
 
+def test_documents_are_found_by_key_across_shards(spark, empty, tmp_path):
+    from tokenizers import Tokenizer
+
+    library, rnd = Tokenizer.from_file(TOKENIZER), random.Random(8)
+    texts = {f"k{k:03d}": draw_text(rnd, 40) for k in range(300)} | {None: "without a key"}
+    docs = spark.createDataFrame([*texts.items(), ("k007", texts["k007"])], "name string, text string")
+    folder = str(tmp_path / "files")
+    manifest = token_files.write_token_files(docs, folder, TOKENIZER, id_col="name", shard_tokens=5000)
+    assert manifest.count() > 3 and {r.id_bytes for r in manifest.collect()} == {2}
+    wanted = [*texts, "k007", "a", "k0071", "z"]
+    found = token_files.find_documents(spark.createDataFrame([(k,) for k in wanted], "key string"), folder).collect()
+    expected = {k: [*library.encode(t, add_special_tokens=False).ids, 2] for k, t in texts.items()}
+    assert Counter(r.key for r in found) == Counter(wanted)
+    assert all(r.ids == expected.get(r.key) for r in found)
+    nothing = str(tmp_path / "nothing")
+    assert token_files.write_token_files(empty, nothing, TOKENIZER).count() == 0
+    assert token_files.read_documents(spark, nothing).count() == 0
+    assert [r.ids for r in token_files.find_documents(spark.createDataFrame([(1,)], "key long"), nothing).collect()] == [None]
+
+
+def test_long_units_are_not_remembered():
+    encoder = UnitEncoder(lambda units: [np.frombuffer(unit.encode(), np.uint8).astype("<u4").tobytes() for unit in units])
+    texts = pa.array([f"a {'漢' * 5000}{k} b" for k in range(200)])
+    assert encoder.encode(texts).to_pylist() == [list(text.encode()) for text in texts.to_pylist()]
+    assert max(map(len, encoder.known)) == 1
+
+
 def test_perfect_hash_gives_each_key_its_own_slot():
     keys = np.random.default_rng(0).integers(-(2**63), 2**63 - 1, 50_000)
     assert sorted(token_files.PerfectHash.build(keys).slots(keys).tolist()) == list(range(len(keys)))
