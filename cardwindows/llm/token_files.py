@@ -142,7 +142,7 @@ class LibraryEncoder:
 
     The distinct units of a block of texts (see :mod:`cardwindows.llm.units`)
     are encoded as one long text and told apart by the spaces that they begin
-    with.  Nothing is remembered from block to block.
+    with.  The units of the block before are remembered, and no others.
     """
 
     def __init__(self, definition: str):
@@ -155,6 +155,7 @@ class LibraryEncoder:
         self.begins = np.zeros(self.tokenizer.get_vocab_size(), bool)  # tokens that begin with a space
         for token, i in self.tokenizer.get_vocab().items():
             self.begins[i] = token[0] == "Ġ"
+        self.known = pa.array([], pa.string()), np.zeros(0, np.int32), np.zeros(1, np.int64)
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, np.int32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -188,15 +189,33 @@ class LibraryEncoder:
         leads = np.zeros(len(values), bool)
         leads[first] = True
         coded = pc.if_else(pa.array(leads), pa.scalar(None, values.type), values).dictionary_encode()
-        ids, bounds = self._units(coded.dictionary)
+        unit_ids, borders = self._known_or_new(coded.dictionary)
+        borders = np.append(borders, borders[-1] + np.cumsum([len(x) for x in heads]))
         which = pc.fill_null(coded.indices, 0).to_numpy().astype(np.int64)
-        which[first] = len(bounds) + np.arange(len(first))
-        ends = sum(map(len, ids)) + np.cumsum([len(x) for x in heads])
-        bounds = np.concatenate([bounds, np.stack([ends - [len(x) for x in heads], ends], axis=1)])
-        starts, lengths = bounds[which, 0], bounds[which, 1] - bounds[which, 0]
-        ends = np.cumsum(lengths)
-        flat = np.concatenate([*ids, *heads])[np.repeat(starts - (ends - lengths), lengths) + np.arange(ends[-1])]
-        return pa.ListArray.from_arrays(pa.array(np.append(0, ends)[offsets], pa.int32()), pa.array(flat, pa.int32()))
+        which[first] = len(coded.dictionary) + np.arange(len(first))
+        ids, ends = _gathered(np.concatenate([unit_ids, *heads]), borders[which], borders[which + 1])
+        return pa.ListArray.from_arrays(pa.array(ends[offsets], pa.int32()), pa.array(ids, pa.int32()))
+
+    def _known_or_new(self, units: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of distinct units, one after another, and the borders between them."""
+        known, ids, borders = self.known
+        place = pc.index_in(units, value_set=known)
+        new = np.flatnonzero(place.is_null().to_numpy(zero_copy_only=False))
+        place = pc.fill_null(place, 0).to_numpy()
+        bounds = np.zeros((len(units), 2), np.int64)
+        if len(known):
+            bounds[:, 0], bounds[:, 1] = borders[place], borders[place + 1]
+        found, bounds[new] = self._units(units.take(pa.array(new)))
+        bounds[new] += len(ids)
+        ids, borders = _gathered(np.concatenate([ids, *found]), bounds[:, 0], bounds[:, 1])
+        self.known = units, ids, borders
+        return ids, borders
+
+
+def _gathered(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The given ranges of ``values`` one after another, and the borders between them."""
+    borders = np.append(0, np.cumsum(ends - starts))
+    return values[np.repeat(starts - borders[:-1], ends - starts) + np.arange(borders[-1])], borders
 
 
 @lru_cache(2)
