@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardwindows.config import DEFAULT_SPEC, IndexSpec
-from cardwindows.operators import cleaning, ids, index, publish, trailing
+from cardwindows.operators import cleaning, ids, index, linked_cards, publish, trailing
 from cardwindows.sources.tables import events_as_transactions as map_events
 from cardwindows.sources.kafka import write_records, write_records_to_folder
 from cardwindows.sources.tables import read_landed, table_path
@@ -59,6 +59,11 @@ def account_window_index(spark: SparkSession, folder: str) -> DataFrame:
     return index.card_index(landed(spark, folder), IndexSpec(key="account_id"))
 
 
+def linked_cards_index(spark: SparkSession, folder: str) -> DataFrame:
+    """The same 3-day index over all cards that belong together through shared accounts."""
+    return linked_cards.linked_cards_index(landed(spark, folder))
+
+
 def window_assign(spark: SparkSession, folder: str) -> DataFrame:
     """Each transaction's epoch ms and the bounds of its 3-day window."""
     return index.window_assignment(landed(spark, folder))

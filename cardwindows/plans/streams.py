@@ -26,7 +26,7 @@ from cardwindows.plans.landed import landed, write_index_records
 from cardwindows.operators.partition_watermarks import MICRO_BATCHES, with_progress_step
 from cardwindows.session import make_folder, run_folder
 from cardwindows.sources.tables import read_records, stream_landed, stream_records, table_path
-from cardwindows.streaming import job, sinks, topic_job
+from cardwindows.streaming import connectors, job, rescale, sinks, topic_job
 
 log = logging.getLogger(__name__)
 
@@ -140,6 +140,57 @@ def card_index_resume(spark: SparkSession, folder: str, stop_after_load: int | N
     return replay_table(spark, folder, "card_index_resume", stop_after_load=stop_after_load).read(spark, WIDE_SCHEMA)
 
 
+def card_index_rescale(spark: SparkSession, folder: str, partitions: tuple[int, int] = (2, 8)) -> DataFrame:
+    """The stream stopped halfway through the loads and continued by a job with more state partitions.
+
+    The second job starts from the first one's open totals and reads only the
+    remaining loads.  ``job`` tells which of them closed a window.
+    """
+    table, work = landed(spark, folder), run_folder(spark, "card_index_rescale")
+    half = int(table.agg(F.max("load_id")).first()[0] or 0) // 2
+    staged = job.stage_steps(table, work, stop_after_load=half)
+    steps = job.load_ids(spark.read.parquet(staged), "arrival")
+    before, after = [s for s in steps if s < job.RESUMED], [s for s in steps if s >= job.RESUMED]
+    first = job.replay_loads(spark, staged, before, os.path.join(work, "first"), partitions=partitions[0])
+    closed = first.read(spark, WIDE_SCHEMA).withColumn("job", F.lit(1))
+    second_work = os.path.join(work, "second")
+    second, index_of = rescale.take_over(spark, first.checkpoint, second_work, partitions[1]) if before else (None, None)
+    second = job.replay_loads(spark, staged, after, second_work, result=second, partitions=partitions[1], index=index_of)
+    return closed.unionByName(second.read(spark, WIDE_SCHEMA).withColumn("job", F.lit(2)))
+
+
+def card_index_connector_job(spark: SparkSession, folder: str, stop_after: int | None = None) -> DataFrame:
+    """The index between a source and a sink of the Python data source interface; open windows are published at the end.
+
+    With ``stop_after`` the job is stopped after so many arrivals and started
+    again, which changes nothing.
+    """
+    work = run_folder(spark, "card_index_connector_job")
+    staged = job.stage_steps(landed(spark, folder), work)
+    table = spark.read.parquet(staged)
+    arrivals, checkpoint, sink = (os.path.join(work, name) for name in ("arrivals", "checkpoint", "indexes"))
+    make_folder(spark, arrivals)
+    spark.dataSource.register(connectors.StepFolder)
+    spark.dataSource.register(connectors.StepRecords)
+    steps, parts = job.load_ids(table, "arrival"), job.state_partitions_for(spark, table.count())
+    txns = spark.readStream.format("transaction_steps").load(arrivals)
+    begin = lambda: connectors.start(txns, "index_steps", {"path": sink}, checkpoint, partitions=parts)
+    if not steps:
+        return spark.createDataFrame([], WIDE_SCHEMA)
+    running = begin()
+    try:
+        for number, step in enumerate(steps):
+            if number == stop_after:
+                running.stop()
+                running = begin()
+            job.arrive(spark, staged, arrivals, step)
+            running.processAllAvailable()
+    finally:
+        running.stop()
+    connectors.publish_open_windows(spark, "index_steps", {"path": sink}, checkpoint)
+    return connectors.visible_records(spark, sink, WIDE_SCHEMA)
+
+
 def stream_first_txn(spark: SparkSession, folder: str) -> DataFrame:
     """For each window the stream emits, the first counted transaction to arrive, with the totals."""
     result = replay_table(spark, folder, "stream_first_txn", first_by="ingest_seq")

@@ -225,6 +225,7 @@ def replay_loads(
     record_sinks: list[BatchFn] | None = None,
     result: ReplayResult | None = None,
     partitions: int | None = None,
+    index: Callable[[], DataFrame] | None = None,
 ) -> ReplayResult:
     """Feed ``loads`` (or steps) to the index stream, one micro-batch each, then flush closed windows.
 
@@ -236,9 +237,11 @@ def replay_loads(
     time seen, emitting every window it closes.  State,
     watermark and output live in the checkpoint, so calling this again with
     later loads resumes the stream.  ``partitions`` sets the state
-    partitions of a new checkpoint.
+    partitions of a new checkpoint.  ``index`` gives the index stream over
+    ``work/arrivals``, if it is another than :func:`index_stream`.
     """
     arrivals = os.path.join(work, "arrivals")
+    index = index or (lambda: index_stream(stream_arrivals(spark, arrivals), spec, first_by))
     result = result or ReplayResult(
         output=os.path.join(work, "output"), checkpoint=os.path.join(work, "checkpoint"), loads=[]
     )
@@ -249,9 +252,8 @@ def replay_loads(
     if len(loads) > 1:
         # The file source needs its folder to exist before the query starts.
         arrive(spark, staged_path, arrivals, loads[0])
-        index = index_stream(stream_arrivals(spark, arrivals), spec, first_by)
         query = start_index_query(
-            index, result.checkpoint, sink, processing_time="0 seconds", partitions=partitions, no_data_batches=False
+            index(), result.checkpoint, sink, processing_time="0 seconds", partitions=partitions, no_data_batches=False
         )
         try:
             query.processAllAvailable()
@@ -264,8 +266,7 @@ def replay_loads(
     # The last load arrives in an availableNow run, whose trailing
     # watermark-only micro-batch emits every window the loads closed.
     arrive(spark, staged_path, arrivals, loads[-1])
-    index = index_stream(stream_arrivals(spark, arrivals), spec, first_by)
-    last = start_index_query(index, result.checkpoint, sink, available_now=True, partitions=partitions)
+    last = start_index_query(index(), result.checkpoint, sink, available_now=True, partitions=partitions)
     last.awaitTermination()
     progress += json_progress(last)
     result.rows_dropped += dropped_rows(progress)
