@@ -51,16 +51,21 @@ def water_fill(sources: DataFrame, total: float, max_epochs: float) -> DataFrame
     )
 
 
-def _sampled(docs: DataFrame, weights, share_of_total: float, max_epochs: float, seed: int) -> DataFrame:
-    """``docs`` (id, source_key, size, ...) with source_size, target, whole repetitions and words of the last one."""
-    # A seeded hash orders the documents of a source; equal ids share a place.
-    draw = F.xxhash64(F.lit(seed), F.col("id"))
-    docs = docs.withColumn("draw", draw).withColumn("slot", F.pmod("draw", F.lit(SLOTS)).cast("int"))
-    slots = stored(docs.groupBy("source_key", "slot").agg(F.sum("size").alias("slot_size")), "mix-slots")
-    sizes = slots.groupBy("source_key").agg(F.sum("slot_size").alias("source_size"))
-    total = sizes.agg(F.sum("source_size")).first()[0] or 0
+def _drawn(docs: DataFrame, id_col: str, text_col: str, source_col: str, seed: int, *others: Column) -> DataFrame:
+    """(source_key, size, slot, draw, ...): a seeded hash orders the documents of a source; equal rows share a place."""
+    draw = F.xxhash64(F.lit(seed), docs[id_col], docs[text_col])
+    return docs.select(*others, docs[source_col].alias("source_key"), word_count(docs[text_col]).alias("size"), draw.alias("draw")).withColumn(
+        "slot", F.pmod("draw", F.lit(SLOTS)).cast("int")
+    )
+
+
+def _source_plan(sizes: DataFrame, weights, share_of_total: float, max_epochs: float) -> DataFrame:
+    """For each source (of): source_size, target, whole repetitions, and the place up to which documents are taken once more."""
+    slots = stored(sizes.groupBy("source_key", "slot").agg(F.sum("size").alias("slot_size")), "mix-slots")
+    totals = slots.groupBy("source_key").agg(F.sum("slot_size").alias("source_size"))
+    total = totals.agg(F.sum("source_size")).first()[0] or 0
     plan = (
-        water_fill(weights(sizes), float(total) * share_of_total, max_epochs)
+        water_fill(weights(totals), float(total) * share_of_total, max_epochs)
         .withColumn("repeats", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0))
         .withColumn("extra", F.round(F.col("target") - F.col("repeats") * F.col("source_size")).cast("long"))
     )
@@ -73,24 +78,29 @@ def _sampled(docs: DataFrame, weights, share_of_total: float, max_epochs: float,
         .where("before <= extra AND before + slot_size > extra")
         .select(F.col("source_key").alias("ending"), F.col("slot").alias("end_slot"), F.expr("extra - before").alias("end_words"))
     )
-    plan = stored(
-        plan.join(ends, F.col("of").eqNullSafe(F.col("ending")), "left").select(
-            "of", "source_size", "target", "repeats",
-            F.coalesce("end_slot", F.lit(SLOTS)).alias("end_slot"),
-            F.coalesce("end_words", F.lit(0)).alias("end_words"),
-        ),
-        "mix-plan",
-    )
-    joined = docs.join(plan, F.col("source_key").eqNullSafe(F.col("of")))
-    outside = joined.where("slot <> end_slot").withColumn("part", F.when(F.col("slot") < F.col("end_slot"), F.col("size")).otherwise(F.lit(0)))
-    place = Window.partitionBy("of").orderBy("draw", "id", "size").rowsBetween(Window.unboundedPreceding, 0)
-    inside = (
-        joined.where("slot = end_slot")
+    ends = stored(ends, "mix-ends")
+    # In that slot, the document at which the target is reached is taken if that comes nearer to it.
+    place = Window.partitionBy("ending").orderBy("draw")
+    last = (
+        sizes.join(ends, F.col("source_key").eqNullSafe(F.col("ending")) & (F.col("slot") == F.col("end_slot")))
+        .groupBy("ending", "draw", "end_words").agg(F.sum("size").alias("size"))
         .withColumn("upto", F.sum("size").over(place))
-        .withColumn("part", F.greatest(F.lit(0), F.least(F.col("size"), F.col("end_words") - F.col("upto") + F.col("size"))))
-        .drop("upto")
+        .where("2 * upto - size <= 2 * end_words")
+        .groupBy(F.col("ending").alias("last_of")).agg(F.max("draw").alias("end_draw"))
     )
-    return outside.unionByName(inside)
+    return stored(
+        plan.join(ends, F.col("of").eqNullSafe(F.col("ending")), "left")
+        .join(last, F.col("of").eqNullSafe(F.col("last_of")) & F.col("end_slot").isNotNull(), "left")
+        .select("of", "source_size", "target", "repeats", F.coalesce("end_slot", F.lit(SLOTS)).alias("end_slot"), "end_draw"),
+        "mix-plan",
+    )
+
+
+def _with_times(drawn: DataFrame, plan: DataFrame) -> DataFrame:
+    """``drawn`` with the plan of its source and ``times``: how often each document is taken."""
+    again = (F.col("slot") < F.col("end_slot")) | ((F.col("slot") == F.col("end_slot")) & (F.col("draw") <= F.col("end_draw")))
+    joined = drawn.join(plan, F.col("source_key").eqNullSafe(F.col("of")))
+    return joined.withColumn("times", (F.col("repeats") + F.when(again, 1).otherwise(0)).cast("int"))
 
 
 def cycle_weights(cycle: tuple[float, ...] = (3, 1, 2)):
@@ -118,18 +128,16 @@ def mixing_plan(
     ``weights`` adds a column ``weight`` to a table of (source_key,
     source_size).  The mix aims at ``share_of_total`` of all words.  Each
     document of a source is taken as many whole times as the target allows; a
-    seeded random part of the source is taken once more, and the last document
-    of that part is cut where the target is reached, so a source misses its
-    target by less than a word.  Null texts have size 0 and are taken 0 times;
-    a null source is a source of its own.  Reruns agree whatever the
-    partitioning.
+    seeded random part of the source is taken once more.  Documents stay
+    whole: the last one of that part is taken if this brings the source nearer
+    to its target, so it misses it by half a document at most.  Rows that repeat
+    an id and its text are taken together.  Null texts have size 0 and add
+    nothing; a null source is a source of its own; an empty table gives an empty
+    plan.  Reruns agree whatever the partitioning.
     """
-    sizes = stored(
-        docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source_key"), word_count(F.col(text_col)).alias("size")),
-        "mix-sizes",
-    )
-    taken = (F.col("repeats") * F.col("size") + F.col("part")).cast("long").alias("taken")
-    return _sampled(sizes, weights, share_of_total, max_epochs, seed).select(
+    drawn = stored(_drawn(docs, id_col, text_col, source_col, seed, docs[id_col].alias("id")), "mix-sizes")
+    taken = (F.col("times") * F.col("size")).cast("long").alias("taken")
+    return _with_times(drawn, _source_plan(drawn, weights, share_of_total, max_epochs)).select(
         F.col("id").alias(id_col), "size", "source_size", "target", taken
     )
 
@@ -144,20 +152,13 @@ def mix(
     max_epochs: float = 2.0,
     seed: int = 42,
 ) -> DataFrame:
-    """The mixed corpus: rows of ``docs``, each as often as ``mixing_plan`` takes it.
+    """The mixed corpus: rows of ``docs``, unchanged, each as often as ``mixing_plan`` takes it.
 
-    A document cut at the end of its source's sample appears with the words
-    that were taken; every other copy is whole.
+    Sizes alone decide; the texts are only read again to be repeated.
+    Documents without words are left out.
     """
-    rows = docs.select(
-        whole_row(docs), docs[id_col].alias("id"), docs[source_col].alias("source_key"), word_count(docs[text_col]).alias("size")
-    )
-    mixed = _sampled(rows, weights, share_of_total, max_epochs, seed)
-    copies = F.array_repeat(F.col("size"), F.col("repeats").cast("int"))
-    copies = F.when(F.col("part") > 0, F.concat(copies, F.array(F.col("part").cast("long")))).otherwise(copies)
-    mixed = mixed.where("size > 0").withColumn("words", F.explode(copies))
-    pieces = F.split(F.col(f"row.`{text_col}`"), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
-    first = F.when(F.trim(pieces[0]).rlike(WORD), 0).otherwise(1)
-    cut = F.array_join(F.slice(pieces, F.lit(1), (F.col("words") + first).cast("int")), "")
-    text = F.when(F.col("words") < F.col("size"), cut).otherwise(F.col(f"row.`{text_col}`"))
-    return mixed.select(*[text.alias(c) if c == text_col else F.col(f"row.`{c}`").alias(c) for c in docs.columns])
+    sizes = stored(_drawn(docs, id_col, text_col, source_col, seed), "mix-sizes")
+    plan = _source_plan(sizes, weights, share_of_total, max_epochs)
+    rows = _with_times(_drawn(docs, id_col, text_col, source_col, seed, whole_row(docs)), plan).where("size > 0 AND times > 0")
+    copies = rows.select("row", F.explode(F.sequence(F.lit(1), "times")))
+    return copies.select(*[F.col(f"row.`{c}`").alias(c) for c in docs.columns])

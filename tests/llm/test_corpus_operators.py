@@ -204,16 +204,21 @@ def test_water_filling(spark):
 def test_mix_meets_its_targets(docs, texts, empty):
     plan = source_mixing.mixing_plan(docs).collect()
     source = {r.doc_id: r.source for r in docs.collect()}
-    sizes, taken = Counter(), Counter()
+    sizes, taken, longest = Counter(), Counter(), Counter()
     for r in plan:
         assert r.size == len(re.findall("[^\x20\x09-\x0D]+", texts[r.doc_id] or "")) and 0 <= r.taken <= 2 * r.size
         sizes[source[r.doc_id]] += r.size
         taken[source[r.doc_id]] += r.taken
-    assert all(r.source_size == sizes[source[r.doc_id]] and abs(taken[source[r.doc_id]] - r.target) <= 1 for r in plan)
+        longest[source[r.doc_id]] = max(longest[source[r.doc_id]], r.size)
+        assert r.taken in (0, r.size, 2 * r.size)
+    for r in plan:
+        assert r.source_size == sizes[source[r.doc_id]]
+        assert abs(taken[source[r.doc_id]] - r.target) <= longest[source[r.doc_id]] / 2 + 1
     assert sorted(plan) == sorted(source_mixing.mixing_plan(docs.repartition(7)).collect())
     mixed = source_mixing.mix(docs)
     words = Counter()
     for r in mixed.collect():
+        assert r.text == texts[r.doc_id]
         words[r.doc_id] += len(re.findall("[^\x20\x09-\x0D]+", r.text))
     assert mixed.columns == docs.columns and words == {r.doc_id: r.taken for r in plan if r.taken}
     assert source_mixing.mixing_plan(empty).count() == 0
