@@ -13,11 +13,17 @@ Only marks that several different texts hold are looked at, and the contexts of
 one mark are sorted together.  Marks that very many texts hold are too much for
 one task: the strings of their distinct contexts are compared in a shuffle.
 
+The larger a corpus, the more of its marks are shared, until the contexts take
+several times the space of the texts.  Marks are therefore worked off in parts,
+each with contexts of about the size of the compressed texts.
+
 Copies of a whole text are judged once.  Each later copy goes altogether.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 import zstandard
@@ -38,6 +44,8 @@ SORTED_TOGETHER = 48
 BLOCK = 1 << 18
 # Texts with the same mark whose contexts are sorted in one task.
 MAX_HOLDERS = 5000
+# Bytes that a context takes in a shuffle.
+CONTEXT_BYTES = 72
 # Bytes sorted at once.
 SORTED_BYTES = 1 << 22
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -162,18 +170,20 @@ def _shared_marks(rows: DataFrame, length: int) -> DataFrame:
 def _texts(rows: DataFrame, length: int, max_holders: int) -> DataFrame:
     """Each distinct text's key, a number for it, its first document, and its shared marks: those of few texts and the crowded ones."""
     held = _shared_marks(rows, length)
-    crowds = held.groupBy("mark").agg(F.count("*").alias("holders")).where(F.col("holders") > max_holders).select("mark", F.lit(True).alias("crowd"))
+    crowds = held.groupBy("mark").agg(F.count("*").alias("holders")).where(F.col("holders") > max_holders)
+    crowds = stored(crowds.select("mark", F.lit(True).alias("crowd")), "crowded-marks")
     lists = held.join(crowds, "mark", "left").groupBy("print").agg(
         F.collect_set(F.when(F.col("crowd").isNull(), F.col("mark"))).alias("few"), F.collect_set(F.when(F.col("crowd"), F.col("mark"))).alias("crowded")
     )
     firsts = rows.groupBy(*TEXT_KEY).agg(F.min("number").alias("first_number"))
     texts = stored(firsts.join(lists, "print", "left").withColumn("uid", F.monotonically_increasing_id()), "distinct-texts")
     discard(held)
+    discard(crowds)
     return texts
 
 
-def _contexts(placed: DataFrame, which: str, length: int) -> DataFrame:
-    """(uid, number, mark, start, context) for the marks that column ``which`` lists, in the first document of each text."""
+def _contexts(firsts: DataFrame, which: str, length: int) -> DataFrame:
+    """(uid, number, mark, start, context) for the marks that column ``which`` lists."""
 
     def cut_out(batches):
         for batch in batches:
@@ -181,19 +191,17 @@ def _contexts(placed: DataFrame, which: str, length: int) -> DataFrame:
             mark, start, strings = marks(data, bounds, length)
             holder = np.searchsorted(bounds, start, "right") - 1
             listed = batch.column(which)
-            first = batch.column("number").to_numpy() == batch.column("first_number").to_numpy()
             owner = np.repeat(np.arange(len(listed)), listed.value_lengths().to_numpy(zero_copy_only=False))
             # Marks are looked up together with their text; a rare mix-up only adds a context.
             turn = lambda marks, holders: marks.view(np.uint64) + holders.astype(np.uint64) * FACTOR
-            kept = np.flatnonzero(first[holder] & np.isin(turn(mark, holder), turn(listed.flatten().to_numpy(), owner)))
+            kept = np.flatnonzero(np.isin(turn(mark, holder), turn(listed.flatten().to_numpy(), owner)))
             start, holder, sizes = start[kept], holder[kept], strings[kept] + length - 1
             offsets = np.r_[0, np.cumsum(sizes)].astype(np.int32)
             context = pa.Array.from_buffers(pa.binary(), len(kept), [None, pa.py_buffer(offsets), pa.py_buffer(data[ranges(start, sizes)])])
             keys = [batch.column(name).take(pa.array(holder)) for name in ("uid", "number")]
             yield pa.RecordBatch.from_arrays([*keys, pa.array(mark[kept]), pa.array(start - bounds[holder]), context], ["uid", "number", "mark", "start", "context"])
 
-    # Later copies are passed over above: as a filter, that would become part of the join and shuffle the texts again.
-    return placed.where(F.size(which) > 0).mapInArrow(cut_out, "uid long, number long, mark long, start long, context binary")
+    return firsts.select("uid", "number", "text", which).where(F.size(which) > 0).mapInArrow(cut_out, "uid long, number long, mark long, start long, context binary")
 
 
 def equal_strings(contexts: list[bytes], groups: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -324,6 +332,21 @@ def _runs_of_crowds(contexts: DataFrame, length: int) -> DataFrame:
     return earlier.select("uid", (F.col("start") + F.col("h.at")).alias("first"), (F.col("start") + F.col("h.at")).alias("last"))
 
 
+def _runs(placed: DataFrame, length: int) -> DataFrame:
+    """Runs of strings that an earlier document holds, as (uid, first, last), found for one part of the marks after the other."""
+    firsts = placed.where(F.col("number") == F.col("first_number"))
+    listed = firsts.where(F.col("few").isNotNull())
+    contexts, size = listed.select(F.sum(F.size("few") + F.size("crowded")), F.sum(F.length("text"))).first()
+    parts = -(-contexts * CONTEXT_BYTES // size) if contexts else 1
+
+    def runs(part: int) -> DataFrame:
+        own = {which: F.filter(which, lambda mark: F.pmod(mark, F.lit(parts)) == part) for which in ("few", "crowded")}
+        few, crowded = (_contexts(firsts.withColumns(own), which, length) for which in own)
+        return stored(_runs_of_few(few, length).unionByName(_runs_of_crowds(crowded, length)), "repeated-runs")
+
+    return reduce(DataFrame.unionByName, [runs(part) for part in range(parts)])
+
+
 def without_repeats(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH, max_holders: int = MAX_HOLDERS
 ) -> DataFrame:
@@ -344,12 +367,10 @@ def without_repeats(
     rows = docs.select(
         docs[id_col].alias("id"), number.alias("number"), F.xxhash64(text).alias("print"), F.xxhash64(F.lit(1), text).alias("check"), text.alias("text")
     )
-    # All that follows reads the texts from the shuffle of this join.
     texts = _texts(rows, length, max_holders)
-    placed = packed_texts(rows).join(texts, TEXT_KEY)
-    runs = _runs_of_few(_contexts(placed, "few", length), length).unionByName(_runs_of_crowds(_contexts(placed, "crowded", length), length))
-    runs = runs.groupBy("uid").agg(F.collect_list("first").alias("firsts"), F.collect_list("last").alias("lasts"))
-    runs = runs.join(texts.select("uid", *TEXT_KEY), "uid").drop("uid")
+    placed = stored(packed_texts(rows).join(texts, TEXT_KEY).drop(*TEXT_KEY), "placed-texts")
+    discard(texts)
+    runs = _runs(placed, length).groupBy("uid").agg(F.collect_list("first").alias("firsts"), F.collect_list("last").alias("lasts"))
 
     def remove(batches):
         for batch in batches:
@@ -372,5 +393,5 @@ def without_repeats(
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(np.diff(bounds)), pa.array(spans, kind), pa.array(kept, pa.binary())], ["id", "n_bytes", "spans", "kept"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    found = placed.join(runs, TEXT_KEY, "left").mapInArrow(remove, f"id {kind}, n_bytes long, spans array<struct<start: bigint, end: bigint>>, kept binary")
+    found = placed.drop("few", "crowded").join(runs, "uid", "left").mapInArrow(remove, f"id {kind}, n_bytes long, spans array<struct<start: bigint, end: bigint>>, kept binary")
     return found.withColumnRenamed("id", id_col)

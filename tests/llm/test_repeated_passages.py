@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+import zstandard
 
 from cardwindows.llm import repeated_passages
 from cardwindows.llm.suffix_order import suffix_arrays
@@ -64,6 +65,24 @@ def test_removal_equals_brute_force(spark, max_holders):
     assert got == expected(rows, 50)
 
 
+def test_contexts_take_no_more_space_than_the_texts(spark, monkeypatch):
+    rnd = random.Random(9)
+    passages = ["".join(rnd.choice("abcdefghijklmnopqrstuvwxyz ") for _ in range(120)) for _ in range(200)]
+    rows = [(i, "".join(rnd.sample(passages, 20))) for i in range(60)]
+    sizes, find = [], repeated_passages._runs_of_few
+
+    def measured(contexts, length):
+        sizes.append(contexts.count() * 72)
+        return find(contexts, length)
+
+    monkeypatch.setattr(repeated_passages, "_runs_of_few", measured)
+    found = repeated_passages.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((str(r.doc_id), r.n_bytes, [[s.start, s.end] for s in r.spans], bytes(r.kept)) for r in found) == expected(rows, 50)
+    packed = sum(len(zstandard.compress(text.encode())) for _, text in rows)
+    # Parts are not quite equal.
+    assert sum(sizes) > 2 * packed and max(sizes) < 1.5 * packed
+
+
 @pytest.mark.parametrize("sorted_together", [48, 2])
 def test_first_holders_equal_a_dictionary(monkeypatch, sorted_together):
     monkeypatch.setattr(repeated_passages, "SORTED_TOGETHER", sorted_together)
