@@ -36,8 +36,6 @@ MIN_REMAINING_SHARE = 0.3
 # Gives another order of hashes, and so other smallest and greatest ones.
 MASK = 0x2545F4914F6CDD1D
 SKETCH = 4
-# Words at the start of a line that its sketch looks at.
-SKETCH_WORDS = 32
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -85,7 +83,7 @@ def _parsed(docs: DataFrame, text_col: str, host_col: str, keep: dict[str, Colum
 
     Each line has its hash, its length, whether it is short, whether it is the
     first of its kind in the document, and a sketch: the smallest and greatest
-    hashes of its pairs of words, in two orders.  Texts with nearly the same
+    hashes of all its pairs of words, in two orders.  Texts with nearly the same
     words share most of these.
     """
     texts = docs.select(
@@ -96,7 +94,7 @@ def _parsed(docs: DataFrame, text_col: str, host_col: str, keep: dict[str, Colum
         text_counts(texts)
         .withColumn("chars", F.length("text"))
         .withColumn("hashes", F.transform("lines", lambda line: line_hash(line, F.col("host"))))
-        .withColumn("words", F.transform("lines", lambda line: F.slice(F.split(F.trim(line), r"[\x20\x09-\x0D]+", SKETCH_WORDS + 1), 1, SKETCH_WORDS)))
+        .withColumn("words", F.transform("lines", lambda line: F.split(F.trim(line), r"[\x20\x09-\x0D]+")))
         .withColumn("pairs", F.expr("transform(words, w -> transform(w, (x, i) -> xxhash64(x, get(w, i + 1))))"))
         .withColumn("turned", F.expr(f"transform(pairs, p -> transform(p, h -> h ^ {MASK}L))"))
         .withColumn("sketches", F.expr("""

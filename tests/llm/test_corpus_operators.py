@@ -172,6 +172,20 @@ def test_blocks_of_lines_are_boilerplate_and_near_copies_are_not(spark):
     assert kept == {i: article(i) if i < 30 else text for i, text, _ in rows if not 100 <= i < 105}
 
 
+def texts_that_begin_alike() -> list[tuple[int, str, str]]:
+    """40 documents of one long line that differ only after 40 words, each with the same notice; and 5 with little but the notice."""
+    letters = str.maketrans("0123456789", "abcdefghij")
+    words = lambda name, n: " ".join(f"{name}x{k}" for k in range(n)).translate(letters)
+    notice = words("notice", 60)
+    rows = [(i, f"{words('open', 40)} {words(f'own{i}', 300)}\n{notice}", "h") for i in range(40)]
+    return rows + [(100 + i, f"{words(f'few{i}', 5)}\n{notice}", "h") for i in range(5)]
+
+
+def test_report_tells_lines_apart_by_all_their_words(spark):
+    docs = spark.createDataFrame(texts_that_begin_alike(), "doc_id long, text string, source string")
+    assert {r.doc_id for r in quality_rules.quality_report(docs).where("kept").collect()} == set(range(40))
+
+
 def test_boilerplate_does_not_depend_on_the_size_of_the_host(spark):
     letters = str.maketrans("0123456789-", "abcdefghijk")
     own = lambda i, n: " ".join(f"w{i}x{k}" for k in range(n)).translate(letters)
