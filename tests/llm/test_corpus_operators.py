@@ -186,6 +186,12 @@ def test_report_tells_lines_apart_by_all_their_words(spark):
     assert {r.doc_id for r in quality_rules.quality_report(docs).where("kept").collect()} == set(range(40))
 
 
+def test_notices_are_removed_from_texts_that_begin_alike(spark):
+    rows = texts_that_begin_alike()
+    cleaned = quality_rules.clean(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert {r.doc_id: r.text for r in cleaned.collect()} == {i: text.split("\n")[0] for i, text, _ in rows[:40]}
+
+
 def test_boilerplate_does_not_depend_on_the_size_of_the_host(spark):
     letters = str.maketrans("0123456789-", "abcdefghijk")
     own = lambda i, n: " ".join(f"w{i}x{k}" for k in range(n)).translate(letters)
