@@ -46,19 +46,30 @@ def line_hash(line: Column, host: Column) -> Column:
 
 
 def text_counts(texts: DataFrame) -> DataFrame:
-    """Add the counts of column ``text`` (not null) and ``lines``, its lines that hold a word.
+    """Add the counts of column ``text`` (not null), ``lines``, its lines that hold a word, and their ``line_words``.
 
     n_words, word_chars (characters in words), n_symbols, n_dup_lines (lines
     equal to an earlier one) and n_repeat_words (words inside a window of three
-    words that occurs twice or more in the text).
+    words that occurs twice or more in the text).  A line that begins or ends
+    with other white space than spaces has an empty string there in ``line_words``.
     """
     # Windows are sorted by hash, so that equal ones are neighbours: n log n for texts of any length.
+    # Numbers sort much faster than structs.  Half of the hash and the position make one number, which
+    # leaves few windows that may be repeated; whole hashes tell which of them are.
     return (
-        texts.withColumn("words", F.regexp_extract_all("text", F.lit(WORD), F.lit(0)))
-        .withColumn("lines", F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)))
-        .withColumn("windows", F.expr("""
+        texts.withColumn("lines", F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)))
+        .withColumn("line_words", F.transform("lines", lambda line: F.split(F.trim(line), r"[\x20\x09-\x0D]+")))
+        .withColumn("words", F.array_remove(F.flatten("line_words"), ""))
+        .withColumn("halves", F.expr("""
             sort_array(transform(if(size(words) < 3, array(), sequence(0, size(words) - 3)),
-                i -> struct(xxhash64(words[i], words[i + 1], words[i + 2]) AS h, int(i) AS i)))"""))
+                i -> xxhash64(words[i], words[i + 1], words[i + 2]) & -4294967296L | i))"""))
+        .withColumn("likely", F.expr("""
+            transform(
+                filter(halves, (x, k) -> coalesce(shiftright(x, 32) = shiftright(get(halves, k - 1), 32), false)
+                    OR coalesce(shiftright(x, 32) = shiftright(get(halves, k + 1), 32), false)),
+                x -> int(x & 2147483647L))"""))
+        .withColumn("windows", F.expr("""
+            sort_array(transform(likely, i -> struct(xxhash64(words[i], words[i + 1], words[i + 2]) AS h, i AS i)))"""))
         .withColumn("repeated", F.expr("""
             sort_array(transform(
                 filter(windows, (w, k) -> coalesce(w.h = get(windows, k - 1).h, false)
@@ -74,7 +85,7 @@ def text_counts(texts: DataFrame) -> DataFrame:
                 aggregate(transform(repeated, (p, k) -> least(3, coalesce(get(repeated, k + 1) - p, 3))),
                     0L, (total, n) -> total + n)"""),
         })
-        .drop("words", "windows", "repeated")
+        .drop("words", "halves", "likely", "windows", "repeated")
     )
 
 
@@ -94,14 +105,13 @@ def _parsed(docs: DataFrame, text_col: str, host_col: str, keep: dict[str, Colum
         text_counts(texts)
         .withColumn("chars", F.length("text"))
         .withColumn("hashes", F.transform("lines", lambda line: line_hash(line, F.col("host"))))
-        .withColumn("words", F.transform("lines", lambda line: F.split(F.trim(line), r"[\x20\x09-\x0D]+")))
-        .withColumn("pairs", F.expr("transform(words, w -> transform(w, (x, i) -> xxhash64(x, get(w, i + 1))))"))
+        .withColumn("pairs", F.expr("transform(line_words, w -> transform(w, (x, i) -> xxhash64(x, get(w, i + 1))))"))
         .withColumn("turned", F.expr(f"transform(pairs, p -> transform(p, h -> h ^ {MASK}L))"))
-        .withColumn("sketches", F.expr("""
-            transform(pairs, (p, k) -> array(array_min(p), ~array_max(p), array_min(turned[k]), ~array_max(turned[k])))"""))
+        # Sketches are made here, line by line: Spark would put a column of them in here whole, once for each line.
         .withColumn("sorted", F.expr(f"""
             sort_array(transform(hashes, (h, k) -> struct(h AS line, k AS k, length(lines[k]) AS chars,
-                size(pairs[k]) < {LINE_WORDS} AS short, sketches[k] AS sketch)))"""))
+                size(pairs[k]) < {LINE_WORDS} AS short,
+                array(array_min(pairs[k]), ~array_max(pairs[k]), array_min(turned[k]), ~array_max(turned[k])) AS sketch)))"""))
         .withColumn("lines", F.expr("""
             transform(sorted, (x, j) -> struct(x.line AS line, x.chars AS chars, x.short AS short, x.sketch AS sketch,
                 coalesce(get(sorted, j - 1).line <> x.line, true) AS first))"""))

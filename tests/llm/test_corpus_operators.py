@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -140,6 +141,14 @@ def test_quality_counts(docs, texts, empty):
     assert quality_rules.quality_report(empty).count() == 0
 
 
+def test_time_of_counts_does_not_grow_with_the_square_of_the_lines(spark):
+    text = "\n".join(f"line {k} has words of its own, number {k + 1}" for k in range(20_000))
+    start = time.monotonic()
+    found = quality_rules.quality_report(spark.createDataFrame([(1, text, "h")], "doc_id long, text string, source string")).collect()
+    assert time.monotonic() - start < 60
+    assert [tuple(r) for r in found] == [(1, *brute_counts(text), not brute_counts(text)[5])]
+
+
 def test_boilerplate_is_removed_and_copies_are_not_boilerplate(spark):
     # Lines are compared with their numbers left out, so the words differ in letters.
     letters = str.maketrans("0123456789-", "abcdefghijk")
