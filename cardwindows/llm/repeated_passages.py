@@ -38,10 +38,12 @@ LENGTH = 50
 PIECE = 16
 # Longer pieces tell the contexts of one mark apart, and so make smaller groups to sort.
 LONG_PIECE = 32
+# Stands for such a piece among bytes, which are numbered from 2 on.
+PIECE_SYMBOL = 258
 # Distinct contexts of a group up to which its suffixes are sorted side by side with other groups'.
 SORTED_TOGETHER = 48
 # Bytes hashed at once.
-BLOCK = 1 << 18
+BLOCK = 1 << 16
 # Texts with the same mark whose contexts are sorted in one task.
 MAX_HOLDERS = 5000
 # Bytes that a context takes in a shuffle.
@@ -49,7 +51,8 @@ CONTEXT_BYTES = 72
 # Bytes sorted at once.
 SORTED_BYTES = 1 << 22
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
-BYTE_HASHES = np.random.default_rng(16).integers(0, 1 << 63, 256, np.uint64)
+# Bytes that are hashed as one number.
+WORD = 8
 
 
 def binary_column(column: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
@@ -89,20 +92,24 @@ def smallest_ahead(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:-rest], values[rest:]) if rest else values
 
 
-def marks(data: np.ndarray, bounds: np.ndarray, length: int = LENGTH, piece: int = PIECE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def marks(data: np.ndarray, bounds: np.ndarray, length: int = LENGTH, piece: int = PIECE, placed: bool = False) -> tuple[np.ndarray, ...]:
     """(mark, start, strings): runs of neighbouring strings of ``length`` bytes that have the same mark.
 
     ``bounds`` says where texts begin and end; no string reaches over an end.
-    ``piece`` is a power of two.
+    ``piece`` is a power of two, and no less than ``WORD``.  With ``placed``, the
+    strings of a run also share the place where their mark first stands, which is
+    given as a fourth array.
     """
     width = length - piece + 1
     found = []
     for first in range(0, len(data) - length + 1, BLOCK):
-        hashes = BYTE_HASHES[data[first : first + BLOCK + length - 1]]
-        factor, size = FACTOR, 1
+        block = data[first : first + BLOCK + length - 1]
+        hashes = np.ndarray(len(block) - WORD + 1, "<u8", np.ascontiguousarray(block), strides=(1,)) * FACTOR
+        size = WORD
         while size < piece:
-            hashes = hashes[:-size] * factor + hashes[size:]
-            factor, size = factor * factor, 2 * size
+            hashes ^= hashes >> np.uint64(32)
+            hashes = hashes[:-size] * FACTOR + hashes[size:]
+            size *= 2
         hashes ^= hashes >> np.uint64(32)
         hashes *= FACTOR
         hashes ^= hashes >> np.uint64(29)
@@ -112,6 +119,8 @@ def marks(data: np.ndarray, bounds: np.ndarray, length: int = LENGTH, piece: int
         crossing = (ends[:, None] - np.arange(1, length)).ravel()
         inside[crossing[(crossing >= 0) & (crossing < len(mark))]] = False
         new = np.r_[True, (mark[1:] != mark[:-1]) | (inside[1:] != inside[:-1])]
+        if placed:
+            new[1:] |= hashes[: len(mark) - 1] == mark[:-1]
         starts = np.flatnonzero(new)
         # Repetitive text can keep one mark for long; its runs are cut to bounded ones.
         sizes = np.diff(np.r_[starts, len(mark)])
@@ -120,8 +129,14 @@ def marks(data: np.ndarray, bounds: np.ndarray, length: int = LENGTH, piece: int
         sizes = np.minimum(np.repeat(sizes, parts) - number * width, width)
         starts = np.repeat(starts, parts) + number * width
         kept = inside[starts]
-        found.append((mark[starts[kept]].view(np.int64), starts[kept] + first, sizes[kept]))
-    return tuple(np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64),) * 3
+        starts, sizes = starts[kept], sizes[kept]
+        found.append([mark[starts].view(np.int64), starts + first, sizes])
+        if placed:
+            place, left = starts.copy(), np.arange(len(starts))
+            while len(left := left[hashes[place[left]] != mark[starts[left]]]):
+                place[left] += 1
+            found[-1].append(place + first)
+    return tuple(np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64),) * (3 + placed)
 
 
 # What a row of the search for shared marks says.
@@ -158,7 +173,8 @@ def _shared_marks(rows: DataFrame, length: int) -> DataFrame:
             })
 
     found = rows.select("print", "text").mapInArrow(find, "key long, other long, kind byte")
-    of_key = Window.partitionBy("key", F.col("kind") == KNOWN)
+    # Sorted by one number only, which is fast. A text's hash that equals a mark would only make that mark shared.
+    of_key = Window.partitionBy("key")
     shared = (F.max("kind").over(of_key) > ONE_TEXT) | (F.min("other").over(of_key) != F.max("other").over(of_key))
     found = found.withColumn("shared", shared).where(F.col("shared") & (F.col("kind") != SEVERAL_TEXTS))
     known = F.col("kind") == KNOWN
@@ -182,43 +198,81 @@ def _texts(rows: DataFrame, length: int, max_holders: int) -> DataFrame:
     return texts
 
 
-def _contexts(firsts: DataFrame, which: str, length: int) -> DataFrame:
-    """(uid, number, mark, start, context) for the marks that column ``which`` lists."""
+def _placed(rows: DataFrame, texts: DataFrame, length: int) -> DataFrame:
+    """Every document with its compressed text; the first of each text also with the places of its shared marks.
 
-    def cut_out(batches):
+    Texts are searched for marks here once, however many parts the marks are worked off in.
+    """
+    places = "struct<mark: array<bigint>, start: array<int>, strings: array<smallint>>"
+
+    def locate(batches):
         for batch in batches:
-            data, bounds = unpacked(batch.column("text"))
+            few, crowded = batch.column("few"), batch.column("crowded")
+            sizes = [marks.value_lengths().fill_null(0).to_numpy(zero_copy_only=False) for marks in (few, crowded)]
+            listed = np.flatnonzero(sizes[0] + sizes[1])
+            data, bounds = unpacked(batch.column("text").take(pa.array(listed)))
             mark, start, strings = marks(data, bounds, length)
             holder = np.searchsorted(bounds, start, "right") - 1
-            listed = batch.column(which)
-            owner = np.repeat(np.arange(len(listed)), listed.value_lengths().to_numpy(zero_copy_only=False))
+            start, holder = start - bounds[holder], listed[holder]
             # Marks are looked up together with their text; a rare mix-up only adds a context.
             turn = lambda marks, holders: marks.view(np.uint64) + holders.astype(np.uint64) * FACTOR
-            kept = np.flatnonzero(np.isin(turn(mark, holder), turn(listed.flatten().to_numpy(), owner)))
-            start, holder, sizes = start[kept], holder[kept], strings[kept] + length - 1
+            columns = []
+            for lists, size in zip((few, crowded), sizes):
+                kept = np.flatnonzero(np.isin(turn(mark, holder), turn(lists.flatten().to_numpy(), np.repeat(np.arange(len(size)), size))))
+                offsets = pa.array(np.r_[0, np.cumsum(np.bincount(holder[kept], minlength=len(size)))], pa.int32())
+                values = mark[kept], start[kept].astype(np.int32), strings[kept].astype(np.int16)
+                columns.append(pa.StructArray.from_arrays([pa.ListArray.from_arrays(offsets, pa.array(v)) for v in values], ["mark", "start", "strings"]))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-2], *columns], batch.schema.names)
+
+    first = F.col("number") == F.col("first_number")
+    found = packed_texts(rows).join(texts, TEXT_KEY).select(
+        "id", "number", "uid", "first_number", "text", *[F.when(first, F.col(which)).alias(which) for which in ("few", "crowded")]
+    )
+    kind = found.schema["id"].dataType.simpleString()
+    schema = f"id {kind}, number long, uid long, first_number long, text binary, few {places}, crowded {places}"
+    return stored(found.mapInArrow(locate, schema), "placed-texts")
+
+
+def _contexts(firsts: DataFrame, which: str, length: int, part: int, parts: int) -> DataFrame:
+    """(uid, number, mark, start, context) for one of ``parts`` parts of the marks in column ``which``."""
+
+    def cut_out(batches):
+        for batch in batches:
+            data, bounds = unpacked(batch.column("text"))
+            mark, start, strings = (batch.column(name) for name in ("mark", "start", "strings"))
+            holder = np.repeat(np.arange(len(mark)), mark.value_lengths().to_numpy(zero_copy_only=False))
+            mark, start, strings = (values.flatten().to_numpy() for values in (mark, start, strings))
+            kept = np.flatnonzero(mark % parts == part)
+            start, holder, sizes = start[kept].astype(np.int64), holder[kept], strings[kept].astype(np.int64) + length - 1
             offsets = np.r_[0, np.cumsum(sizes)].astype(np.int32)
-            context = pa.Array.from_buffers(pa.binary(), len(kept), [None, pa.py_buffer(offsets), pa.py_buffer(data[ranges(start, sizes)])])
+            context = pa.Array.from_buffers(pa.binary(), len(kept), [None, pa.py_buffer(offsets), pa.py_buffer(data[ranges(start + bounds[holder], sizes)])])
             keys = [batch.column(name).take(pa.array(holder)) for name in ("uid", "number")]
-            yield pa.RecordBatch.from_arrays([*keys, pa.array(mark[kept]), pa.array(start - bounds[holder]), context], ["uid", "number", "mark", "start", "context"])
+            yield pa.RecordBatch.from_arrays([*keys, pa.array(mark[kept]), pa.array(start), context], ["uid", "number", "mark", "start", "context"])
 
-    return firsts.select("uid", "number", "text", which).where(F.size(which) > 0).mapInArrow(cut_out, "uid long, number long, mark long, start long, context binary")
+    found = firsts.select("uid", "number", "text", f"{which}.*").where(F.size("mark") > 0)
+    return found.mapInArrow(cut_out, "uid long, number long, mark long, start long, context binary")
 
 
-def equal_strings(contexts: list[bytes], groups: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def equal_strings(contexts: list[bytes], at: np.ndarray, groups: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The strings of all contexts, equal ones of a group one after the other: (context, place in it, whether another string begins).
 
-    Contexts of one group stand together in the list.
+    Contexts of one group stand together in the list.  All their strings hold the
+    same long piece, which begins at ``at`` in each context.  It is sorted as one
+    symbol, as only what surrounds it can differ.
     """
+    contexts = [context[:a] + context[a + LONG_PIECE - 1 :] for context, a in zip(contexts, at.tolist())]
+    length -= LONG_PIECE - 1
     sizes = np.array([len(c) + 1 for c in contexts])
     begins = np.r_[0, np.cumsum(sizes)]
     # Each context ends in a 1, each group in a 0.
-    symbols = np.frombuffer(b"\0".join(contexts) + b"\0", np.uint8).astype(np.int32) + 2
+    symbols = np.frombuffer(b"\0".join(contexts) + b"\0", np.uint8).astype(np.uint16) + np.uint16(2)
+    symbols[begins[:-1] + at] = PIECE_SYMBOL
     last = np.r_[np.diff(groups) != 0, True]
     symbols[begins[1:] - 1] = np.where(last, 0, 1)
     order = suffix_arrays(symbols, np.r_[0, begins[1:][last]])
     owner = np.repeat(np.arange(len(contexts)), sizes)
     order = order[order + length < begins[owner[order] + 1]]
-    strings = np.lib.stride_tricks.sliding_window_view(symbols.astype(np.uint8), length)
+    strings = np.lib.stride_tricks.sliding_window_view(symbols, length)
     new = np.r_[True, groups[owner[order[1:]]] != groups[owner[order[:-1]]]]
     for start in range(1, len(order), BLOCK):
         part = slice(start, start + BLOCK)
@@ -238,15 +292,16 @@ def first_holders(contexts: list[bytes], numbers: np.ndarray, length: int) -> tu
     bounds = np.cumsum([0] + [len(c) for c in contexts])
     data = np.frombuffer(b"".join(contexts), np.uint8)
     found = np.repeat(numbers, np.diff(bounds))
-    mark, start, strings = marks(data, bounds, length, LONG_PIECE)
+    mark, start, strings, place = marks(data, bounds, length, LONG_PIECE, placed=True)
     order = np.argsort(mark, kind="stable")
-    mark, start, strings = mark[order], start[order], strings[order]
+    mark, start, strings, place = mark[order], start[order], strings[order], place[order]
     again = np.r_[False, mark[1:] == mark[:-1]]
     kept = again | np.r_[again[1:], False]
-    mark, start, strings = mark[kept], start[kept], strings[kept]
+    mark, start, strings, place = mark[kept], start[kept], strings[kept], place[kept]
     if not len(mark):
         return found, bounds
     distinct: dict[tuple[int, bytes], int] = {}
+    long_pieces: dict[bytes, int] = {}
     joined = data.tobytes()
     ends = start + strings + length - 1
     which = np.array([distinct.setdefault((m, joined[a:b]), len(distinct)) for m, a, b in zip(mark.tolist(), start.tolist(), ends.tolist())])
@@ -256,10 +311,14 @@ def first_holders(contexts: list[bytes], numbers: np.ndarray, length: int) -> tu
     sizes = np.array([len(piece) for piece in pieces]) - length + 1
     begins = np.cumsum(sizes) - sizes
     holder = np.repeat(smallest, sizes)
-    _, group, members = np.unique(np.array([m for m, _ in distinct]), return_inverse=True, return_counts=True)
+    inside = np.empty(len(distinct), np.int64)
+    inside[which] = place - start
+    group = np.array([long_pieces.setdefault(piece[a : a + LONG_PIECE], len(long_pieces)) for piece, a in zip(pieces, inside.tolist())])
+    members = np.bincount(group)
     some = np.flatnonzero((members[group] > 1) & (members[group] <= SORTED_TOGETHER))
     if len(some):
-        owner, at, new = equal_strings([pieces[k] for k in some], group[some], length)
+        some = some[np.argsort(group[some], kind="stable")]
+        owner, at, new = equal_strings([pieces[k] for k in some], inside[some], group[some], length)
         place, runs = begins[some[owner]] + at, np.flatnonzero(new)
         holder[place] = np.repeat(np.minimum.reduceat(holder[place], runs), np.diff(np.r_[runs, len(place)]))
     many = np.flatnonzero(members[group] > SORTED_TOGETHER)
@@ -335,13 +394,12 @@ def _runs_of_crowds(contexts: DataFrame, length: int) -> DataFrame:
 def _runs(placed: DataFrame, length: int) -> DataFrame:
     """Runs of strings that an earlier document holds, as (uid, first, last), found for one part of the marks after the other."""
     firsts = placed.where(F.col("number") == F.col("first_number"))
-    listed = firsts.where(F.col("few").isNotNull())
-    contexts, size = listed.select(F.sum(F.size("few") + F.size("crowded")), F.sum(F.length("text"))).first()
+    listed = firsts.where(F.size("few.mark") + F.size("crowded.mark") > 0)
+    contexts, size = listed.select(F.sum(F.size("few.mark") + F.size("crowded.mark")), F.sum(F.length("text"))).first()
     parts = -(-contexts * CONTEXT_BYTES // size) if contexts else 1
 
     def runs(part: int) -> DataFrame:
-        own = {which: F.filter(which, lambda mark: F.pmod(mark, F.lit(parts)) == part) for which in ("few", "crowded")}
-        few, crowded = (_contexts(firsts.withColumns(own), which, length) for which in own)
+        few, crowded = (_contexts(firsts, which, length, part, parts) for which in ("few", "crowded"))
         return stored(_runs_of_few(few, length).unionByName(_runs_of_crowds(crowded, length)), "repeated-runs")
 
     return reduce(DataFrame.unionByName, [runs(part) for part in range(parts)])
@@ -368,7 +426,7 @@ def without_repeats(
         docs[id_col].alias("id"), number.alias("number"), F.xxhash64(text).alias("print"), F.xxhash64(F.lit(1), text).alias("check"), text.alias("text")
     )
     texts = _texts(rows, length, max_holders)
-    placed = stored(packed_texts(rows).join(texts, TEXT_KEY).drop(*TEXT_KEY), "placed-texts")
+    placed = _placed(rows, texts, length)
     discard(texts)
     runs = _runs(placed, length).groupBy("uid").agg(F.collect_list("first").alias("firsts"), F.collect_list("last").alias("lasts"))
 

@@ -24,17 +24,27 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
 
 
+def changes(*keys: np.ndarray) -> np.ndarray:
+    """Where each run of equal keys begins."""
+    new = np.ones(len(keys[0]), bool)
+    new[1:] = keys[0][1:] != keys[0][:-1]
+    for key in keys[1:]:
+        new[1:] |= key[1:] != key[:-1]
+    return np.flatnonzero(new)
+
+
 def lyndon_groups(symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each suffix where its group begins in the suffix array, and the length of its longest Lyndon prefix.
 
     Text k is ``symbols[bounds[k]:bounds[k + 1]]``; it ends in its only smallest symbol.
     """
     count = len(symbols)
-    text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    # Small numbers are sorted faster.
+    text = np.repeat(np.arange(len(bounds) - 1, dtype=np.min_scalar_type(len(bounds))), np.diff(bounds))
     placed = np.lexsort((symbols, text))
     place = np.empty(count, np.int64)
     place[placed] = np.arange(count)
-    new = np.flatnonzero(np.r_[True, (np.diff(symbols[placed]) != 0) | (np.diff(text[placed]) != 0)])
+    new = changes(symbols[placed], text[placed])
     sizes = np.zeros(count + 1, np.int64)
     sizes[new] = np.diff(np.r_[new, count])
     # The entry behind the last one stands for what precedes the first text.
@@ -65,7 +75,7 @@ def lyndon_groups(symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray,
             order = np.lexsort((times, group[found]))
             found, times = found[order], times[order]
             home = group[found]
-            new_home = np.flatnonzero(np.r_[True, np.diff(home) != 0])
+            new_home = changes(home)
             moved = np.diff(np.r_[new_home, len(found)])
             begin = home[new_home] + sizes[home[new_home]] - moved
             slots = ranges(begin, moved)
@@ -78,7 +88,7 @@ def lyndon_groups(symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray,
             placed[slots], place[found] = found, slots
             moves[found] = False
             sizes[home[new_home]] -= moved
-            new = np.flatnonzero(np.r_[True, (np.diff(home) != 0) | (np.diff(times) != 0)])
+            new = changes(home, times)
             new_sizes = np.diff(np.r_[new, len(found)])
             sizes[slots[new]] = new_sizes
             group[found] = np.repeat(slots[new], new_sizes)
@@ -107,7 +117,7 @@ def suffix_arrays(symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         waits[waiting] = False
         ready = ready[np.lexsort((rank[rest[ready]], repeats[ready], own[ready]))]
         homes = own[ready]
-        first = np.flatnonzero(np.r_[True, np.diff(homes) != 0])
+        first = changes(homes)
         rank[open_ones[ready]] = ranges(homes[first], np.diff(np.r_[first, len(homes)]))
         left = rank[open_ones] < 0
         open_ones, rest, repeats = open_ones[left], rest[left], repeats[left]

@@ -100,5 +100,36 @@ def test_first_holders_equal_a_dictionary(monkeypatch, sorted_together):
         assert [first[context[at : at + 50]] for at in range(len(context) - 49)] == found[begins[k] : begins[k] + len(context) - 49].tolist()
 
 
+def test_a_shared_piece_is_sorted_as_one_symbol(monkeypatch):
+    rnd = random.Random(11)
+    letters = lambda n: bytes(rnd.choice(b"abcdefgh") for _ in range(n))
+    # Pairs of passages that go apart after 56 bytes.
+    stems = [letters(56) for _ in range(50)]
+    contexts = [stem + other + letters(11) for stem in stems for other in (b"x", b"y")]
+    sizes, order = [], repeated_passages.suffix_arrays
+    monkeypatch.setattr(repeated_passages, "suffix_arrays", lambda symbols, bounds: sizes.append(len(symbols)) or order(symbols, bounds))
+    found, begins = repeated_passages.first_holders(contexts, np.arange(100), 50)
+    for k in range(100):
+        assert found[begins[k] : begins[k] + 19].tolist() == [k - k % 2] * 7 + [k] * 12
+    assert 0 < sum(sizes) < sum(map(len, contexts))
+
+
+@pytest.mark.parametrize("letters", [b"a", b"ab", b"abcdefgh"])
+def test_strings_of_a_run_share_the_first_place_of_their_mark(letters):
+    rnd = random.Random(12)
+    data = np.frombuffer(bytes(rnd.choice(letters) for _ in range(400)) + b"ab" * 60, np.uint8)
+    bounds = np.array([0, 130, 170, 170, len(data)])
+    runs = list(zip(*(values.tolist() for values in repeated_passages.marks(data, bounds, 50, 32, placed=True))))
+    mark_of = {}
+    strings = []
+    for mark, start, size, place in runs:
+        piece = data[place : place + 32].tobytes()
+        assert mark_of.setdefault(piece, mark) == mark
+        for at in range(start, start + size):
+            strings.append(at)
+            assert data[at : at + 50].tobytes().find(piece) == place - at
+    assert strings == [at for a, b in zip(bounds, bounds[1:]) for at in range(a, b - 49)]
+
+
 def test_an_empty_table(spark):
     assert repeated_passages.without_repeats(spark.createDataFrame([], SCHEMA)).collect() == []
