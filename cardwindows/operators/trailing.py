Sliding day index: add up hourly totals as a running balance

Symptom: sliding_day_index spilled to disk on larger transaction tables.
Evidence: Each hourly total was copied to the 24 windows that hold it, and the copies were grouped and shuffled. On 1.2 million transactions 0.9 million totals became 18.5 million rows, and one task held up to 478 MB.
Fix: An hour's total is added at its first window and taken off after its last. A running balance per card gives all windows, so the shuffle carries each hour once. The rows are the same.
Effect: at 1 GB of input CPU 1025 -> 400 s, shuffle 4.76 -> 0.44 GB, spill 1.64 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 66 -> 25 s, peak JVM execution memory of a task 1225 -> 201 MB; at 6 GB of input CPU 5404 -> 1525 s, shuffle 29.91 -> 2.73 GB, spill 10.80 -> 0.00 GB, read 0.89 -> 0.89 GB, longest task 230 -> 64 s, peak JVM execution memory of a task 2248 -> 537 MB; with hot keys, at 1 GB of input CPU 1041 -> 375 s, shuffle 4.76 -> 0.44 GB, spill 1.64 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 51 -> 22 s, peak JVM execution memory of a task 1225 -> 201 MB.

@@ -3,9 +3,11 @@
 Both are exact and both avoid putting a whole card into one task, since one
 card may hold a large share of all transactions.
 
-* The sliding index first totals each card per hour (a partial aggregate),
-  then fans each hour bucket out to the windows that contain it and totals
-  again.  The fan-out multiplies buckets, not rows.
+* The sliding index first totals each card per hour (a partial aggregate).
+  An hour's total is added at the first window that holds it and taken off
+  again after the last one, so a running balance gives the total of every
+  window.  A card's share of the sort is two rows per hour, whatever its
+  number of transactions and of windows.
 * The trailing total is a running balance: a row adds its amount when it
   happens and takes it off again when it expires, 24 hours later.  Each card
   is split into time buckets, and a small table of bucket totals gives the
@@ -32,18 +34,28 @@ def sliding_index(txns: DataFrame, key: str = "pan", size_ms: int = DAY_MS, slid
     """
     if size_ms % slide_ms:
         raise ValueError("window size must be a whole number of slides")
-    per_window = size_ms // slide_ms
     valid = txns.where(F.col(key).isNotNull() & F.col("amount").isNotNull() & F.col("txn_ts").isNotNull())
     ms = F.unix_millis("txn_ts")
     buckets = valid.groupBy(F.col(key), window_start_ms(ms, slide_ms).alias("bucket_ms")).agg(
         F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("rows")
     )
-    fanned = buckets.select(
-        key, "bucket_ms", "amount", "rows", F.explode(F.sequence(F.lit(0), F.lit(per_window - 1))).alias("back")
-    ).withColumn("start_ms", F.col("bucket_ms") - F.col("back") * F.lit(slide_ms))
-    return fanned.groupBy(key, "start_ms").agg(
-        F.sum("amount").cast(TOTAL_TYPE).alias("txn_amount"), F.sum("rows").cast("bigint").alias("txn_count")
-    ).select(
+    # Hours are dealt out by key before each becomes two changes, so that the shuffle carries them once.
+    changes = buckets.repartition(key).select(
+        key,
+        F.inline(F.array(
+            F.struct((F.col("bucket_ms") - F.lit(size_ms - slide_ms)).alias("from_ms"), F.col("amount"), F.col("rows")),
+            F.struct((F.col("bucket_ms") + F.lit(slide_ms)).alias("from_ms"), (-F.col("amount")).alias("amount"), (-F.col("rows")).alias("rows")),
+        )),
+    )
+    # Of changes at the same start, all count for each, and only the last has windows before the next change.
+    by_start = Window.partitionBy(key).orderBy("from_ms")
+    upto = by_start.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    steps = changes.select(
+        key, "from_ms", F.lead("from_ms").over(by_start).alias("next_ms"),
+        F.sum("amount").over(upto).cast(TOTAL_TYPE).alias("txn_amount"), F.sum("rows").over(upto).alias("txn_count"),
+    ).where((F.col("txn_count") > 0) & (F.col("next_ms") > F.col("from_ms")))
+    starts = F.sequence(F.col("from_ms"), F.col("next_ms") - F.lit(slide_ms), F.lit(slide_ms))
+    return steps.select(key, F.explode(starts).alias("start_ms"), "txn_amount", "txn_count").select(
         key,
         F.timestamp_millis("start_ms").alias("window_start"),
         F.timestamp_millis(F.col("start_ms") + F.lit(size_ms)).alias("window_end"),

@@ -81,18 +81,32 @@ def test_trailing_totals_match_brute_force(spark, bucket):
     assert got == _brute_trailing(rows)
 
 
+def _brute_sliding(rows):
+    out = defaultdict(lambda: [Decimal(0), 0])
+    for r in rows:
+        if r[4] is not None and r[6] is not None and r[7] is not None:
+            for k in range(24):
+                e = out[(r[4], r[7] - r[7] % HOUR - k * HOUR)]
+                e[0] += Decimal(str(r[6]))
+                e[1] += 1
+    return dict(out)
+
+
+def _sliding(spark, rows):
+    out = trailing.sliding_index(landed_rows(spark, rows)).withColumn("ws", F.unix_millis("window_start")).collect()
+    assert len({(r["pan"], r["ws"]) for r in out}) == len(out)
+    return {(r["pan"], r["ws"]): [r["txn_amount"], r["txn_count"]] for r in out}
+
+
 def test_sliding_index_matches_brute_force(spark):
     rows = _random_rows(2)
-    valid = [r for r in rows if r[4] is not None and r[6] is not None]
-    expected = defaultdict(lambda: [Decimal(0), 0])
-    for r in valid:
-        hour = r[7] - r[7] % HOUR
-        for k in range(24):
-            e = expected[(r[4], hour - k * HOUR)]
-            e[0] += Decimal(str(r[6]))
-            e[1] += 1
-    got = {
-        (r["pan"], r["ws"]): [r["txn_amount"], r["txn_count"]]
-        for r in trailing.sliding_index(landed_rows(spark, rows)).withColumn("ws", F.unix_millis("window_start")).collect()
-    }
-    assert got == dict(expected)
+    assert _sliding(spark, rows) == _brute_sliding(rows)
+
+
+def test_sliding_index_of_hours_a_day_apart(spark):
+    # Where one hour leaves the windows as another enters, with gaps, repeated rows, totals of zero and times before 1970.
+    hours = [-30, -6, 0, 0, 1, 24, 25, 49, 72, 97, 160]
+    rows = [(i, 0, str(i), 1, pan, 1, (-1) ** i * 2.5, h * HOUR + 5) for pan in ("A", "B", "") for i, h in enumerate(hours)]
+    rows += [rows[3], (99, 0, "n", 1, None, 1, 5, 0), (99, 0, "n", 1, "A", 1, None, 0), (99, 0, "n", 1, "C", 1, 5, None)]
+    assert _sliding(spark, rows) == _brute_sliding(rows)
+    assert _sliding(spark, rows[-3:]) == {}

@@ -17,6 +17,12 @@ def test_card_index_has_one_exchange_and_a_pruned_scan(spark, small_dir):
     assert "partial_sum" in plan
 
 
+def test_sliding_index_multiplies_no_rows_before_a_shuffle(spark, small_dir):
+    plan = _plan(landed.sliding_day_index(spark, small_dir))
+    # The plan reads from the last step to the first.
+    assert plan.rindex("Generate") < plan.index("Exchange")
+
+
 def test_no_python_evaluation_in_any_job(spark, small_dir):
     for job in (
         landed.card_index_batch,
