Hard negatives: open groups of leaves in each step of a search

Symptom: The query op11_mined_negatives spent most of its CPU time in Python, in the search of the vectors' trees.
Evidence: With 64 components hardly any leaf can be passed over, and each leaf of 64 rows was opened by a handful of small calls: 870,000 leaves in 13,338 searches over 51,282 vectors.
Fix: A search opens the most promising leaf first, then growing groups of the leaves that may still hold a result, and scores neighbouring leaves with one product. Boxes are passed over as before. The rows are the same.
Effect: at 0.6 GB of input CPU 250 -> 218 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 8060 -> 2146 s, shuffle 0.68 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.93 GB, longest task 555 -> 107 s, peak JVM execution memory of a task 103 -> 103 MB; with hot keys, at 0.6 GB of input CPU 245 -> 210 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -4,8 +4,9 @@ Rows are packed into R-trees by sorting and tiling: slabs along the coordinate
 that varies most, each cut along the next ones, down to leaves of neighbouring
 vectors.  From the corners of a box follows, coordinate by coordinate, the
 interval of inner products that an anchor can have with any vector in it.  A
-search takes the most promising box first.  It passes over boxes outside the
-wanted scores, and ends once no box can beat the worst result it holds.
+search passes over boxes outside the wanted scores.  It opens the most promising
+leaf first, then growing groups of the next ones, and ends once no leaf can beat
+the worst result it holds.
 
 The table is packed once.  Anchors are searched in blocks of limited size, each
 against all rows; every task returns its best few, and those are merged.
@@ -31,6 +32,8 @@ BOXES_PER_NODE = 16
 AXES = 3
 ROWS_PER_SLAB = 4096
 ANCHORS_AT_ONCE = 8192
+# Leaves that a search has opened after each step, as a multiple of those before.
+GROWTH = 8
 
 
 def tiles(vectors: np.ndarray, order: np.ndarray, axes: list[int], rows: int = LEAF_ROWS) -> list[np.ndarray]:
@@ -81,28 +84,35 @@ class Wanted:
 
 def search(tree: Tree, anchor: np.ndarray, allowed: np.ndarray, intervals: list, wanted: list[Wanted], count: int) -> None:
     """Add to each of ``wanted`` the best ``count`` of the ``allowed`` rows of the tree; of equal scores the smaller id is better."""
-    top = len(tree.levels) - 1
-    queue = [(-high, top, box) for box, high in enumerate(intervals[top][1])]
-    heapq.heapify(queue)
-    while queue:
-        high, level, box = heapq.heappop(queue)
-        floors = [w.floor(count) for w in wanted]
-        if -high < min(floors):
-            return
-        low = intervals[level][0][box]
-        open_ones = [(w, floor) for w, floor in zip(wanted, floors) if floor <= -high and low <= w.high]
-        if not open_ones:
-            continue
-        first, last = tree.levels[level][0][box : box + 2]
+    least, most = min(w.floor(count) for w in wanted), max(w.high for w in wanted)
+    boxes = np.arange(len(intervals[-1][0]))
+    for level in range(len(tree.levels) - 1, -1, -1):
+        low, high = intervals[level]
+        boxes = boxes[(high[boxes] >= least) & (low[boxes] <= most)]
         if level:
-            for child in range(first, last):
-                heapq.heappush(queue, (-intervals[level - 1][1][child], level - 1, child))
-            continue
-        scores = np.where(allowed[first:last], tree.vectors[first:last] @ anchor, -np.inf)
-        for w, floor in open_ones:
-            hits = np.flatnonzero((scores >= floor) & (scores <= w.high) & (scores > -np.inf))
+            starts = tree.levels[level][0]
+            boxes = np.concatenate([np.arange(starts[box], starts[box + 1]) for box in boxes] or [boxes])
+    leaves, starts = boxes[np.argsort(-high[boxes], kind="stable")], tree.levels[0][0]
+    opened = 0
+    while opened < len(leaves):
+        # The best leaf alone, then ever more at once: few steps, also where hardly any leaf can be passed over.
+        some = leaves[opened : GROWTH * opened + 1]
+        opened += len(some)
+        some = np.sort(some[high[some] >= min(w.floor(count) for w in wanted)])
+        if not len(some):
+            return
+        # Neighbouring leaves are read as one run of rows.
+        runs = [(starts[run[0]], starts[run[-1] + 1]) for run in np.split(some, np.flatnonzero(np.diff(some) > 1) + 1)]
+        rows = np.concatenate([np.arange(first, last) for first, last in runs])
+        scores = np.concatenate([tree.vectors[first:last] @ anchor for first, last in runs])
+        free = allowed[rows]
+        rows, scores = rows[free], scores[free]
+        for w in wanted:
+            hits = np.flatnonzero((scores >= w.floor(count)) & (scores <= w.high))
+            if len(hits) > count:
+                hits = hits[scores[hits] >= np.partition(scores[hits], -count)[-count]]
             if len(hits):
-                w.found = heapq.nsmallest(count, w.found + list(zip((-scores[hits]).tolist(), tree.ids[first + hits].tolist())))
+                w.found = heapq.nsmallest(count, w.found + list(zip((-scores[hits]).tolist(), tree.ids[rows[hits]].tolist())))
 
 
 def _best(table: DataFrame, size: int, anchors: dict, windows: list[list[tuple]], same_label: bool, count: int) -> DataFrame:

@@ -94,23 +94,40 @@ def test_empty_tables(spark):
     assert hard_negatives.hard_negatives(empty, F.col("vec_id") % 10 == 0).collect() == []
 
 
-def test_search_passes_over_most_boxes():
-    """Leaves are only opened if they may hold a result: with well-separated vectors few are."""
-    rnd = np.random.default_rng(1)
-    vectors = np.repeat(rnd.integers(-100, 100, (40, 8)), 64, 0).astype(float) + rnd.integers(0, 3, (2560, 8))
-    tree = hard_negatives.Tree(np.arange(2560), np.zeros(2560, int), vectors)
+def searched(vectors: np.ndarray) -> list[np.ndarray]:
+    """Search for the best rows for the first vector, compare them with all scores, and return which rows each step looked at."""
+    count = len(vectors)
+    tree = hard_negatives.Tree(np.arange(count), np.zeros(count, int), vectors)
     opened = []
 
     class Watched(np.ndarray):
         def __getitem__(self, key):
-            opened.append(key)
+            opened.append(np.arange(count)[key])
             return np.asarray(self)[key]
 
     anchor = vectors[:1]
     intervals = [(low[0], high[0]) for low, high in tree.intervals(anchor)]
-    wanted = [hard_negatives.Wanted(-np.inf, np.inf, [])]
-    allowed = np.ones(2560, bool).view(Watched)
-    hard_negatives.search(tree, anchor[0], allowed, intervals, wanted, 5)
     scores = tree.vectors @ anchor[0]
-    assert [-s for s, _ in wanted[0].found] == sorted(scores, reverse=True)[:5]
-    assert len(opened) < 10
+    middle = float(np.median(scores))
+    wanted = [hard_negatives.Wanted(-np.inf, np.inf, []), hard_negatives.Wanted(middle, np.inf, [])]
+    hard_negatives.search(tree, anchor[0], np.ones(count, bool).view(Watched), intervals, wanted, 5)
+    best = sorted(zip(-scores, tree.ids))[:5]
+    assert [w.found for w in wanted] == [best, best]
+    low = hard_negatives.Wanted(-np.inf, middle, [])
+    hard_negatives.search(tree, anchor[0], np.ones(count, bool), intervals, [low], 5)
+    assert low.found == sorted((-s, i) for s, i in zip(scores, tree.ids) if s <= middle)[:5]
+    return opened
+
+
+def test_search_passes_over_most_boxes():
+    """Leaves are only opened if they may hold a result: with well-separated vectors few are."""
+    rnd = np.random.default_rng(1)
+    vectors = np.repeat(rnd.integers(-100, 100, (40, 8)), 64, 0).astype(float) + rnd.integers(0, 3, (2560, 8))
+    opened = searched(vectors)
+    assert len(opened) < 10 and sum(map(len, opened)) < 10 * hard_negatives.LEAF_ROWS
+
+
+def test_search_takes_few_steps_where_no_box_can_be_passed_over():
+    vectors = np.random.default_rng(2).integers(-20, 20, (4096, 64)).astype(float)
+    opened = searched(vectors)
+    assert len(opened) < 10 and sum(map(len, opened)) <= 4096
