Quality rules: shuffle the lines of documents once, not twice

Symptom: op9_document_quality_rules shuffled nearly as many bytes as it read.
Evidence: The hashes and sketches of all lines were shuffled with their documents twice: to find what is left of a text without shared lines, and again to add up its boilerplate. All lines were also searched for shared ones, and again for boilerplate.
Fix: The places of shared lines are kept with their lengths. Boilerplate is looked up among them, and documents are judged by the totals, without their lines. The one join that needs sketches carries nothing else of the lines. The rows are the same.
Effect: at 0.6 GB of input CPU 692 -> 713 s, shuffle 0.61 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 1.05 GB, longest task 52 -> 48 s, peak JVM execution memory of a task 104 -> 122 MB; at 6 GB of input CPU 4763 -> 4456 s, shuffle 6.23 -> 3.58 GB, spill 0.00 -> 0.00 GB, read 13.29 -> 10.46 GB, longest task 202 -> 125 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 0.6 GB of input CPU 493 -> 419 s, shuffle 0.24 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.32 GB, longest task 36 -> 22 s, peak JVM execution memory of a task 104 -> 113 MB.

@@ -123,13 +123,21 @@ def _parsed(docs: DataFrame, text_col: str, host_col: str, keep: dict[str, Colum
     )
 
 
-def _holders(parsed: DataFrame, lines: DataFrame, name: str) -> DataFrame:
-    """The documents that hold any of ``lines``, with the hashes of those they hold: (uid, name)."""
-    held = parsed.select("uid", F.explode("lines").alias("x")).where("x.first").select("uid", "x.line")
-    return stored(held.join(lines.select("line").hint("merge"), "line").groupBy("uid").agg(F.collect_list("line").alias(name)), name)
+def _shared_lines(parsed: DataFrame, min_documents: int) -> tuple[DataFrame, DataFrame]:
+    """The lines that at least ``min_documents`` of their host's documents hold, and where they stand.
+
+    The first table is (host, line, short, n), the second (uid, line, chars, first) for every place.
+    """
+    lines = parsed.select("host", F.explode("lines").alias("x")).where("x.first").select("host", "x.line", "x.short")
+    common = lines.groupBy("host", "line", "short").agg(F.count("*").alias("n")).where(F.col("n") >= min_documents)
+    shared = stored(common, "shared-lines")
+    places = parsed.select("uid", F.explode("lines").alias("x")).select("uid", "x.line", "x.chars", "x.first")
+    return shared, stored(places.join(shared.select("line").hint("merge"), "line"), "shared-places")
 
 
-def boilerplate_lines(parsed: DataFrame, min_documents: int, max_share: float, min_remaining: float) -> DataFrame:
+def boilerplate_lines(
+    parsed: DataFrame, shared: DataFrame, places: DataFrame, min_documents: int, max_share: float, min_remaining: float
+) -> DataFrame:
     """Hashes of the lines above the limits, as (line).
 
     At least ``min_documents`` of the host's documents hold such a line, more
@@ -137,17 +145,19 @@ def boilerplate_lines(parsed: DataFrame, min_documents: int, max_share: float, m
     those that hold it differ in their own text.  Documents with less than ``min_remaining`` of own text are
     copies of each other as far as can be told, and do not count there.
     """
-    lines = parsed.select("host", F.explode("lines").alias("x")).where("x.first").select("host", "x.line", "x.short")
     hosts = parsed.groupBy(F.col("host").alias("of")).agg(F.count("*").alias("documents"))
-    common = lines.groupBy("host", "line", "short").agg(F.count("*").alias("n")).where(F.col("n") >= min_documents)
-    shared = stored(common, "shared-lines")
+    holders = places.groupBy("uid").agg(F.collect_list(F.when(F.col("first"), F.col("line"))).alias("shared"), F.sum("chars").alias("shared_chars"))
+    # Of each line only the hash and the sketch are shuffled.
     own = (
-        parsed.select("uid", "chars", "lines")
-        .join(_holders(parsed, shared, "shared").hint("merge"), "uid")
-        .withColumn("own", F.expr("filter(lines, x -> NOT array_contains(shared, x.line))"))
-        .where(F.expr("aggregate(own, 0L, (total, x) -> total + x.chars)") >= min_remaining * F.col("chars"))
+        parsed.select(
+            "uid", "chars", F.expr("aggregate(lines, 0L, (total, x) -> total + x.chars)").alias("line_chars"),
+            F.col("lines.line").alias("hashes"), F.col("lines.sketch").alias("sketches"),
+        )
+        .join(holders.hint("merge"), "uid")
+        .where(F.col("line_chars") - F.col("shared_chars") >= min_remaining * F.col("chars"))
+        .withColumn("own", F.expr("filter(sketches, (x, i) -> NOT array_contains(shared, hashes[i]))"))
     )
-    least = [F.expr(f"array_min(transform(own, x -> x.sketch[{k}]))") for k in range(SKETCH)]
+    least = [F.expr(f"array_min(transform(own, x -> x[{k}]))") for k in range(SKETCH)]
     # Two of the smallest hashes in common make two texts alike; of texts that are alike the first one counts.
     alike = [F.xxhash64(F.lit(f"{a} {b}"), least[a], least[b]) for a, b in combinations(range(SKETCH), 2)]
     different = (
@@ -168,13 +178,17 @@ def boilerplate_lines(parsed: DataFrame, min_documents: int, max_share: float, m
 
 
 def _judged(parsed: DataFrame, min_documents: int, max_share: float, min_remaining: float) -> DataFrame:
-    """``parsed`` with the hashes of its boilerplate lines in ``gone``, and ``kept``."""
-    common = stored(boilerplate_lines(parsed, min_documents, max_share, min_remaining), "boilerplate")
-    removed = F.expr("aggregate(filter(lines, x -> array_contains(gone, x.line)), 0L, (total, x) -> total + x.chars)")
+    """``parsed`` without its lines, with the hashes of its boilerplate lines in ``gone``, and ``kept``."""
+    shared, places = _shared_lines(parsed, min_documents)
+    common = stored(boilerplate_lines(parsed, shared, places, min_documents, max_share, min_remaining), "boilerplate")
+    # Boilerplate is shared, so its places are known; the lines of the documents need not be read again.
+    gone = places.join(common.hint("merge"), "line").groupBy("uid").agg(
+        F.collect_list(F.when(F.col("first"), F.col("line"))).alias("gone"), F.sum("chars").alias("removed")
+    )
     return (
-        parsed.join(_holders(parsed, common, "gone").hint("merge"), "uid", "left")
+        parsed.drop("lines").join(gone.hint("merge"), "uid", "left")
         .withColumn("gone", F.coalesce("gone", F.array().cast("array<bigint>")))
-        .withColumn("removed", F.when(F.size("gone") > 0, removed).otherwise(0))
+        .withColumn("removed", F.coalesce("removed", F.lit(0)))
         .withColumn("kept", ~F.col("base_failed") & (F.col("chars") - F.col("removed") >= min_remaining * F.col("chars")))
     )
 

@@ -201,6 +201,23 @@ def test_notices_are_removed_from_texts_that_begin_alike(spark):
     assert {r.doc_id: r.text for r in cleaned.collect()} == {i: text.split("\n")[0] for i, text, _ in rows[:40]}
 
 
+def test_all_copies_of_a_notice_in_a_document_count_as_removed(spark):
+    letters = str.maketrans("0123456789", "abcdefghij")
+    words = lambda name, n: [f"{name}x{k}".translate(letters) for k in range(n)]
+    # Numbers make copies of the notice differ in every word, but not as a line.
+    notice = lambda number: " ".join(f"{word}{number}" for word in words("notice", 60))
+    text = lambda i, copies: "\n".join([" ".join(words(f"own{i}", 40)), *map(notice, range(i, i + copies))])
+    rows = [(i, text(i, 1), None) for i in range(30)] + [(100, text(100, 3), None), (5, text(5, 1), None), (None, text(101, 1), None), (102, None, None), (103, "", "h")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    report = quality_rules.quality_report(docs)
+    assert Counter(r.doc_id for r in report.where("kept").collect()) == Counter([*range(30), 5, None])
+    assert {r.doc_id for r in report.where("NOT kept AND NOT base_failed").collect()} == {100}
+    cleaned = quality_rules.clean(docs).collect()
+    assert Counter(r.text for r in cleaned) == Counter(text(i, 0) for i in [*range(30), 5, 101])
+    # Documents are judged by their totals, so their lines are not shuffled for it.
+    assert not re.search(r"\blines#", report._jdf.queryExecution().executedPlan().toString())
+
+
 def test_boilerplate_does_not_depend_on_the_size_of_the_host(spark):
     letters = str.maketrans("0123456789-", "abcdefghijk")
     own = lambda i, n: " ".join(f"w{i}x{k}" for k in range(n)).translate(letters)
